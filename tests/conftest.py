@@ -48,17 +48,17 @@ def duck(root):
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
 def rows_of_spark(df):
-    return Counter(_norm(tuple(r)) for r in df.collect())
+    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
 
 
 def rows_of_duck(con, sql):
