@@ -9,6 +9,7 @@ a laptop) choose one with :func:`build_session` or ``setCheckpointDir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,11 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Raises when neither is set, rather than guessing a local path.
+    A local-mode session without either gets a scratch folder; on a cluster
+    the function raises rather than guessing a machine-local path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a scratch
+        # folder serves the same purpose there and nowhere else.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="beaconspark-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared "

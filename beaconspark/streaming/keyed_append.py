@@ -1,0 +1,154 @@
+"""Exactly-once "first row per key wins" appends from micro-batches.
+
+A stream-fed table is a folder of batch partitions, ``batch_id=<b>/<date>=<d>``,
+plus an optional ``batch_id=-1`` base holding the rows the table started with.
+For micro-batch ``b`` the writer
+
+1. keeps the batch's first row per key (smallest order, full tie-break),
+2. drops keys already stored by the base or by batches before ``b``, reading
+   only the dates the batch touches,
+3. overwrites folder ``batch_id=<b>`` with the survivors.
+
+Step 2 ignores batch ``b`` itself, so a replayed batch rewrites the same rows
+into the same folder: together with the query checkpoint, each batch's effect
+lands exactly once, and the table doubles as the seen set. State never
+expires, so late rows still add device-days for old dates.
+
+At scale the lookup in step 2 broadcasts the batch's keys (size checked) and
+streams the stored keys of the touched dates through a semi-join, so the
+stored table is scanned but never shuffled.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from beaconspark.operators.dedup import first_per_key
+from beaconspark.operators.joins import fits
+from beaconspark.sources.tables import dates_of
+
+BATCH_COL = "batch_id"
+BASE_BATCH = -1
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _list_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids stored under ``path``."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(BATCH_COL + "="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def checkpoint_has_commits(spark: SparkSession, checkpoint: str) -> bool:
+    commits = f"{checkpoint.rstrip('/')}/commits"
+    if not _exists(spark, commits):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(commits)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(not s.getPath().getName().startswith(".") for s in fs.listStatus(hpath))
+
+
+@dataclass
+class KeyedAppend:
+    """A table fed by micro-batches where the first row per key wins.
+
+    ``columns`` are the stored columns; ``keys`` the key columns among them;
+    ``date_col`` the key column the table is partitioned and pruned by; and
+    ``order`` the within-batch order deciding the winner.
+    """
+
+    path: str
+    keys: list[str]
+    date_col: str
+    columns: list[str]
+    order: list[Column] = field(default_factory=list)
+    schema: object = None
+    max_broadcast_rows: int = 5_000_000
+
+    def stored(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows of the base and of batches before ``before`` (all when ``None``)."""
+        if not _list_batches(spark, self.path):
+            return spark.createDataFrame([], self.schema).withColumn(BATCH_COL, F.lit(0).cast("int"))
+        df = spark.read.schema(self._schema_with_batch()).option("basePath", self.path).parquet(self.path)
+        if before is not None:
+            df = df.where(F.col(BATCH_COL) < F.lit(before))
+        return df
+
+    def _schema_with_batch(self):
+        return T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COL, T.IntegerType())])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table: every stored row, bookkeeping columns dropped."""
+        return self.stored(spark).select(*self.columns)
+
+    def is_started(self, spark: SparkSession) -> bool:
+        """True once any micro-batch has written to the table."""
+        return any(b >= 0 for b in _list_batches(spark, self.path))
+
+    def seed(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Write the rows the table starts with, once, as its base."""
+        if BASE_BATCH in _list_batches(spark, self.path):
+            return
+        self._write(rows.select(*self.columns), BASE_BATCH)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.hint("rebalance", self.date_col).write.mode("overwrite")
+         .partitionBy(self.date_col).parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
+
+    def new_rows(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's first row per key, minus keys stored before this batch."""
+        if self.order:
+            firsts = first_per_key(batch, self.keys, self.order).select(*self.columns)
+        else:
+            firsts = batch.select(*self.columns).dropDuplicates(self.keys)
+        firsts = firsts.persist()
+        self._cached = firsts
+        dates = dates_of(firsts, self.date_col)
+        if not dates:
+            return firsts.limit(0)
+        stored_keys = (self.stored(spark, before=batch_id)
+                       .where(F.col(self.date_col).isin(dates)).select(*self.keys))
+        batch_keys = firsts.select(*self.keys)
+        if fits(batch_keys, self.max_broadcast_rows):
+            seen_keys = stored_keys.join(F.broadcast(batch_keys), self.keys, "left_semi")
+            return firsts.join(F.broadcast(seen_keys), self.keys, "left_anti")
+        return firsts.join(stored_keys, self.keys, "left_anti")
+
+    def append(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write batch ``batch_id``'s new rows and return them, read back."""
+        self._write(self.new_rows(spark, batch, batch_id), batch_id)
+        self._cached.unpersist()
+        return (spark.read.schema(self.schema).option("basePath", f"{self.path}/{BATCH_COL}={batch_id}")
+                .parquet(f"{self.path}/{BATCH_COL}={batch_id}").select(*self.columns))
+
+
+def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
+    """Overwrite one batch's folder of a side output (rejects, counts, previews)."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+
+
+def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Every batch folder of a side output, with its ``batch_id``."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.IntegerType())])
+    if not _list_batches(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(path)
