@@ -78,10 +78,9 @@ def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     paths = run_dau_job(spark, root, "stream_resume")
     records = _records(spark, root)
     _run(dau_job.start_dau_stream(records, paths, trigger=DRAIN))
-    fresh = dau_job.DauStreamPaths(paths.root)
-    fresh_checkpoint = dau_job.DauStreamPaths(paths.root + "-fresh")
+    fresh = dau_job.DauStreamPaths(paths.root, checkpoint_dir=paths.root + "-fresh-checkpoint")
     try:
-        dau_job.start_dau_stream(records, _with_checkpoint(fresh, fresh_checkpoint.checkpoint), trigger=DRAIN)
+        dau_job.start_dau_stream(records, fresh, trigger=DRAIN)
     except dau_job.FreshCheckpointOnStartedTable:
         pass
     else:
@@ -89,14 +88,6 @@ def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     return dau_job.read_table(spark, paths)
 
 
-def _with_checkpoint(paths: dau_job.DauStreamPaths, checkpoint: str) -> dau_job.DauStreamPaths:
-    class _Paths(dau_job.DauStreamPaths):
-        @property
-        def checkpoint(self) -> str:
-            return checkpoint
-    return _Paths(paths.root)
-
-
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows in and rows kept for each micro-batch of the DAU stream job."""
     return dau_job.batch_counts(spark, run_dau_job(spark, root, "stream_batch_counts"))

@@ -54,6 +54,7 @@ class DauStreamPaths:
     """Folders of one DAU stream deployment; the table and checkpoint are a pair."""
 
     root: str
+    checkpoint_dir: str | None = None
 
     @property
     def table(self) -> str:
@@ -61,7 +62,7 @@ class DauStreamPaths:
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
+        return self.checkpoint_dir or f"{self.root}/checkpoint"
 
     @property
     def rejects(self) -> str:
