@@ -17,6 +17,7 @@ TABLES = ["startup_json", "startup_logs", "dau_store", "seen_devices", "student_
 
 
 def data_root(scale: str = "sf0.01") -> str:
+    """A folder of tables under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1, or odd beside them."""
     base = os.environ["TEST_DATA_DIR"]
     return os.path.join(base, scale)
 
