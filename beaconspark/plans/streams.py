@@ -6,6 +6,12 @@ jobs read a Kafka topic (:func:`beaconspark.sources.stream.read_log_stream`)
 with a processing-time trigger. Here each job drains the available input with
 ``availableNow``, then returns the table it keeps, read back from its folder
 under ``spark.checkpoint.dir``.
+
+Each job is a deployment keyed by its source folder: the first call seeds its
+table and drains the input; later calls resume from the checkpoint, process
+whatever arrived since, and read the outputs. The DAU job's monitoring views
+(batch counts, previews, daily and hourly counts) read the same deployment
+that ``dau_stream_job`` advances, as they would beside a running job.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconspark.operators import seen
 from beaconspark.plans.ingest import _PARSED
 from beaconspark.schemas import MOVIE_ACTION, TOPIC_RECORD
-from beaconspark.session import work_dir
+from beaconspark.session import deployment_dir
 from beaconspark.sources.stream import read_table_stream
 from beaconspark.sources.tables import read_dau, read_table, table_path
 from beaconspark.streaming import dau_job
@@ -36,9 +42,9 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def run_dau_job(spark: SparkSession, root: str, job: str) -> dau_job.DauStreamPaths:
-    """Run the DAU stream job over ``startup_json``, starting from ``dau_store``."""
-    paths = dau_job.DauStreamPaths(work_dir(spark, job))
+def run_dau_job(spark: SparkSession, root: str) -> dau_job.DauStreamPaths:
+    """Advance the DAU stream job over ``startup_json``, which started from ``dau_store``."""
+    paths = dau_job.DauStreamPaths(deployment_dir(spark, "dau_stream", root))
     base = read_dau(spark, table_path(root, "dau_store"))
     _run(dau_job.start_dau_stream(_records(spark, root), paths, base=base, trigger=DRAIN))
     return paths
@@ -46,7 +52,7 @@ def run_dau_job(spark: SparkSession, root: str, job: str) -> dau_job.DauStreamPa
 
 def startup_stream_read(spark: SparkSession, root: str) -> DataFrame:
     """Every record's id and value text as delivered by the stream, nothing dropped."""
-    out = work_dir(spark, "startup_stream_read")
+    out = deployment_dir(spark, "startup_stream_read", root)
     _run(start_record_copy(_records(spark, root), f"{out}/records", f"{out}/checkpoint", DRAIN))
     return spark.read.parquet(f"{out}/records")
 
@@ -56,26 +62,26 @@ STARTUP_STREAM_READ_SQL = "SELECT rec_id, value FROM startup_json"
 
 def stream_decode_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Undecodable records quarantined continuously into their own folder."""
-    out = work_dir(spark, "stream_decode_rejects")
+    out = deployment_dir(spark, "stream_decode_rejects", root)
     _run(start_reject_stream(_records(spark, root), f"{out}/rejects", f"{out}/checkpoint", DRAIN))
     return spark.read.parquet(f"{out}/rejects")
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One decoded row per device per event day across all batches, however late."""
-    paths = dau_job.DauStreamPaths(work_dir(spark, "stream_dedup"))
+    paths = dau_job.DauStreamPaths(deployment_dir(spark, "stream_dedup", root))
     _run(dau_job.start_dau_stream(_records(spark, root), paths, trigger=DRAIN, upper=False, side_outputs=False))
     return dau_job.read_table(spark, paths, upper=False)
 
 
 def dau_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """The stored DAU table after the stream job has consumed the topic."""
-    return dau_job.read_table(spark, run_dau_job(spark, root, "dau_stream_job"))
+    return dau_job.read_table(spark, run_dau_job(spark, root))
 
 
 def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     """The DAU table after a run, a restart from the same checkpoint, and a refused fresh start."""
-    paths = run_dau_job(spark, root, "stream_resume")
+    paths = run_dau_job(spark, root)
     records = _records(spark, root)
     _run(dau_job.start_dau_stream(records, paths, trigger=DRAIN))
     fresh = dau_job.DauStreamPaths(paths.root, checkpoint_dir=paths.root + "-fresh-checkpoint")
@@ -90,17 +96,17 @@ def stream_resume(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows in and rows kept for each micro-batch of the DAU stream job."""
-    return dau_job.batch_counts(spark, run_dau_job(spark, root, "stream_batch_counts"))
+    return dau_job.batch_counts(spark, run_dau_job(spark, root))
 
 
 def stream_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first decoded rows of each micro-batch, for monitoring."""
-    return dau_job.previews(spark, run_dau_job(spark, root, "stream_preview"))
+    return dau_job.previews(spark, run_dau_job(spark, root))
 
 
 def stream_dau_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily active devices kept current by the stream job, per event date."""
-    return dau_job.daily_dau(spark, run_dau_job(spark, root, "stream_dau_daily"))
+    return dau_job.daily_dau(spark, run_dau_job(spark, root))
 
 
 STREAM_DAU_DAILY_SQL = _PARSED + """
@@ -115,12 +121,12 @@ GROUP BY logDate
 
 def stream_dau_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Newly active devices per date and hour, kept current by the stream job."""
-    return dau_job.hourly_new(spark, run_dau_job(spark, root, "stream_dau_hourly"))
+    return dau_job.hourly_new(spark, run_dau_job(spark, root))
 
 
 def stream_seen_update(spark: SparkSession, root: str) -> DataFrame:
     """The per-day seen set kept current from the start-up stream."""
-    target = SeenSetStream(work_dir(spark, "stream_seen_update"))
+    target = SeenSetStream(deployment_dir(spark, "stream_seen_update", root))
     base = seen.seen_pairs(read_table(spark, root, "seen_devices"))
     _run(start_seen_stream(_records(spark, root), target, base, DRAIN))
     return target.read(spark)
@@ -135,7 +141,7 @@ SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d'), json_extract_string(j, '$.mid') FR
 
 def stream_doc_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The movie collection after applying the index-action stream."""
-    target = CollectionStream(work_dir(spark, "stream_doc_upsert"))
+    target = CollectionStream(deployment_dir(spark, "stream_doc_upsert", root))
     actions = read_table_stream(spark, root, "movie_actions", MOVIE_ACTION)
     _run(start_collection_stream(actions, target, read_table(spark, root, "movie_docs"), DRAIN))
     return target.read(spark)

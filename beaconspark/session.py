@@ -9,6 +9,7 @@ a laptop) choose one with :func:`build_session` or ``setCheckpointDir``.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,3 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/beaconspark/{job}/{uuid.uuid4().hex}"
+
+
+def deployment_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of the long-running deployment of ``job`` over ``source``.
+
+    A stream job's table and checkpoint are a pair that outlives any one call:
+    calling the job again for the same source resumes that deployment from its
+    checkpoint instead of starting over.
+    """
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/beaconspark/{job}/{key}"
