@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.operators import dau_table, dedup, seen
+from beaconspark.sources.keyed_table import KeyedAppend, write_batch_folder
 from beaconspark.sources.tables import read_dau, write_by_date, write_table
 
 
@@ -55,6 +56,26 @@ def backfill(spark: SparkSession, logs: DataFrame, stored: DataFrame, out: str,
     return paths
 
 
+def backfill_append(spark: SparkSession, logs: DataFrame, table: KeyedAppend, side: str,
+                    tz: str = "UTC") -> int:
+    """Add the device-days of ``logs`` missing from ``table`` as one more batch.
+
+    The stored rows are never rewritten: the new device-days land in their own
+    batch folder, so a backfill costs a scan of the logs and of the stored keys
+    on the dates the logs touch. Rows without a device or an event time go to
+    ``side/rejects`` and the added device-days to ``side/seen`` under the same
+    batch id. A rerun appends an empty batch and leaves the table as it was.
+    Returns the batch id used.
+    """
+    batch_id = table.next_batch(spark)
+    write_batch_folder(invalid_logs(logs), f"{side}/rejects", batch_id)
+    rows = dau_table.to_dau_columns(dedup.valid_logs(logs, tz))
+    added = table.append(spark, rows, batch_id)
+    pairs = added.select(F.col("LOGDATE").alias("logDate"), F.col("MID").alias("mid"))
+    write_batch_folder(seen.to_stored(pairs), f"{side}/seen", batch_id)
+    return batch_id
+
+
 def date_counts(logs: DataFrame, stored: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per date: valid landed rows, and device-days a backfill would add.
 

@@ -1,8 +1,9 @@
-"""Exactly-once "first row per key wins" appends from micro-batches.
+"""Tables where the first row per key wins, fed by exactly-once batch appends.
 
-A stream-fed table is a folder of batch partitions, ``batch_id=<b>/<date>=<d>``,
+Such a table is a folder of batch partitions, ``batch_id=<b>/<date>=<d>``,
 plus an optional ``batch_id=-1`` base holding the rows the table started with.
-For micro-batch ``b`` the writer
+Micro-batches of a stream and batch backfills both append to it. For batch
+``b`` the writer
 
 1. keeps the batch's first row per key (smallest order, full tie-break),
 2. drops keys already stored by the base or by batches before ``b``, reading
@@ -27,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beaconspark.operators.dedup import first_per_key
+from beaconspark import schemas
+from beaconspark.operators.dedup import TIE_BREAK, first_per_key
 from beaconspark.operators.joins import fits
 from beaconspark.sources.tables import dates_of
 
@@ -42,7 +44,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _list_batches(spark: SparkSession, path: str) -> list[int]:
+def list_batches(spark: SparkSession, path: str) -> list[int]:
     """Batch ids stored under ``path``."""
     if not _exists(spark, path):
         return []
@@ -86,7 +88,7 @@ class KeyedAppend:
 
     def stored(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Rows of the base and of batches before ``before`` (all when ``None``)."""
-        if not _list_batches(spark, self.path):
+        if not list_batches(spark, self.path):
             return spark.createDataFrame([], self.schema).withColumn(BATCH_COL, F.lit(0).cast("int"))
         df = spark.read.schema(self._schema_with_batch()).option("basePath", self.path).parquet(self.path)
         if before is not None:
@@ -100,13 +102,17 @@ class KeyedAppend:
         """The table: every stored row, bookkeeping columns dropped."""
         return self.stored(spark).select(*self.columns)
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The id a batch job appends under: one past the last stored batch."""
+        return max([b for b in list_batches(spark, self.path)] + [BASE_BATCH]) + 1
+
     def is_started(self, spark: SparkSession) -> bool:
         """True once any micro-batch has written to the table."""
-        return any(b >= 0 for b in _list_batches(spark, self.path))
+        return any(b >= 0 for b in list_batches(spark, self.path))
 
     def seed(self, spark: SparkSession, rows: DataFrame) -> None:
         """Write the rows the table starts with, once, as its base."""
-        if BASE_BATCH in _list_batches(spark, self.path):
+        if BASE_BATCH in list_batches(spark, self.path):
             return
         self._write(rows.select(*self.columns), BASE_BATCH)
 
@@ -149,6 +155,16 @@ def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every batch folder of a side output, with its ``batch_id``."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.IntegerType())])
-    if not _list_batches(spark, path):
+    if not list_batches(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(path)
+
+
+def DauTable(path: str) -> KeyedAppend:
+    """The DAU table in this layout: key ``(MID, LOGDATE)``, earliest ``TS`` wins.
+
+    Ties on ``TS`` go to the smallest ``UID, APPID, AREA, OS, CH, TYPE, VS``,
+    ascending with nulls last.
+    """
+    order = [F.col("TS").asc()] + [F.col(c.upper()).asc_nulls_last() for c in TIE_BREAK]
+    return KeyedAppend(path, ["MID", "LOGDATE"], "LOGDATE", schemas.DAU_COLUMNS, order, schemas.DAU)

@@ -25,12 +25,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconspark import schemas
-from beaconspark.operators.dau_table import DAU_KEY, to_dau_columns
+from beaconspark.operators.dau_table import to_dau_columns
 from beaconspark.operators.decode import mark_records, rejected_rows, valid_rows
 from beaconspark.operators.dedup import TIE_BREAK
-from beaconspark.schemas import DAU_COLUMNS, LOG_FIELDS
-from beaconspark.streaming.keyed_append import (KeyedAppend, checkpoint_has_commits, read_batch_folders,
-                                                write_batch_folder)
+from beaconspark.schemas import LOG_FIELDS
+from beaconspark.sources.keyed_table import (DauTable, KeyedAppend, checkpoint_has_commits, read_batch_folders,
+                                              write_batch_folder)
 
 PREVIEW_ROWS = 10
 
@@ -92,8 +92,7 @@ class DauStreamPaths:
 def dau_store(paths: DauStreamPaths, upper: bool = True) -> KeyedAppend:
     """The stream-fed DAU table: upper-case table columns, or the log's own names."""
     if upper:
-        order = [F.col("TS").asc()] + [F.col(c.upper()).asc_nulls_last() for c in TIE_BREAK]
-        return KeyedAppend(paths.table, DAU_KEY, "LOGDATE", DAU_COLUMNS, order, schemas.DAU)
+        return DauTable(paths.table)
     order = [F.col("ts").asc()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
     return KeyedAppend(paths.table, ["mid", "logDate"], "logDate", LOG_FIELDS, order, schemas.START_LOG)
 

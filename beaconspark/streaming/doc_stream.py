@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconspark.operators.decode import decode_logs
 from beaconspark.operators.dedup import first_per_key
 from beaconspark.operators.documents import check_actions, winners
-from beaconspark.streaming.keyed_append import _list_batches, read_batch_folders, write_batch_folder
+from beaconspark.sources.keyed_table import list_batches, read_batch_folders, write_batch_folder
 
 MOVIE_VERSION = T.StructType([
     T.StructField("_id", T.StringType()),
@@ -42,7 +42,7 @@ class CollectionStream:
         self.checkpoint = f"{root}/checkpoint"
 
     def seed(self, spark: SparkSession, docs: DataFrame) -> None:
-        if -1 in _list_batches(spark, self.versions):
+        if -1 in list_batches(spark, self.versions):
             return
         base = docs.unionByName(spark.createDataFrame([], MOVIE_VERSION), allowMissingColumns=True)
         write_batch_folder(base.select(*MOVIE_VERSION.fieldNames()), self.versions, -1)

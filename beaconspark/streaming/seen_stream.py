@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconspark.operators.decode import decode_logs
-from beaconspark.streaming.keyed_append import KeyedAppend
+from beaconspark.sources.keyed_table import KeyedAppend
 
 PAIRS = T.StructType([T.StructField("logDate", T.StringType()), T.StructField("mid", T.StringType())])
 
