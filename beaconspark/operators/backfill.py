@@ -1,28 +1,21 @@
 """Batch loads into the DAU table and table maintenance.
 
 A batch backfill keeps each device-day's earliest landed row and adds the
-device-days the stored table lacks; the stored row always wins. Upserts let
-the landed row replace the stored one. Both write the merged table to a new
-location, partitioned by date, and never over the table they read.
+device-days the stored table lacks, as one more batch of the date-partitioned
+table; the stored row always wins. An upsert lets the landed row replace the
+stored one and writes the merged table to a new location, never over the
+table it reads. Compaction and seen-set rebuilds swap a catalog table to a
+freshly written location.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.operators import dau_table, dedup, seen
 from beaconspark.sources.keyed_table import KeyedAppend, write_batch_folder
-from beaconspark.sources.tables import read_dau, write_by_date, write_table
-
-
-class BackfillResult(NamedTuple):
-    table: str
-    added: str
-    seen: str
-    rejects: str
+from beaconspark.sources.tables import write_by_date, write_table
 
 
 def invalid_logs(logs: DataFrame) -> DataFrame:
@@ -35,27 +28,6 @@ def backfill_candidates(logs: DataFrame, tz: str = "UTC") -> DataFrame:
     return dau_table.to_dau_columns(dedup.first_per_device_day(logs, tz))
 
 
-def backfill(spark: SparkSession, logs: DataFrame, stored: DataFrame, out: str,
-             tz: str = "UTC") -> BackfillResult:
-    """Add the device-days of ``logs`` missing from ``stored`` and write the result.
-
-    ``out`` receives four folders: ``rejects`` (rows set aside), ``added`` (the
-    new device-days, written once so later steps do not recompute the join),
-    ``table`` (stored rows plus added ones, partitioned by ``LOGDATE``) and
-    ``seen`` (the added device-days in the seen set's stored form). Running the
-    job again on its own output adds nothing.
-    """
-    paths = BackfillResult(f"{out}/table", f"{out}/added", f"{out}/seen", f"{out}/rejects")
-    write_table(invalid_logs(logs), paths.rejects)
-    added = dau_table.add_missing(stored, backfill_candidates(logs, tz))
-    write_by_date(added, paths.added)
-    added_rows = read_dau(spark, paths.added)
-    write_by_date(stored.unionByName(added_rows), paths.table)
-    pairs = added_rows.select(F.col("LOGDATE").alias("logDate"), F.col("MID").alias("mid"))
-    write_table(seen.to_stored(pairs), paths.seen)
-    return paths
-
-
 def backfill_append(spark: SparkSession, logs: DataFrame, table: KeyedAppend, side: str,
                     tz: str = "UTC") -> int:
     """Add the device-days of ``logs`` missing from ``table`` as one more batch.

@@ -56,8 +56,10 @@ def search_requests(spark: SparkSession, docs: DataFrame, requests: DataFrame,
     """Answer every request: ``(req_id, total, hit_ids, buckets)``."""
     req = requests.select("req_id", "match_text", "sex_term", "page_from", "page_size", "facet_size")
     req = _maybe_broadcast(req)
-    bounds = requests.agg(F.max(F.col("page_from") + F.col("page_size"))).first()[0]
-    k_max = int(bounds or 0)
+    bounds = requests.agg(F.max(F.col("page_from") + F.col("page_size")).alias("k"),
+                          F.max("facet_size").alias("f")).first()
+    k_max = int(bounds["k"] or 0)
+    max_facets = int(bounds["f"] or 0)
 
     docs_t = docs.select("_id", F.col(term_field).alias("_term"), F.col(facet).alias("_facet"),
                          F.col(max_of).alias("_metric"), tokens(field).alias("_tk"))
@@ -68,14 +70,19 @@ def search_requests(spark: SparkSession, docs: DataFrame, requests: DataFrame,
     # Text requests: postings of the requested tokens only.
     req_tokens = (req.where(F.col("match_text").isNotNull())
                   .select("req_id", F.explode(F.array_distinct(tokens("match_text"))).alias("t")))
-    req_tokens = _maybe_broadcast(req_tokens)
-    wanted = _maybe_broadcast(req_tokens.select("t").distinct())
+    small_tokens = fits(req_tokens, MAX_BROADCAST_ROWS)
+    wanted = req_tokens.select("t").distinct()
+    if small_tokens:
+        req_tokens, wanted = F.broadcast(req_tokens), F.broadcast(wanted)
     occurrences = (docs_t.select("_id", "_term", "_facet", "_metric", F.size("_tk").alias("dl"),
                                  F.explode("_tk").alias("t"))
                    .join(wanted, "t", "left_semi"))
     postings = occurrences.groupBy("_id", "_term", "_facet", "_metric", "dl", "t").agg(
         F.count(F.lit(1)).alias("tf"))
-    doc_freq = _maybe_broadcast(postings.groupBy("t").agg(F.count(F.lit(1)).alias("nt")))
+    # One row per requested token, so bounded by the request tokens checked above.
+    doc_freq = postings.groupBy("t").agg(F.count(F.lit(1)).alias("nt"))
+    if small_tokens:
+        doc_freq = F.broadcast(doc_freq)
     idf = F.log(F.lit(1.0) + (n_docs - F.col("nt") + F.lit(0.5)) / (F.col("nt") + F.lit(0.5)))
     sat = F.col("tf") * F.lit(K1 + 1) / (
         F.col("tf") + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / avgdl))
@@ -85,10 +92,12 @@ def search_requests(spark: SparkSession, docs: DataFrame, requests: DataFrame,
     text_hits = text_hits.join(req.select("req_id", "sex_term"), "req_id").where(
         F.col("sex_term").isNull() | (F.col("_term") == F.col("sex_term")))
 
-    text_totals = text_hits.groupBy("req_id").agg(F.count(F.lit(1)).alias("total"))
-    text_buckets = (text_hits.where(F.col("_facet").isNotNull())
-                    .groupBy("req_id", F.col("_facet").alias("key"))
-                    .agg(F.count(F.lit(1)).alias("doc_count"), F.max("_metric").cast("double").alias("max_age")))
+    # Totals come from the per-class counts (the null class included), so the
+    # matches are aggregated once for both.
+    by_class = (text_hits.groupBy("req_id", F.col("_facet").alias("key"))
+                .agg(F.count(F.lit(1)).alias("doc_count"), F.max("_metric").cast("double").alias("max_age")))
+    text_totals = by_class.groupBy("req_id").agg(F.sum("doc_count").cast("bigint").alias("total"))
+    text_buckets = by_class.where(F.col("key").isNotNull())
     text_pages = _hit_ranks(text_hits.select("req_id", "_id", "_score"), req, k_max)
 
     # Match-all requests with a term filter: per-term aggregates and the first
@@ -130,7 +139,6 @@ def search_requests(spark: SparkSession, docs: DataFrame, requests: DataFrame,
     # Requests with neither text nor term share one ranking and one facet list;
     # both are cut to the largest page and facet size asked for, so they are
     # small scalar values that each request slices.
-    max_facets = int(requests.agg(F.max("facet_size")).first()[0] or 0)
     first_ids = (docs_t.select("_id").orderBy("_id").limit(max(k_max, 1))
                  .agg(F.array_sort(F.collect_list("_id"))).scalar())
     all_buckets = (docs_t.where(F.col("_facet").isNotNull()).groupBy(F.col("_facet").alias("key"))
