@@ -1,31 +1,68 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helpers: broadcast a side only after checking its size, and split hot keys.
+
+A shuffled join sends every row of a key to one task. When one key holds a
+large share of the left side (a device that sends a third of all events),
+that task does a third of the work. :func:`anti_join_split` finds such keys
+first, with a partial aggregate whose shuffle carries one count per key and
+task, and handles their rows with a broadcast of only their few right-side
+rows, so they never go through the shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows per key above which a key is handled apart from the shuffle. The number
+# of such keys is at most (left rows / HOT_KEY_ROWS), which bounds what is
+# broadcast for them.
+HOT_KEY_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 5_000_000
+
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys holding more than ``min_rows`` rows of ``df``."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_rows).select(*keys)
+
+
+def anti_join_split(left: DataFrame, right: DataFrame, keys: list[str],
+                    min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``left`` rows whose key is not in ``right``, with hot left keys kept out of the shuffle.
+
+    Cold keys take an ordinary shuffled anti-join. Rows of hot keys are
+    anti-joined against a broadcast of the right rows for those keys alone.
+    The result is the same as ``left.join(right, keys, "left_anti")``.
+    """
+    hot = hot_keys(left, keys, min_rows)
+    if hot.limit(1).count() == 0:
+        return left.join(right, keys, "left_anti")
+    hot = F.broadcast(hot.persist())
+    cold_rows = left.join(hot, keys, "left_anti").join(right, keys, "left_anti")
+    hot_right = F.broadcast(right.select(*keys).join(hot, keys, "left_semi"))
+    hot_rows = left.join(hot, keys, "left_semi").join(hot_right, keys, "left_anti")
+    return cold_rows.unionByName(hot_rows)
+
+
 def anti_join_small(left: DataFrame, right: DataFrame, on: list[str],
-                    max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``left`` rows without a match in ``right``.
 
     ``right`` is broadcast, so ``left`` is never shuffled, when it is checked to
-    hold at most ``max_broadcast_rows`` rows; otherwise a shuffled anti-join
-    runs, with adaptive skew handling for hot keys on the left.
+    hold at most ``max_broadcast_rows`` rows; otherwise the hot-key-splitting
+    shuffled anti-join runs.
     """
     if fits(right, max_broadcast_rows):
-        right = F.broadcast(right)
-    return left.join(right, on, "left_anti")
+        return left.join(F.broadcast(right), on, "left_anti")
+    return anti_join_split(left, right, on)
 
 
 def semi_join_small(left: DataFrame, right: DataFrame, on: list[str],
-                    max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     if fits(right, max_broadcast_rows):
         right = F.broadcast(right)
     return left.join(right, on, "left_semi")

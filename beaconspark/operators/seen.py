@@ -37,13 +37,15 @@ def seen_on(stored: DataFrame, date: str) -> DataFrame:
     return stored.where(F.col("set_key") == F.lit(SEEN_PREFIX + date)).select(F.col("member").alias("mid"))
 
 
-def drop_seen(logs: DataFrame, seen: DataFrame) -> DataFrame:
+def drop_seen(logs: DataFrame, seen: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Rows whose device is not yet in the set of the row's own date.
 
-    The left side keeps repeated rows, so one device may hold a large share of
-    it; adaptive skew-join handling splits such a partition across tasks.
+    A seen set checked to be small is broadcast. Otherwise the anti-join is
+    shuffled, and because the left side keeps repeated rows, a device-day
+    holding a large share of them is split off and joined against a broadcast
+    of its own few seen pairs.
     """
-    return logs.join(seen.select(*PAIR), PAIR, "left_anti")
+    return anti_join_small(logs, seen.select(*PAIR), PAIR, max_broadcast_rows)
 
 
 def drop_seen_on(logs: DataFrame, stored: DataFrame, date: str | None = None,

@@ -70,3 +70,22 @@ def dates_of(df: DataFrame, date_col: str) -> list[str]:
     touches.
     """
     return [r[0] for r in df.select(date_col).distinct().where(F.col(date_col).isNotNull()).collect()]
+
+
+def read_dau_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                  partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                  partitions: int = 1) -> DataFrame:
+    """Read a DAU table kept in a SQL store, with the declared column types.
+
+    Filters on ``LOGDATE`` are pushed to the store. With ``partition_column``
+    (a numeric column such as ``TS``) and bounds, the read is split into
+    ``partitions`` parallel range queries instead of one.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
+    df = reader.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAU.fields])

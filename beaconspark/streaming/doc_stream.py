@@ -93,3 +93,14 @@ def start_record_copy(raw: DataFrame, path: str, checkpoint: str, trigger: dict
     trigger = trigger or {"processingTime": "5 seconds"}
     return (raw.select("rec_id", "value").writeStream.format("parquet").option("path", path)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def console_preview(decoded: DataFrame, rows: int = 10, trigger: dict | None = None):
+    """Print the first ``rows`` decoded rows of each micro-batch, for watching a job by eye.
+
+    The checkable form of the same preview is the DAU job's ``preview`` folder.
+    Returns the started query.
+    """
+    trigger = trigger or {"processingTime": "5 seconds"}
+    return (decoded.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+            .trigger(**trigger).start())

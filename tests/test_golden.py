@@ -210,3 +210,16 @@ def test_fields_of_documents(spark, students):
     rows = explode_fields(students, ["sex", "favo", "class_id", "age"])
     assert rows.where(F.col("_id") == "5").count() == 3
     assert rows.where((F.col("_id") == "1") & (F.col("field") == "age")).first().value == "20"
+
+
+def test_hot_key_split_equals_plain_anti_join(spark):
+    from beaconspark.operators.joins import anti_join_split
+    # One key holds most rows; the threshold is lowered so that it counts as hot.
+    left = spark.createDataFrame([("d1", "hot", i) for i in range(50)] + [("d1", "a", 1), ("d2", "b", 2),
+                                  ("d1", None, 3)], "logDate string, mid string, n int")
+    right = spark.createDataFrame([("d1", "a"), ("d3", "hot")], "logDate string, mid string")
+    split = anti_join_split(left, right, ["logDate", "mid"], min_rows=10)
+    plain = left.join(right, ["logDate", "mid"], "left_anti")
+    assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
+    right_hot = spark.createDataFrame([("d1", "hot")], "logDate string, mid string")
+    assert anti_join_split(left, right_hot, ["logDate", "mid"], min_rows=10).count() == 3
