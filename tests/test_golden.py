@@ -23,6 +23,7 @@ def logs(spark):
 
 # --- decoding -----------------------------------------------------------------------------
 
+# Records made up for the test, several deliberately broken.
 DECODE_CASES = [
     ('{"mid":"a","ts":"5"}', ("a", 5, "1970-01-01")),
     ('{"mid":1,"ts":5,"extra":true}', ("1", 5, "1970-01-01")),
@@ -191,6 +192,7 @@ def test_batch_search_equals_single_searches(spark, students):
 # --- documents ----------------------------------------------------------------------------
 
 def test_movie_upserts(spark):
+    # Made-up documents and index actions, some with bodies of the wrong type.
     docs = spark.createDataFrame([("1002", "333", "zhang3")], "_id string, id string, name string")
     actions = spark.createDataFrame([
         (1, "1002", '{"id":"1002","movie_name":"张三"}'), (2, "1003", '{"id":"1003","movie_name":"三"}'),
