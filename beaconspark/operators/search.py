@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconspark.functions.text import match_any, term_frequency, tokens
-from beaconspark.operators.joins import fits
 
 K1 = 1.2
 B = 0.75
@@ -151,7 +150,7 @@ def _sorted_array(rows: DataFrame, sort_key: list[Column], fields: list[str]) ->
                       *[F.col(f) for f in fields])
     arr = F.array_sort(F.collect_list(packed))
     body = F.transform(arr, lambda x: F.struct(*[x[f].alias(f) for f in fields]))
-    return rows.agg(F.coalesce(body, F.array())).scalar()
+    return rows.agg(body).scalar()
 
 
 def search(docs: DataFrame, spark: SparkSession, field: str, text: str | None,

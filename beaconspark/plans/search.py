@@ -8,7 +8,6 @@ Each job takes ``(spark, root)`` and search parameters as keywords.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beaconspark.functions.text import tokens
 from beaconspark.operators import search as S
@@ -144,7 +143,7 @@ FACET_TERMS_SQL = "SELECT class_id AS key, count(*) AS doc_count FROM student_do
 def facet_terms_max(spark: SparkSession, root: str, text: str = QUERY_TEXT) -> DataFrame:
     """Class buckets of the matching documents with count and maximum age."""
     hits = S.matched(_docs(spark, root), "favo", text, spark, score=False)
-    return S.terms(hits, "class_id", "age").withColumnRenamed("max_age", "max_age")
+    return S.terms(hits, "class_id", "age")
 
 
 FACET_TERMS_MAX_SQL = f"""
