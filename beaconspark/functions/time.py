@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# Event times outside years 0001-9999 have no date string; they give null.
+MIN_MS = -62_135_596_800_000
+MAX_MS = 253_402_300_799_999
 
 
 def _col(c: Column | str) -> Column:
@@ -24,9 +27,10 @@ def _col(c: Column | str) -> Column:
 def local_millis(ts: Column | str, tz: str = "UTC") -> Column:
     """Epoch milliseconds shifted so that UTC arithmetic gives wall time in ``tz``."""
     ts = _col(ts)
+    in_range = ts.between(F.lit(MIN_MS), F.lit(MAX_MS))
     if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
-        return ts
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ts), tz))
+        return F.when(in_range, ts)
+    return F.when(in_range, F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ts), tz)))
 
 
 def log_date(ts: Column | str, tz: str = "UTC") -> Column:

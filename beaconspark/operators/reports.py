@@ -137,3 +137,34 @@ def hourly_new_from_logs(logs: DataFrame, tz: str = "UTC") -> DataFrame:
     firsts = first_event_per_device_day(logs, tz)
     return (firsts.groupBy("logDate", log_hour("first_ts", tz).alias("lh"))
             .agg(F.count(F.lit(1)).alias("ct")))
+
+
+DIMENSIONS = ["AREA", "OS", "CH", "VS"]
+
+
+def daily_by_dimension(dau: DataFrame, dimensions: list[str] = DIMENSIONS) -> DataFrame:
+    """``(logDate, dimension, value, dau)``: active devices per date and value of each dimension.
+
+    Every row is expanded into one ``(dimension, value)`` pair per dimension
+    and counted in a single aggregate, so all breakdowns share one shuffle. A
+    null value is a group of its own.
+    """
+    pairs = F.array(*[F.struct(F.lit(d.lower()).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
+    exploded = dau.select(F.col("LOGDATE").alias("logDate"), F.inline(pairs))
+    return exploded.groupBy("logDate", "dimension", "value").agg(F.count(F.lit(1)).alias("dau"))
+
+
+def retention(dau: DataFrame, lags: list[int] = (1, 7)) -> DataFrame:
+    """``(logDate, lag_days, active, retained)``: devices of a date active again ``lag`` days later.
+
+    Each stored row asks for its device's row ``lag`` days on; one equi-join on
+    ``(MID, date)`` answers all lags at once. Keys are unique on both sides, so
+    no key is hot.
+    """
+    asks = dau.select("MID", F.col("LOGDATE").alias("logDate"),
+                      F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag_days"))
+    asks = asks.withColumn("_later", F.date_add(F.try_to_date("logDate"), F.col("lag_days")).cast("string"))
+    later = dau.select(F.col("MID"), F.col("LOGDATE").alias("_later"), F.lit(True).alias("_back"))
+    joined = asks.join(later, ["MID", "_later"], "left")
+    return joined.groupBy("logDate", "lag_days").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(F.col("_back").isNotNull()).alias("retained"))

@@ -293,3 +293,32 @@ SEEN_STORE_DRIFT_SQL = f"""
 UNION ALL
 (SELECT logDate, mid, 'table_only' FROM ((SELECT LOGDATE AS logDate, MID AS mid FROM dau_store) EXCEPT ({_SEEN_PAIRS})))
 """
+
+
+# --- breakdowns over the stored table --------------------------------------
+
+def dau_by_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active devices broken down by area, os, channel and app version."""
+    return reports.daily_by_dimension(_dau(spark, root))
+
+
+DAU_BY_DIMENSION_SQL = """
+SELECT LOGDATE AS logDate, 'area' AS dimension, AREA AS value, count(*) AS dau FROM dau_store GROUP BY 1, 3
+UNION ALL SELECT LOGDATE, 'os', OS, count(*) FROM dau_store GROUP BY 1, 3
+UNION ALL SELECT LOGDATE, 'ch', CH, count(*) FROM dau_store GROUP BY 1, 3
+UNION ALL SELECT LOGDATE, 'vs', VS, count(*) FROM dau_store GROUP BY 1, 3
+"""
+
+
+def dau_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Devices of each date that are active again one and seven days later."""
+    return reports.retention(_dau(spark, root))
+
+
+DAU_RETENTION_SQL = """
+SELECT a.LOGDATE AS logDate, l.lag_days, count(*) AS active, count(b.MID) AS retained
+FROM dau_store a CROSS JOIN (VALUES (1), (7)) l(lag_days)
+LEFT JOIN dau_store b ON b.MID = a.MID
+     AND b.LOGDATE = strftime(CAST(a.LOGDATE AS DATE) + l.lag_days, '%Y-%m-%d')
+GROUP BY 1, 2
+"""

@@ -30,6 +30,8 @@ CASES = [
     (A.unseen_anti_join, A.UNSEEN_ANTI_JOIN_SQL),
     (A.unseen_broadcast_anti_join, A.UNSEEN_BROADCAST_ANTI_JOIN_SQL),
     (A.seen_store_drift, A.SEEN_STORE_DRIFT_SQL),
+    (A.dau_by_dimension, A.DAU_BY_DIMENSION_SQL),
+    (A.dau_retention, A.DAU_RETENTION_SQL),
 ]
 
 

@@ -225,3 +225,13 @@ def test_hot_key_split_equals_plain_anti_join(spark):
     assert sorted(split.collect(), key=str) == sorted(plain.collect(), key=str)
     right_hot = spark.createDataFrame([("d1", "hot")], "logDate string, mid string")
     assert anti_join_split(left, right_hot, ["logDate", "mid"], min_rows=10).count() == 3
+
+
+def test_event_times_out_of_range_give_null_dates(spark):
+    from beaconspark.functions.time import with_date_hour
+    df = spark.createDataFrame([(0,), (-1,), (9_000_000_000_000_000_000,), (None,)], "ts long")
+    for tz in ("UTC", "Asia/Shanghai"):
+        rows = [(r.logDate, r.logHour) for r in with_date_hour(df, tz).collect()]
+        assert rows[2] == (None, None) and rows[3] == (None, None)
+    utc = [(r.logDate, r.logHour) for r in with_date_hour(df).collect()]
+    assert utc[:2] == [("1970-01-01", "00"), ("1969-12-31", "23")]
