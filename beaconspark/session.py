@@ -73,6 +73,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/beaconspark/{job}/{uuid.uuid4().hex}"
 
 
+# Version of the on-disk layout of deployments; a new layout starts new deployments
+# instead of resuming folders written in an older one.
+LAYOUT_VERSION = "layout1"
+
+
 def deployment_dir(spark: SparkSession, job: str, source: str) -> str:
     """The folder of the long-running deployment of ``job`` over ``source``.
 
@@ -81,4 +86,4 @@ def deployment_dir(spark: SparkSession, job: str, source: str) -> str:
     checkpoint instead of starting over.
     """
     key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/beaconspark/{job}/{key}"
+    return f"{checkpoint_root(spark)}/beaconspark/{job}/{LAYOUT_VERSION}/{key}"

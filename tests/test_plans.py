@@ -69,3 +69,17 @@ def test_empty_dau_table_reads_with_declared_columns(spark):
     assert df.count() == 0
     assert [c for c, _ in df.dtypes] == ["MID", "UID", "APPID", "AREA", "OS", "CH", "TYPE", "VS",
                                          "LOGDATE", "LOGHOUR", "TS"]
+
+
+def test_batch_lookup_reads_only_touched_dates_and_earlier_batches(spark):
+    from beaconspark import schemas
+    from beaconspark.sources.keyed_table import DauTable
+
+    folder = tempfile.mkdtemp(prefix="keyed-")
+    table = DauTable(f"{folder}/table")
+    rows = [("m1", "u", "a", "r", "o", "c", "t", "v", d, "01", 0) for d in ("2021-06-01", "2021-06-02")]
+    table.seed(spark, spark.createDataFrame(rows, schemas.DAU))
+    stored = table.stored(spark, before=3).where("LOGDATE IN ('2021-06-02')")
+    plan = plan_of(stored)
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "LOGDATE" in plan.split("PartitionFilters:")[1]
+    assert stored.count() == 1
