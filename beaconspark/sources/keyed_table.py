@@ -120,31 +120,47 @@ class KeyedAppend:
         (rows.hint("rebalance", self.date_col).write.mode("overwrite")
          .partitionBy(self.date_col).parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
 
-    def new_rows(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's first row per key, minus keys stored before this batch."""
+    def firsts(self, batch: DataFrame) -> DataFrame:
+        """The batch's first row per key."""
         if self.order:
-            firsts = first_per_key(batch, self.keys, self.order).select(*self.columns)
-        else:
-            firsts = batch.select(*self.columns).dropDuplicates(self.keys)
-        firsts = firsts.persist()
-        self._cached = firsts
+            return first_per_key(batch, self.keys, self.order).select(*self.columns)
+        return batch.select(*self.columns).dropDuplicates(self.keys)
+
+    def unseen(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``firsts`` whose key the base and batches before ``batch_id`` lack.
+
+        Keys compare null-safely, so a row whose date could not be derived is
+        still added once, not once per batch.
+        """
         dates = dates_of(firsts, self.date_col)
-        if not dates:
-            return firsts.limit(0)
+        date = F.col(self.date_col)
         stored_keys = (self.stored(spark, before=batch_id)
-                       .where(F.col(self.date_col).isin(dates)).select(*self.keys))
+                       .where(date.isin(dates) | date.isNull()).select(*self.keys))
         batch_keys = firsts.select(*self.keys)
         if fits(batch_keys, self.max_broadcast_rows):
-            seen_keys = stored_keys.join(F.broadcast(batch_keys), self.keys, "left_semi")
-            return firsts.join(F.broadcast(seen_keys), self.keys, "left_anti")
-        return firsts.join(stored_keys, self.keys, "left_anti")
+            seen_keys = _join_null_safe(stored_keys, F.broadcast(batch_keys), self.keys, "left_semi")
+            return _join_null_safe(firsts, F.broadcast(seen_keys), self.keys, "left_anti")
+        return _join_null_safe(firsts, stored_keys, self.keys, "left_anti")
 
     def append(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write batch ``batch_id``'s new rows and return them, read back."""
-        self._write(self.new_rows(spark, batch, batch_id), batch_id)
-        self._cached.unpersist()
-        return (spark.read.schema(self.schema).option("basePath", f"{self.path}/{BATCH_COL}={batch_id}")
-                .parquet(f"{self.path}/{BATCH_COL}={batch_id}").select(*self.columns))
+        firsts = self.firsts(batch).persist()
+        try:
+            self._write(self.unseen(spark, firsts, batch_id), batch_id)
+        finally:
+            firsts.unpersist()
+        folder = f"{self.path}/{BATCH_COL}={batch_id}"
+        return spark.read.schema(self.schema).option("basePath", folder).parquet(folder).select(*self.columns)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` where null equals null."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how)
 
 
 def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:

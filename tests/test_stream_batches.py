@@ -119,3 +119,16 @@ def test_base_rows_win_over_stream_rows(spark, run_dir):
     assert not any(r[0] == "m1" and r[1] != "stored" for r in rows)
     counts = [tuple(r) for r in dau_job.batch_counts(spark, paths).collect()]
     assert counts == [(0, 5, 2)]
+
+
+def test_rows_without_a_date_are_added_once(spark, run_dir):
+    from tests.fixtures import core_json
+    landing = os.path.join(run_dir, "landing")
+    # Made-up record whose event time lies beyond year 9999, sent in two batches.
+    far = core_json("m9", "u9", 9_000_000_000_000_000_000)
+    for b in range(2):
+        write_landing_file(landing, f"far-{b}.parquet", [{"rec_id": 100 + b, "value": far}], 1_000_000 + b)
+    paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    _drain(spark, landing, paths)
+    rows = dau_job.read_table(spark, paths).where("MID = 'm9'").collect()
+    assert len(rows) == 1 and rows[0].LOGDATE is None
