@@ -24,7 +24,7 @@ from beaconspark.schemas import MOVIE_ACTION, TOPIC_RECORD
 from beaconspark.session import deployment_dir
 from beaconspark.sources.stream import read_table_stream
 from beaconspark.sources.tables import read_dau, read_table, table_path
-from beaconspark.streaming import dau_job
+from beaconspark.streaming import dau_job, state_dedup
 from beaconspark.streaming.doc_stream import CollectionStream, start_collection_stream, start_record_copy, \
     start_reject_stream
 from beaconspark.streaming.seen_stream import SeenSetStream, start_seen_stream
@@ -68,10 +68,14 @@ def stream_decode_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One decoded row per device per event day across all batches, however late."""
-    paths = dau_job.DauStreamPaths(deployment_dir(spark, "stream_dedup", root))
-    _run(dau_job.start_dau_stream(_records(spark, root), paths, trigger=DRAIN, upper=False, side_outputs=False))
-    return dau_job.read_table(spark, paths, upper=False)
+    """One decoded row per device per event day across all batches, however late.
+
+    The dedup state lives in Spark's state store, so a batch's cost follows the
+    batch rather than everything stored so far.
+    """
+    out = deployment_dir(spark, "stream_dedup", root)
+    _run(state_dedup.start_state_dedup(_records(spark, root), f"{out}/table", f"{out}/checkpoint", trigger=DRAIN))
+    return state_dedup.read_dedup_table(spark, f"{out}/table")
 
 
 def dau_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -132,3 +132,38 @@ def test_rows_without_a_date_are_added_once(spark, run_dir):
     _drain(spark, landing, paths)
     rows = dau_job.read_table(spark, paths).where("MID = 'm9'").collect()
     assert len(rows) == 1 and rows[0].LOGDATE is None
+
+
+def _state_rows(spark, table):
+    from beaconspark.streaming.state_dedup import read_dedup_table
+    return {(r.mid, r.uid, r.logDate, r.logHour) for r in read_dedup_table(spark, table).collect()}
+
+
+def _state_drain(spark, landing, table, checkpoint):
+    from beaconspark.streaming.state_dedup import start_state_dedup
+    q = start_state_dedup(_stream(spark, landing), table, checkpoint, trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+
+
+def test_state_dedup_three_batches(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    for b in range(3):
+        _land(landing, b, 1_000_000 + b)
+    table, checkpoint = os.path.join(run_dir, "table"), os.path.join(run_dir, "checkpoint")
+    _state_drain(spark, landing, table, checkpoint)
+    assert _state_rows(spark, table) == THREE_BATCH_ROWS
+
+
+def test_state_dedup_restart_and_replay(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    table, checkpoint = os.path.join(run_dir, "table"), os.path.join(run_dir, "checkpoint")
+    for b in range(3):
+        _land(landing, b, 1_000_000 + b)
+        _state_drain(spark, landing, table, checkpoint)
+    assert _state_rows(spark, table) == THREE_BATCH_ROWS
+    replay = os.path.join(run_dir, "replay-checkpoint")
+    shutil.copytree(checkpoint, replay,
+                    ignore=lambda folder, names: ["2", ".2.crc"] if folder.endswith("commits") else [])
+    _state_drain(spark, landing, table, replay)
+    assert _state_rows(spark, table) == THREE_BATCH_ROWS
