@@ -6,7 +6,7 @@
 * the batch's earliest row per device-day, minus device-days already stored,
   is appended to ``table/batch_id=<b>/LOGDATE=<d>`` (see :class:`KeyedAppend`);
 * the new device-days go to the seen set, ``seen/batch_id=<b>``;
-* per-batch counts (rows in, rows kept), per-date and per-hour counts of new
+* per-batch counts (rows in, rows kept), per-date-and-hour counts of new
   device-days, and a preview of the batch's first rows are written beside.
 
 Every side output is one folder per batch, overwritten on replay, and the read
@@ -35,7 +35,6 @@ from beaconspark.sources.keyed_table import (DauTable, KeyedAppend, checkpoint_h
 PREVIEW_ROWS = 10
 
 COUNTS = T.StructType([T.StructField("n_in", T.LongType()), T.StructField("n_new", T.LongType())])
-DAILY = T.StructType([T.StructField("logDate", T.StringType()), T.StructField("n", T.LongType())])
 HOURLY = T.StructType([T.StructField("logDate", T.StringType()), T.StructField("lh", T.StringType()),
                        T.StructField("n", T.LongType())])
 REJECTS = T.StructType([T.StructField("rec_id", T.LongType()), T.StructField("value", T.StringType())])
@@ -76,10 +75,6 @@ class DauStreamPaths:
     def counts(self) -> str:
         return f"{self.root}/batch_counts"
 
-    @property
-    def daily(self) -> str:
-        return f"{self.root}/daily_new"
-
     @property
     def hourly(self) -> str:
         return f"{self.root}/hourly_new"
@@ -126,8 +121,6 @@ class DauBatchWriter:
             n_in = logs.count()
             n_new = new.count()
             write_batch_folder(spark.createDataFrame([(n_in, n_new)], COUNTS), self.paths.counts, batch_id)
-            write_batch_folder(new.groupBy(F.col(date_c).alias("logDate")).agg(F.count(F.lit(1)).alias("n")),
-                               self.paths.daily, batch_id)
             write_batch_folder(new.groupBy(F.col(date_c).alias("logDate"), F.col(hour_c).alias("lh"))
                                .agg(F.count(F.lit(1)).alias("n")), self.paths.hourly, batch_id)
             first = (logs.orderBy("ts", "rec_id").limit(self.preview_rows)
@@ -171,11 +164,13 @@ def batch_counts(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
 
 
 def daily_dau(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
-    """Current daily active devices: the base table's rows per date plus new device-days per batch."""
-    base = (dau_store(paths).stored(spark).where(F.col("batch_id") < 0)
-            .groupBy(F.col("LOGDATE").alias("logDate")).agg(F.count(F.lit(1)).alias("n")))
-    added = read_batch_folders(spark, paths.daily, DAILY).select("logDate", "n")
-    return base.unionByName(added).groupBy("logDate").agg(F.sum("n").cast("bigint").alias("dau"))
+    """Current daily active devices: the base table's rows per date plus new device-days per batch.
+
+    Reads only the base partition and the small per-batch hourly counts, never
+    the stream-written rows.
+    """
+    hourly = hourly_new(spark, paths)
+    return hourly.groupBy("logDate").agg(F.sum("ct").cast("bigint").alias("dau"))
 
 
 def hourly_new(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
