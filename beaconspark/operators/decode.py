@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconspark.functions.json import event_millis, parse_record, record_is_object
-from beaconspark.functions.time import with_date_hour
+from beaconspark.functions.time import log_date, log_hour, with_date_hour
 from beaconspark.schemas import LOG_FIELDS, TEXT_FIELDS
 
 
@@ -38,6 +38,14 @@ def valid_rows(marked: DataFrame, keep: tuple[str, ...] = (), tz: str = "UTC") -
     return with_date_hour(rows, tz).select(*keep, *LOG_FIELDS)
 
 
+def all_records(marked: DataFrame, keep: tuple[str, ...] = ("rec_id", "value"), tz: str = "UTC") -> DataFrame:
+    """Every record with its validity flag ``ok`` and, when valid, its typed ``log`` struct."""
+    fields = [F.col(_PARSED)[name].alias(name) for name in TEXT_FIELDS]
+    log = F.struct(*fields[:8], log_date(F.col(_TS), tz).alias("logDate"), log_hour(F.col(_TS), tz).alias("logHour"),
+                   F.col(_TS).alias("ts"))
+    return marked.select(*keep, F.col(_OK).alias("ok"), F.when(F.col(_OK), log).alias("log"))
+
+
 def rejected_rows(marked: DataFrame, keep: tuple[str, ...] = ("value",)) -> DataFrame:
     return marked.where(~F.col(_OK)).select(*keep)
 

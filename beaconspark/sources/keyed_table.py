@@ -116,6 +116,21 @@ class KeyedAppend:
             return
         self._write(rows.select(*self.columns), BASE_BATCH)
 
+    def base_stream(self, spark: SparkSession) -> DataFrame | None:
+        """The base partition read as a stream source, or ``None`` without a base."""
+        if BASE_BATCH not in list_batches(spark, self.path):
+            return None
+        return spark.readStream.schema(self.schema).parquet(f"{self.path}/{BATCH_COL}={BASE_BATCH}")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Overwrite batch ``batch_id``'s folder with ``rows``."""
+        self._write(rows.select(*self.columns), batch_id)
+
+    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows stored by batch ``batch_id``."""
+        folder = f"{self.path}/{BATCH_COL}={batch_id}"
+        return spark.read.schema(self.schema).option("basePath", folder).parquet(folder).select(*self.columns)
+
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.hint("rebalance", self.date_col).write.mode("overwrite")
          .partitionBy(self.date_col).parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
@@ -149,8 +164,7 @@ class KeyedAppend:
             self._write(self.unseen(spark, firsts, batch_id), batch_id)
         finally:
             firsts.unpersist()
-        folder = f"{self.path}/{BATCH_COL}={batch_id}"
-        return spark.read.schema(self.schema).option("basePath", folder).parquet(folder).select(*self.columns)
+        return self.batch_rows(spark, batch_id)
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -1,32 +1,42 @@
 """The DAU stream job: raw start-up records to the stored DAU table.
 
-``readStream`` (Kafka or a landing folder) -> decode -> ``foreachBatch``:
-
-* invalid records go to ``rejects/batch_id=<b>``;
-* the batch's earliest row per device-day, minus device-days already stored,
-  is appended to ``table/batch_id=<b>/LOGDATE=<d>`` (see :class:`KeyedAppend`);
-* the new device-days go to the seen set, ``seen/batch_id=<b>``;
-* per-batch counts (rows in, rows kept), per-date-and-hour counts of new
-  device-days, and a preview of the batch's first rows are written beside.
-
-Every side output is one folder per batch, overwritten on replay, and the read
-position lives in the query checkpoint, so a restart resumes after the last
-committed batch and a replayed batch changes nothing. The job refuses a fresh
-checkpoint on a table that micro-batches have already written to.
+One streaming query per deployment. Each micro-batch carries two kinds of rows
+into ``foreachBatch``:
+
+* ``state`` rows from a streaming aggregation keyed by ``(MID, LOGDATE)``: the
+  device-day's winning row under (batch time, ``TS``, tie-break fields) and its
+  first and last batch times. The stored rows the table started with enter the
+  same state, through a second stream source over the table's base partition,
+  with the earliest possible time, so they always win. A device-day is new in
+  a batch exactly when all its rows so far arrived in that batch.
+* ``raw`` rows: every record of the batch with its validity and decoded fields.
+
+The writer appends the new device-days to ``table/batch_id=<b>/LOGDATE=<d>``,
+and writes beside them the seen set (``seen``), the invalid records
+(``rejects``), the rows in and kept (``batch_counts``), new device-days per date
+and hour (``hourly_new``) and the batch's first rows (``preview``).
+
+Dedup state lives in the state store (RocksDB at scale), so a batch costs state
+lookups for its own keys and never rereads the stored table; late rows still
+add device-days for old dates, since state never expires. Every output is one
+folder per batch, overwritten on replay; the batch timestamp and the state are
+restored from the checkpoint on replay, so a replayed batch writes the same
+rows and a restart resumes after the last committed batch. The job refuses a
+fresh checkpoint on a table that micro-batches have already written to.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconspark import schemas
 from beaconspark.operators.dau_table import to_dau_columns
-from beaconspark.operators.decode import mark_records, rejected_rows, valid_rows
+from beaconspark.operators.decode import all_records, mark_records, valid_rows
 from beaconspark.operators.dedup import TIE_BREAK
 from beaconspark.schemas import LOG_FIELDS
 from beaconspark.sources.keyed_table import (DauTable, KeyedAppend, checkpoint_has_commits, read_batch_folders,
@@ -84,78 +94,122 @@ class DauStreamPaths:
         return f"{self.root}/preview"
 
 
-def dau_store(paths: DauStreamPaths, upper: bool = True) -> KeyedAppend:
-    """The stream-fed DAU table: upper-case table columns, or the log's own names."""
-    if upper:
-        return DauTable(paths.table)
-    order = [F.col("ts").asc()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
-    return KeyedAppend(paths.table, ["mid", "logDate"], "logDate", LOG_FIELDS, order, schemas.START_LOG)
+def dau_store(paths: DauStreamPaths) -> KeyedAppend:
+    """The stream-fed DAU table."""
+    return DauTable(paths.table)
+
+
+EPOCH = "1970-01-01 00:00:00"
+KIND_STATE = "state"
+KIND_RAW = "raw"
+
+
+def _winner_order(arrival: Column) -> Column:
+    """Batch time first, then ``TS``, then each tie-break field with nulls last."""
+    parts = [arrival.alias("_at"), F.col("TS").alias("_ts")]
+    for c in TIE_BREAK:
+        c = c.upper()
+        parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
+    return F.struct(*parts)
+
+
+def dau_update_stream(raw: DataFrame, base: DataFrame | None, tz: str = "UTC") -> DataFrame:
+    """One stream carrying, per micro-batch, state updates and the batch's raw records.
+
+    ``state`` rows: every device-day that received rows in the batch, with its
+    winning row and first and last batch times. The base rows (the stored
+    table) enter the state with the earliest possible time, so they always win
+    and never count as new. ``raw`` rows: each record with its validity and
+    decoded fields, for rejects, counts and previews of the same batch.
+    """
+    marked = mark_records(raw)
+    stamped = (to_dau_columns(valid_rows(marked, tz=tz))
+               .withColumn("_arrival", F.current_timestamp()))
+    if base is not None:
+        stamped = base.select(*schemas.DAU_COLUMNS).withColumn(
+            "_arrival", F.to_timestamp(F.lit(EPOCH))).unionByName(stamped)
+    row = F.struct(*[F.col(c) for c in schemas.DAU_COLUMNS])
+    state = stamped.groupBy("MID", "LOGDATE").agg(
+        F.min_by(row, _winner_order(F.col("_arrival"))).alias("_row"),
+        F.min("_arrival").alias("_first_at"), F.max("_arrival").alias("_last_at"))
+    state = state.select(F.lit(KIND_STATE).alias("_kind"), "_row", "_first_at", "_last_at",
+                         F.lit(None).cast("long").alias("rec_id"), F.lit(None).cast("string").alias("value"),
+                         F.lit(None).cast("boolean").alias("_ok"))
+    records = all_records(marked, tz=tz)
+    upper = F.struct(*[F.col("log")[name].alias(name.upper()) for name in LOG_FIELDS])
+    records = records.select(F.lit(KIND_RAW).alias("_kind"), upper.alias("_row"),
+                             F.lit(None).cast("timestamp").alias("_first_at"),
+                             F.lit(None).cast("timestamp").alias("_last_at"),
+                             "rec_id", "value", F.col("ok").alias("_ok"))
+    return state.unionByName(records)
 
 
 class DauBatchWriter:
-    """The ``foreachBatch`` body of the DAU stream job."""
+    """The ``foreachBatch`` body: write new device-days and the batch's side outputs."""
 
-    def __init__(self, paths: DauStreamPaths, tz: str = "UTC", upper: bool = True,
-                 side_outputs: bool = True, preview_rows: int = PREVIEW_ROWS):
+    def __init__(self, paths: DauStreamPaths, preview_rows: int = PREVIEW_ROWS):
         self.paths = paths
-        self.tz = tz
-        self.upper = upper
-        self.side_outputs = side_outputs
         self.preview_rows = preview_rows
-        self.table = dau_store(paths, upper)
+        self.table = dau_store(paths)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marked = mark_records(batch).persist()
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        updates = updates.persist()
         try:
-            logs = valid_rows(marked, keep=("rec_id",), tz=self.tz)
-            rows = to_dau_columns(logs) if self.upper else logs.select(*LOG_FIELDS)
-            new = self.table.append(spark, rows, batch_id)
-            if not self.side_outputs:
-                return
-            write_batch_folder(rejected_rows(marked, ("rec_id", "value")), self.paths.rejects, batch_id)
-            date_c, hour_c, mid_c = ("LOGDATE", "LOGHOUR", "MID") if self.upper else ("logDate", "logHour", "mid")
-            write_batch_folder(new.select(F.concat(F.lit(schemas.SEEN_PREFIX), F.col(date_c)).alias("set_key"),
-                                          F.col(mid_c).alias("member"), F.col(date_c).alias("logDate")),
+            state = updates.where(F.col("_kind") == KIND_STATE)
+            new = (state.where((F.col("_first_at") == F.col("_last_at"))
+                               & (F.col("_first_at") > F.to_timestamp(F.lit(EPOCH))))
+                   .select("_row.*"))
+            self.table.write_batch(new, batch_id)
+            new = self.table.batch_rows(spark, batch_id)
+            raw = updates.where(F.col("_kind") == KIND_RAW)
+            write_batch_folder(raw.where(~F.col("_ok")).select("rec_id", "value"), self.paths.rejects, batch_id)
+            write_batch_folder(new.select(F.concat(F.lit(schemas.SEEN_PREFIX), F.col("LOGDATE")).alias("set_key"),
+                                          F.col("MID").alias("member"), F.col("LOGDATE").alias("logDate")),
                                self.paths.seen, batch_id)
+            logs = raw.where(F.col("_ok")).select(
+                "rec_id", *[F.col("_row")[name.upper()].alias(name) for name in LOG_FIELDS])
             n_in = logs.count()
             n_new = new.count()
             write_batch_folder(spark.createDataFrame([(n_in, n_new)], COUNTS), self.paths.counts, batch_id)
-            write_batch_folder(new.groupBy(F.col(date_c).alias("logDate"), F.col(hour_c).alias("lh"))
+            write_batch_folder(new.groupBy(F.col("LOGDATE").alias("logDate"), F.col("LOGHOUR").alias("lh"))
                                .agg(F.count(F.lit(1)).alias("n")), self.paths.hourly, batch_id)
             first = (logs.orderBy("ts", "rec_id").limit(self.preview_rows)
                      .withColumn("rank", F.row_number().over(Window.orderBy("ts", "rec_id")).cast("int")))
             write_batch_folder(first.select("rank", "rec_id", *LOG_FIELDS), self.paths.preview, batch_id)
         finally:
-            marked.unpersist()
+            updates.unpersist()
 
 
 def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | None = None,
-                     tz: str = "UTC", trigger: dict | None = None, upper: bool = True,
-                     side_outputs: bool = True) -> StreamingQuery:
+                     tz: str = "UTC", trigger: dict | None = None) -> StreamingQuery:
     """Start the job over the raw record stream ``raw``.
 
-    ``base`` seeds an empty table with its starting rows (the stored DAU table).
-    ``trigger`` defaults to a 5 second processing-time trigger; pass
-    ``{"availableNow": True}`` to drain the available input and stop.
+    ``base`` seeds an empty table with its starting rows (the stored DAU table);
+    once seeded, the base partition is read as a second stream source so that
+    its device-days enter the dedup state in the first batch. ``trigger``
+    defaults to a 5 second processing-time trigger; pass ``{"availableNow": True}``
+    to drain the available input and stop.
     """
     spark = raw.sparkSession
-    writer = DauBatchWriter(paths, tz, upper, side_outputs)
+    writer = DauBatchWriter(paths)
     if writer.table.is_started(spark) and not checkpoint_has_commits(spark, paths.checkpoint):
         raise FreshCheckpointOnStartedTable(
             f"{paths.table} already holds stream batches but {paths.checkpoint} has no progress; "
             "restarting batch numbers would overwrite them")
     if base is not None:
         writer.table.seed(spark, base)
+    base_stream = writer.table.base_stream(spark)
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (raw.writeStream.foreachBatch(writer)
+    return (dau_update_stream(raw, base_stream, tz).writeStream.outputMode("update")
+            .foreachBatch(writer)
             .option("checkpointLocation", paths.checkpoint)
             .trigger(**trigger)
             .start())
 
 
-def read_table(spark: SparkSession, paths: DauStreamPaths, upper: bool = True) -> DataFrame:
-    return dau_store(paths, upper).read(spark)
+def read_table(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
+    return dau_store(paths).read(spark)
 
 
 def batch_counts(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
