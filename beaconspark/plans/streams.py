@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconspark.operators import seen
 from beaconspark.plans.ingest import _PARSED
-from beaconspark.schemas import MOVIE_ACTION, TOPIC_RECORD
+from beaconspark.schemas import MOVIE_ACTION, SEEN_STORED, TOPIC_RECORD
 from beaconspark.session import deployment_dir
 from beaconspark.sources.stream import read_table_stream
 from beaconspark.sources.tables import read_dau, read_table, table_path
@@ -131,8 +131,8 @@ def stream_dau_hourly(spark: SparkSession, root: str) -> DataFrame:
 def stream_seen_update(spark: SparkSession, root: str) -> DataFrame:
     """The per-day seen set kept current from the start-up stream."""
     target = SeenSetStream(deployment_dir(spark, "stream_seen_update", root))
-    base = seen.seen_pairs(read_table(spark, root, "seen_devices"))
-    _run(start_seen_stream(_records(spark, root), target, base, DRAIN))
+    base = seen.seen_pairs(read_table_stream(spark, root, "seen_devices", SEEN_STORED))
+    _run(start_seen_stream(_records(spark, root), target, base, trigger=DRAIN))
     return target.read(spark)
 
 

@@ -167,3 +167,20 @@ def test_state_dedup_restart_and_replay(spark, run_dir):
                     ignore=lambda folder, names: ["2", ".2.crc"] if folder.endswith("commits") else [])
     _state_drain(spark, landing, table, replay)
     assert _state_rows(spark, table) == THREE_BATCH_ROWS
+
+
+def test_seen_stream_adds_each_pair_once(spark, run_dir):
+    from beaconspark.streaming.seen_stream import SeenSetStream, start_seen_stream
+    landing = os.path.join(run_dir, "landing")
+    base_dir = os.path.join(run_dir, "base")
+    spark.createDataFrame([("2021-06-02", "m2"), ("2021-05-31", "m0")], "logDate string, mid string") \
+        .write.parquet(base_dir)
+    base = spark.readStream.schema("logDate string, mid string").parquet(base_dir)
+    target = SeenSetStream(os.path.join(run_dir, "seen"))
+    for b in range(3):
+        _land(landing, b, 1_000_000 + b)
+        q = start_seen_stream(_stream(spark, landing), target, base, trigger={"availableNow": True})
+        q.awaitTermination()
+    pairs = [tuple(r) for r in target.read(spark).collect()]
+    assert len(pairs) == len(set(pairs)) == 7
+    assert ("2021-05-31", "m0") in pairs and ("2021-06-01", "m5") in pairs
