@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beaconspark.session import checkpoint_root
+
 # Rows per key above which a key is handled apart from the shuffle. The number
 # of such keys is at most (left rows / HOT_KEY_ROWS), which bounds what is
 # broadcast for them.
@@ -38,10 +40,13 @@ def anti_join_split(left: DataFrame, right: DataFrame, keys: list[str],
     anti-joined against a broadcast of the right rows for those keys alone.
     The result is the same as ``left.join(right, keys, "left_anti")``.
     """
-    hot = hot_keys(left, keys, min_rows)
+    checkpoint_root(left.sparkSession)
+    # Written once to the checkpoint folder, so the branches below reuse it
+    # instead of aggregating the left side again.
+    hot = hot_keys(left, keys, min_rows).checkpoint()
     if hot.limit(1).count() == 0:
         return left.join(right, keys, "left_anti")
-    hot = F.broadcast(hot.persist())
+    hot = F.broadcast(hot)
     cold_rows = left.join(hot, keys, "left_anti").join(right, keys, "left_anti")
     hot_right = F.broadcast(right.select(*keys).join(hot, keys, "left_semi"))
     hot_rows = left.join(hot, keys, "left_semi").join(hot_right, keys, "left_anti")
@@ -59,10 +64,3 @@ def anti_join_small(left: DataFrame, right: DataFrame, on: list[str],
     if fits(right, max_broadcast_rows):
         return left.join(F.broadcast(right), on, "left_anti")
     return anti_join_split(left, right, on)
-
-
-def semi_join_small(left: DataFrame, right: DataFrame, on: list[str],
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    if fits(right, max_broadcast_rows):
-        right = F.broadcast(right)
-    return left.join(right, on, "left_semi")

@@ -13,7 +13,7 @@ from beaconspark.functions.text import tokens
 from beaconspark.operators import search as S
 from beaconspark.operators.documents import explode_fields
 from beaconspark.operators.search_batch import search_requests
-from beaconspark.sources.tables import read_table
+from beaconspark.sources.tables import read_collection, read_table, table_path
 
 INDEX = "student"
 BODY = ["sex", "favo", "class_id", "age"]
@@ -22,7 +22,7 @@ SEX_TERM = "male"
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "student_docs")
+    return read_collection(spark, table_path(root, "student_docs"))
 
 
 def doc_scan(spark: SparkSession, root: str) -> DataFrame:
