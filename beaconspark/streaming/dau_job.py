@@ -198,6 +198,8 @@ def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | No
             f"{paths.table} already holds stream batches but {paths.checkpoint} has no progress; "
             "restarting batch numbers would overwrite them")
     if base is not None:
+        if writer.table.is_started(spark) and writer.table.base_stream(spark) is None:
+            raise ValueError(f"{paths.table} started without a base; a base can only be given at the first start")
         writer.table.seed(spark, base)
     base_stream = writer.table.base_stream(spark)
     trigger = trigger or {"processingTime": "5 seconds"}
