@@ -99,11 +99,15 @@ def dau_store(paths: DauStreamPaths) -> KeyedAppend:
     return DauTable(paths.table)
 
 
-EPOCH = "1970-01-01 00:00:00"
 KIND_STATE = "state"
 KIND_RAW = "raw"
 
 
+def _epoch() -> Column:
+    """The earliest batch time: the base rows' arrival, whatever the session time zone."""
+    return F.timestamp_seconds(F.lit(0))
+
+
 def _winner_order(arrival: Column) -> Column:
     """Batch time first, then ``TS``, then each tie-break field with nulls last."""
     parts = [arrival.alias("_at"), F.col("TS").alias("_ts")]
@@ -127,7 +131,7 @@ def dau_update_stream(raw: DataFrame, base: DataFrame | None, tz: str = "UTC") -
                .withColumn("_arrival", F.current_timestamp()))
     if base is not None:
         stamped = base.select(*schemas.DAU_COLUMNS).withColumn(
-            "_arrival", F.to_timestamp(F.lit(EPOCH))).unionByName(stamped)
+            "_arrival", _epoch()).unionByName(stamped)
     row = F.struct(*[F.col(c) for c in schemas.DAU_COLUMNS])
     state = stamped.groupBy("MID", "LOGDATE").agg(
         F.min_by(row, _winner_order(F.col("_arrival"))).alias("_row"),
@@ -158,7 +162,7 @@ class DauBatchWriter:
         try:
             state = updates.where(F.col("_kind") == KIND_STATE)
             new = (state.where((F.col("_first_at") == F.col("_last_at"))
-                               & (F.col("_first_at") > F.to_timestamp(F.lit(EPOCH))))
+                               & (F.col("_first_at") > _epoch()))
                    .select("_row.*"))
             self.table.write_batch(new, batch_id)
             new = self.table.batch_rows(spark, batch_id)
