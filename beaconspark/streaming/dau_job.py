@@ -99,6 +99,7 @@ def dau_store(paths: DauStreamPaths) -> KeyedAppend:
     return DauTable(paths.table)
 
 
+OBSERVED = "dau_records"
 KIND_STATE = "state"
 KIND_RAW = "raw"
 
@@ -139,7 +140,9 @@ def dau_update_stream(raw: DataFrame, base: DataFrame | None, tz: str = "UTC") -
     state = state.select(F.lit(KIND_STATE).alias("_kind"), "_row", "_first_at", "_last_at",
                          F.lit(None).cast("long").alias("rec_id"), F.lit(None).cast("string").alias("value"),
                          F.lit(None).cast("boolean").alias("_ok"))
-    records = all_records(marked, tz=tz)
+    # Per-batch record counts also reach the query's progress reports, for monitoring.
+    records = all_records(marked, tz=tz).observe(
+        OBSERVED, F.count(F.lit(1)).alias("records"), F.count_if(F.col("ok")).alias("valid"))
     upper = F.struct(*[F.col("log")[name].alias(name.upper()) for name in LOG_FIELDS])
     records = records.select(F.lit(KIND_RAW).alias("_kind"), upper.alias("_row"),
                              F.lit(None).cast("timestamp").alias("_first_at"),

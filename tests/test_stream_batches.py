@@ -59,6 +59,16 @@ def test_three_batches_in_one_run(spark, run_dir):
     assert daily == {"2021-06-01": 4, "2021-06-02": 2}
 
 
+def test_progress_reports_record_counts(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    _land(landing, 0, 1_000_000)
+    paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    q = dau_job.start_dau_stream(_stream(spark, landing), paths, trigger={"availableNow": True})
+    q.awaitTermination()
+    metrics = q.lastProgress["observedMetrics"][dau_job.OBSERVED]
+    assert (metrics["records"], metrics["valid"]) == (5, 5)
+
+
 def test_restart_after_each_batch_gives_same_table(spark, run_dir):
     landing = os.path.join(run_dir, "landing")
     paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
