@@ -147,7 +147,8 @@ def dau_update_stream(raw: DataFrame, base: DataFrame | None, tz: str = "UTC") -
     records = records.select(F.lit(KIND_RAW).alias("_kind"), upper.alias("_row"),
                              F.lit(None).cast("timestamp").alias("_first_at"),
                              F.lit(None).cast("timestamp").alias("_last_at"),
-                             "rec_id", "value", F.col("ok").alias("_ok"))
+                             "rec_id", F.when(~F.col("ok"), F.col("value")).alias("value"),
+                             F.col("ok").alias("_ok"))
     return state.unionByName(records)
 
 

@@ -60,3 +60,11 @@ def test_batch_counts_add_up(spark, root):
     decoded = I.log_decode(spark, root).count()
     assert sum(r.n_in for r in counts) == decoded
     assert all(r.n_new <= r.n_in for r in counts)
+
+
+def test_dau_job_quarantines_exactly_the_rejected_records(spark, root, duck):
+    from beaconspark.streaming import dau_job
+    paths = ST.run_dau_job(spark, root)
+    assert_same_rows(dau_job.rejects(spark, paths), duck, I.LOG_DECODE_REJECTS_SQL)
+    seen = rows_of_spark(dau_job.seen_pairs(spark, paths))
+    assert sum(seen.values()) == sum(r.n_new for r in dau_job.batch_counts(spark, paths).collect())
