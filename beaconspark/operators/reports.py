@@ -168,3 +168,25 @@ def retention(dau: DataFrame, lags: list[int] = (1, 7)) -> DataFrame:
     joined = asks.join(later, ["MID", "_later"], "left")
     return joined.groupBy("logDate", "lag_days").agg(
         F.count(F.lit(1)).alias("active"), F.count_if(F.col("_back").isNotNull()).alias("retained"))
+
+
+def daily_sketches(logs: DataFrame, tz: str = "UTC", lg_k: int = HLL_LG_K) -> DataFrame:
+    """``(logDate, sketch)``: one mergeable HLL sketch of the devices of each day.
+
+    Stored once, the sketches answer distinct-device questions over any set of
+    days (weeks, months, rolling windows) by merging, without rereading logs.
+    """
+    return (_valid(logs).groupBy(log_date("ts", tz).alias("logDate"))
+            .agg(F.hll_sketch_agg("mid", lg_k).alias("sketch")))
+
+
+def weekly_from_sketches(sketches: DataFrame) -> DataFrame:
+    """``(week_start, days, dau_approx)``: approximate distinct devices per ISO week (Monday start).
+
+    Days whose text is not a date form no week.
+    """
+    day = F.try_to_date("logDate")
+    weeks = sketches.where(day.isNotNull()).withColumn("week_start", F.date_trunc("week", day).cast("date"))
+    return weeks.groupBy(F.col("week_start").cast("string").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("dau_approx"))

@@ -322,3 +322,8 @@ LEFT JOIN dau_store b ON b.MID = a.MID
      AND b.LOGDATE = strftime(CAST(a.LOGDATE AS DATE) + l.lag_days, '%Y-%m-%d')
 GROUP BY 1, 2
 """
+
+
+def dau_approx_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct devices per ISO week, merged from daily HLL sketches of the landed logs."""
+    return reports.weekly_from_sketches(reports.daily_sketches(_logs(spark, root)))

@@ -120,3 +120,16 @@ def test_stream_hourly_and_preview_agree_with_the_table(spark):
     assert [r.rank for r in preview if r.batch_id == 0] == list(range(1, 11))
     ts = [r.ts for r in preview if r.batch_id == 0]
     assert ts == sorted(ts)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weekly_sketches_within_bounds(spark, scale):
+    import duckdb
+    root = data_root(scale)
+    exact = dict(duckdb.sql(
+        f"SELECT strftime(date_trunc('week', epoch_ms(ts)), '%Y-%m-%d'), count(DISTINCT mid) "
+        f"FROM '{root}/startup_logs.parquet' WHERE mid IS NOT NULL AND ts IS NOT NULL GROUP BY 1").fetchall())
+    approx = {r.week_start: r.dau_approx for r in activity.dau_approx_weekly(spark, root).collect()}
+    assert set(approx) == set(exact)
+    for week, n in exact.items():
+        assert approx[week] == n if n < 100 else abs(approx[week] - n) <= 0.05 * n, week
