@@ -190,3 +190,29 @@ def weekly_from_sketches(sketches: DataFrame) -> DataFrame:
     return weeks.groupBy(F.col("week_start").cast("string").alias("week_start")).agg(
         F.count(F.lit(1)).alias("days"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("dau_approx"))
+
+
+def rolling_active(dau: DataFrame, days: int = 7) -> DataFrame:
+    """``(logDate, active)``: distinct devices active in the ``days`` days ending on each stored date.
+
+    Each stored row counts towards its own date and the ``days - 1`` dates after
+    it, so one row becomes at most ``days`` rows; the distinct count per target
+    date is a partial aggregate on ``(target, MID)``. Only stored dates are
+    reported. Rows whose date text is not a date count for no window.
+    """
+    day = F.try_to_date("LOGDATE")
+    spread = (dau.where(day.isNotNull())
+              .select("MID", F.explode(F.sequence(day, F.date_add(day, days - 1))).alias("_target")))
+    stored = dau.select(F.col("LOGDATE").alias("logDate")).distinct()
+    counts = spread.groupBy(F.col("_target").cast("string").alias("logDate")).agg(
+        F.countDistinct("MID").alias("active"))
+    return stored.join(counts, "logDate", "left").select(
+        "logDate", F.coalesce("active", F.lit(0)).cast("bigint").alias("active"))
+
+
+def weekly_active(dau: DataFrame) -> DataFrame:
+    """``(week_start, active)``: distinct devices per ISO week (Monday start), exact."""
+    day = F.try_to_date("LOGDATE")
+    week = F.date_trunc("week", day).cast("date").cast("string")
+    return (dau.where(day.isNotNull()).groupBy(week.alias("week_start"))
+            .agg(F.countDistinct("MID").alias("active")))

@@ -327,3 +327,27 @@ GROUP BY 1, 2
 def dau_approx_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct devices per ISO week, merged from daily HLL sketches of the landed logs."""
     return reports.weekly_from_sketches(reports.daily_sketches(_logs(spark, root)))
+
+
+def dau_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices active in the seven days ending on each stored date."""
+    return reports.rolling_active(_dau(spark, root), 7)
+
+
+DAU_ROLLING_7D_SQL = """
+SELECT d.logDate, count(DISTINCT s.MID) AS active
+FROM (SELECT DISTINCT LOGDATE AS logDate FROM dau_store) d
+LEFT JOIN dau_store s ON TRY_CAST(s.LOGDATE AS DATE) BETWEEN TRY_CAST(d.logDate AS DATE) - 6 AND TRY_CAST(d.logDate AS DATE)
+GROUP BY d.logDate
+"""
+
+
+def dau_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct devices per ISO week of the DAU table."""
+    return reports.weekly_active(_dau(spark, root))
+
+
+DAU_WEEKLY_SQL = """
+SELECT strftime(date_trunc('week', TRY_CAST(LOGDATE AS DATE)), '%Y-%m-%d') AS week_start, count(DISTINCT MID) AS active
+FROM dau_store WHERE TRY_CAST(LOGDATE AS DATE) IS NOT NULL GROUP BY 1
+"""

@@ -32,6 +32,8 @@ CASES = [
     (A.seen_store_drift, A.SEEN_STORE_DRIFT_SQL),
     (A.dau_by_dimension, A.DAU_BY_DIMENSION_SQL),
     (A.dau_retention, A.DAU_RETENTION_SQL),
+    (A.dau_rolling_7d, A.DAU_ROLLING_7D_SQL),
+    (A.dau_weekly, A.DAU_WEEKLY_SQL),
 ]
 
 
