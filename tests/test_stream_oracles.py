@@ -68,3 +68,29 @@ def test_dau_job_quarantines_exactly_the_rejected_records(spark, root, duck):
     assert_same_rows(dau_job.rejects(spark, paths), duck, I.LOG_DECODE_REJECTS_SQL)
     seen = rows_of_spark(dau_job.seen_pairs(spark, paths))
     assert sum(seen.values()) == sum(r.n_new for r in dau_job.batch_counts(spark, paths).collect())
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    import duckdb
+    from tests.conftest import TABLES, data_root
+    root = data_root("odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    yield con
+    con.close()
+
+
+def test_stream_jobs_on_odd_tables(spark, odd_duck):
+    from tests.conftest import data_root
+    root = data_root("odd")
+    table = ST.dau_stream_job(spark, root)
+    keys = rows_of_spark(table.select("MID", "LOGDATE"))
+    assert max(keys.values()) == 1
+    want = rows_of_duck(odd_duck, f"SELECT MID, LOGDATE FROM dau_store UNION SELECT mid, d FROM ({_VALID_KEYS})")
+    assert set(keys) == set(want)
+    assert not (rows_of_duck(odd_duck, "SELECT * FROM dau_store") - rows_of_spark(table))
+    dedup_keys = rows_of_spark(ST.stream_dedup(spark, root).select("mid", "logDate"))
+    assert max(dedup_keys.values()) == 1 and set(dedup_keys) == set(rows_of_duck(odd_duck, _VALID_KEYS))
