@@ -39,7 +39,8 @@ def dau_hourly(dau: DataFrame, date: str | None = None) -> DataFrame:
 
 def dau_hourly_map(dau: DataFrame, date: str) -> DataFrame:
     """One row: ``logDate`` and an hour-to-count map (empty for an unknown date)."""
-    hourly = dau_hourly(dau, date)
+    # A map cannot hold a null key, so rows without an hour stay out of the map.
+    hourly = dau_hourly(dau, date).where(F.col("lh").isNotNull())
     entries = F.array_sort(F.collect_list(F.struct("lh", "ct")))
     return hourly.agg(F.map_from_entries(entries).alias("hours")).select(
         F.lit(date).alias("logDate"), F.col("hours").cast("map<string,bigint>").alias("hours"))
