@@ -31,10 +31,21 @@ TOKENS = "_tokens"
 
 
 def with_tokens(docs: DataFrame, field: str = "favo", out: str = TOKENS) -> DataFrame:
-    """Add the analysed token array of ``field``."""
+    """Add the analysed token array of ``field``, unless the collection already stores it."""
+    if out in docs.columns:
+        return docs
     return docs.withColumn(out, tokens(field))
 
 
+def index_collection(docs: DataFrame, path: str, field: str = "favo") -> None:
+    """Write the collection with its analysed tokens stored beside the body.
+
+    Searches over the written copy read the stored ``_tokens`` column instead of
+    running the analyser again on every request.
+    """
+    with_tokens(docs, field).write.mode("overwrite").parquet(path)
+
+
 def query_tokens(spark: SparkSession, text: str | None) -> list[str]:
     """Distinct tokens of a query text, analysed exactly as documents are."""
     if text is None:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from beaconspark.functions.text import tokens
 from beaconspark.operators.joins import fits
-from beaconspark.operators.search import B, K1
+from beaconspark.operators.search import B, K1, TOKENS
 
 MAX_BROADCAST_ROWS = 2_000_000
 BUCKETS_TYPE = "array<struct<key:string,doc_count:bigint,max_age:double>>"
@@ -61,8 +61,9 @@ def search_requests(spark: SparkSession, docs: DataFrame, requests: DataFrame,
     k_max = int(bounds["k"] or 0)
     max_facets = int(bounds["f"] or 0)
 
+    analysed = F.col(TOKENS) if TOKENS in docs.columns else tokens(field)
     docs_t = docs.select("_id", F.col(term_field).alias("_term"), F.col(facet).alias("_facet"),
-                         F.col(max_of).alias("_metric"), tokens(field).alias("_tk"))
+                         F.col(max_of).alias("_metric"), analysed.alias("_tk"))
     has = F.size("_tk") > 0
     n_docs = docs_t.agg(F.count_if(has)).scalar()
     avgdl = docs_t.agg(F.avg(F.when(has, F.size("_tk")))).scalar()

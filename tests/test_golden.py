@@ -235,3 +235,17 @@ def test_event_times_out_of_range_give_null_dates(spark):
         assert rows[2] == (None, None) and rows[3] == (None, None)
     utc = [(r.logDate, r.logHour) for r in with_date_hour(df).collect()]
     assert utc[:2] == [("1970-01-01", "00"), ("1969-12-31", "23")]
+
+
+def test_indexed_collection_searches_the_same(spark, students):
+    import tempfile
+    from beaconspark.operators.search import index_collection
+    path = tempfile.mkdtemp(prefix="indexed-") + "/student"
+    index_collection(students, path)
+    indexed = spark.read.parquet(path)
+    plain = S.search(students, spark, "favo", "洗澡", offset=0, size=3).first()
+    again = S.search(indexed, spark, "favo", "洗澡", offset=0, size=3).first()
+    assert plain == again
+    requests = spark.createDataFrame([(1, "洗澡", "male", 0, 2, 10), (2, None, None, 0, 3, 2)], schemas.SEARCH_REQUEST)
+    assert sorted(search_requests(spark, students, requests).collect()) == \
+        sorted(search_requests(spark, indexed, requests).collect())
