@@ -249,3 +249,41 @@ def test_indexed_collection_searches_the_same(spark, students):
     requests = spark.createDataFrame([(1, "洗澡", "male", 0, 2, 10), (2, None, None, 0, 3, 2)], schemas.SEARCH_REQUEST)
     assert sorted(search_requests(spark, students, requests).collect()) == \
         sorted(search_requests(spark, indexed, requests).collect())
+
+
+# Made-up documents for the analyser and exact-term cases.
+EDGE_DOCS = [
+    ("10", "male", "Ｃosplay ÉTÉ don't well-being snake_case a.b　かな漢字", "c3", 1),
+    ("11", "Male", "COSPLAY", "C3", 2),
+    ("12", "MALE", None, " c3", 3),
+    ("13", " male", "!!! ,,, ", "Ｃ3", None),
+    ("9", "male", "", None, 5),
+]
+
+
+@pytest.fixture(scope="module")
+def edge_docs(spark):
+    return spark.createDataFrame(EDGE_DOCS, schemas.STUDENT)
+
+
+def test_analyser_edge_cases(spark, edge_docs):
+    from beaconspark.functions.text import tokens
+    got = {r._id: r.t for r in edge_docs.select("_id", tokens("favo").alias("t")).collect()}
+    assert got["10"] == ["ｃosplay", "été", "don", "t", "well", "being", "snake", "case", "a", "b", "かな", "漢", "字"]
+    assert got["11"] == ["cosplay"]
+    assert got["12"] is None
+    assert got["13"] == [] and got["9"] == []
+
+
+def test_exact_terms_and_buckets(spark, edge_docs):
+    assert [r._id for r in edge_docs.where(S.term("sex", "male")).collect()] == ["10", "9"]
+    keys = {r.key: r.doc_count for r in S.terms(edge_docs, "class_id").collect()}
+    assert keys == {"c3": 1, "C3": 1, " c3": 1, "Ｃ3": 1}
+
+
+def test_match_is_any_token_and_case_blind(spark, edge_docs, students):
+    assert sorted(r._id for r in S.matched(edge_docs, "favo", "cosplay", spark, score=False).collect()) == ["11"]
+    assert sorted(r._id for r in S.matched(edge_docs, "favo", "COSPLAY", spark, score=False).collect()) == ["11"]
+    washes = sorted(r._id for r in S.matched(students, "favo", "洗澡", spark, score=False).collect())
+    assert washes == ["1", "3", "4", "7"]
+    assert S.matched(edge_docs, "favo", "", spark).count() == 0
