@@ -133,3 +133,61 @@ def test_weekly_sketches_within_bounds(spark, scale):
     assert set(approx) == set(exact)
     for week, n in exact.items():
         assert approx[week] == n if n < 100 else abs(approx[week] - n) <= 0.05 * n, week
+
+
+# Made-up start-up records: valid, malformed and oddly typed, generated by hypothesis.
+_scalar = st.one_of(st.none(), st.booleans(), st.integers(-2**70, 2**70), st.text(max_size=6))
+_ts = st.one_of(st.integers(-2**70, 2**70), st.text(alphabet="0123456789-e.a٣ ", max_size=8),
+                st.none(), st.floats(allow_nan=False, allow_infinity=False), st.booleans())
+_record = st.fixed_dictionaries({}, optional={
+    "mid": st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6), st.text(max_size=5)),
+    "MID": st.text(max_size=3), "ts": _ts, "uid": _scalar, "vs": _scalar, "extra": _scalar})
+
+
+def _expected(value):
+    import json
+    try:
+        doc = json.loads(value, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except (ValueError, TypeError):
+        return None
+    if not isinstance(doc, dict) or doc.get("mid") is None:
+        return None
+    ts = doc.get("ts")
+    if isinstance(ts, bool) or ts is None:
+        return None
+    if isinstance(ts, str):
+        if not (ts.isascii() and ts.isdigit()):
+            return None
+        ts = int(ts)
+    if not isinstance(ts, int) or not -2**63 <= ts < 2**63:
+        return None
+    mid = doc["mid"]
+    mid = json.dumps(mid) if not isinstance(mid, str) else mid
+    return mid, ts
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(docs=st.lists(st.tuples(_record, st.sampled_from(["plain", "spaced", "cut", "array"])), max_size=30))
+def test_decode_equals_a_json_reference_check(spark, docs):
+    import json
+    from beaconspark.operators.decode import decode_logs
+    values = []
+    for doc, shape in docs:
+        text = json.dumps(doc, separators=(",", ":"), ensure_ascii=False)
+        if shape == "spaced":
+            text = "  " + json.dumps(doc) + " "
+        elif shape == "cut":
+            text = text[: max(1, len(text) // 2)]
+        elif shape == "array":
+            text = "[" + text + "]"
+        values.append(text)
+    raw = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "rec_id long, value string")
+    out = decode_logs(raw, keep=("rec_id",), reject_keep=("rec_id", "value"))
+    got = {r.rec_id: (r.mid, r.ts) for r in out.valid.collect()}
+    rejected = {r.rec_id for r in out.rejected.collect()}
+    for i, v in enumerate(values):
+        want = _expected(v)
+        if want is None:
+            assert i in rejected and i not in got, v
+        else:
+            assert got.get(i) == want, v
