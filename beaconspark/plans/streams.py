@@ -17,6 +17,7 @@ that ``dau_stream_job`` advances, as they would beside a running job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beaconspark.operators import seen
 from beaconspark.plans.ingest import _PARSED
@@ -27,6 +28,7 @@ from beaconspark.sources.tables import read_dau, read_table, table_path
 from beaconspark.streaming import dau_job, state_dedup
 from beaconspark.streaming.doc_stream import CollectionStream, start_collection_stream, start_record_copy, \
     start_reject_stream
+from beaconspark.streaming.first_dates import FirstDateStream, new_devices_per_date, start_first_date_stream
 from beaconspark.streaming.seen_stream import SeenSetStream, start_seen_stream
 
 DRAIN = {"availableNow": True}
@@ -149,3 +151,17 @@ def stream_doc_upsert(spark: SparkSession, root: str) -> DataFrame:
     actions = read_table_stream(spark, root, "movie_actions", MOVIE_ACTION)
     _run(start_collection_stream(actions, target, read_table(spark, root, "movie_docs"), DRAIN))
     return target.read(spark)
+
+
+def stream_new_devices_daily(spark: SparkSession, root: str) -> DataFrame:
+    """New devices per date kept current from the start-up stream, starting from ``dau_store``.
+
+    Dates of the DAU job's table without a new device report 0.
+    """
+    target = FirstDateStream(deployment_dir(spark, "stream_first_dates", root))
+    base = read_dau(spark, table_path(root, "dau_store"))
+    _run(start_first_date_stream(_records(spark, root), target, base, trigger=DRAIN))
+    counts = new_devices_per_date(target.read(spark))
+    dates = dau_job.daily_dau(spark, run_dau_job(spark, root)).select("logDate")
+    return (dates.join(counts, "logDate", "full_outer")
+            .select("logDate", F.coalesce("new_mid", F.lit(0)).cast("bigint").alias("new_mid")))

@@ -194,3 +194,22 @@ def test_seen_stream_adds_each_pair_once(spark, run_dir):
     pairs = [tuple(r) for r in target.read(spark).collect()]
     assert len(pairs) == len(set(pairs)) == 7
     assert ("2021-05-31", "m0") in pairs and ("2021-06-01", "m5") in pairs
+
+
+def test_first_dates_follow_late_earlier_events(spark, run_dir):
+    from beaconspark.sources.keyed_table import read_batch_folders
+    from beaconspark.streaming.first_dates import FIRST_DATE, FirstDateStream, start_first_date_stream
+    from tests.fixtures import core_json
+    landing = os.path.join(run_dir, "landing")
+    # Made-up device m7: seen on 06-03, then a late event from 06-01, then 06-02.
+    for b, ts in enumerate([1622700000000, 1622530800000, 1622620800000]):
+        write_landing_file(landing, f"m7-{b}.parquet", [{"rec_id": b, "value": core_json("m7", "u7", ts)}],
+                           1_000_000 + b)
+    target = FirstDateStream(os.path.join(run_dir, "firsts"))
+    for b in range(3):
+        q = start_first_date_stream(_stream(spark, landing), target, trigger={"availableNow": True})
+        q.awaitTermination()
+    assert [tuple(r) for r in target.read(spark).collect()] == [("m7", "2021-06-01")]
+    versions = sorted((r.batch_id, r.first_date) for r in read_batch_folders(spark, target.versions, FIRST_DATE)
+                      .collect())
+    assert versions == [(0, "2021-06-03"), (1, "2021-06-01")]

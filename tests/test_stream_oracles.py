@@ -94,3 +94,14 @@ def test_stream_jobs_on_odd_tables(spark, odd_duck):
     assert not (rows_of_duck(odd_duck, "SELECT * FROM dau_store") - rows_of_spark(table))
     dedup_keys = rows_of_spark(ST.stream_dedup(spark, root).select("mid", "logDate"))
     assert max(dedup_keys.values()) == 1 and set(dedup_keys) == set(rows_of_duck(odd_duck, _VALID_KEYS))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_new_devices_equal_the_final_table(spark, scale):
+    from beaconspark.operators import reports
+    from beaconspark.streaming import dau_job
+    from tests.conftest import data_root
+    root = data_root(scale)
+    got = rows_of_spark(ST.stream_new_devices_daily(spark, root))
+    table = dau_job.read_table(spark, ST.run_dau_job(spark, root))
+    assert got == rows_of_spark(reports.new_devices_daily(table))
