@@ -9,6 +9,10 @@ comes first, so the first batch that sees a device-day wins and a later,
 earlier-``ts`` event never revises it; inside the batch the earliest ``ts``
 wins.
 
+Batch timestamps are taken when each batch is planned and strictly increase
+from one batch to the next (a batch lasts far longer than a millisecond),
+which the ordering relies on.
+
 In update mode the aggregation emits every device-day that received rows in
 the batch. A device-day is new exactly when all its rows so far arrived in this
 batch, i.e. its first and last batch times are equal; only those rows are
