@@ -39,7 +39,9 @@ def log_decode_rejects(spark: SparkSession, root: str) -> DataFrame:
     return decode_logs(_raw(spark, root), keep=("rec_id",), reject_keep=("rec_id", "value")).rejected
 
 
-_PARSED = """
+# Start-up records with their JSON parsed once, the event time checked and the
+# device id's presence flagged; the statements below build on it.
+PARSED_RECORDS_SQL = """
 WITH r AS (SELECT rec_id, value, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM startup_json),
 p AS (SELECT rec_id, value, j, json_type(j) AS jt, json_type(j, '$.mid') AS mt, json_type(j, '$.ts') AS tt,
              json_extract_string(j, '$.ts') AS ts_text FROM r),
@@ -49,7 +51,7 @@ q AS (SELECT *, CASE WHEN tt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ts_text AS B
              coalesce(jt = 'OBJECT' AND mt IS NOT NULL AND mt <> 'NULL', false) AS has_mid FROM p)
 """
 
-LOG_DECODE_SQL = _PARSED + """
+LOG_DECODE_SQL = PARSED_RECORDS_SQL + """
 SELECT rec_id, json_extract_string(j, '$.mid') AS mid, json_extract_string(j, '$.uid') AS uid,
        json_extract_string(j, '$.appid') AS appid, json_extract_string(j, '$.area') AS area,
        json_extract_string(j, '$.os') AS os, json_extract_string(j, '$.ch') AS ch,
@@ -58,7 +60,7 @@ SELECT rec_id, json_extract_string(j, '$.mid') AS mid, json_extract_string(j, '$
 FROM q WHERE has_mid AND ts_ms IS NOT NULL
 """
 
-LOG_DECODE_REJECTS_SQL = _PARSED + """
+LOG_DECODE_REJECTS_SQL = PARSED_RECORDS_SQL + """
 SELECT rec_id, value FROM q WHERE NOT (has_mid AND ts_ms IS NOT NULL)
 """
 

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.operators import seen
-from beaconspark.plans.ingest import _PARSED
+from beaconspark.plans.ingest import PARSED_RECORDS_SQL
 from beaconspark.schemas import MOVIE_ACTION, SEEN_STORED, TOPIC_RECORD
 from beaconspark.session import deployment_dir
 from beaconspark.sources.stream import read_table_stream
 from beaconspark.sources.tables import read_dau, read_table, table_path
 from beaconspark.streaming import dau_job, state_dedup
-from beaconspark.streaming.doc_stream import CollectionStream, start_collection_stream, start_record_copy, \
-    start_reject_stream
+from beaconspark.streaming.doc_stream import (CollectionStream, start_collection_stream, start_record_copy,
+                                             start_reject_stream)
 from beaconspark.streaming.first_dates import FirstDateStream, new_devices_per_date, start_first_date_stream
 from beaconspark.streaming.seen_stream import SeenSetStream, start_seen_stream
 
@@ -115,7 +115,7 @@ def stream_dau_daily(spark: SparkSession, root: str) -> DataFrame:
     return dau_job.daily_dau(spark, run_dau_job(spark, root))
 
 
-STREAM_DAU_DAILY_SQL = _PARSED + """
+STREAM_DAU_DAILY_SQL = PARSED_RECORDS_SQL + """
 SELECT logDate, count(DISTINCT mid) AS dau FROM (
   SELECT LOGDATE AS logDate, MID AS mid FROM dau_store
   UNION ALL
@@ -138,7 +138,7 @@ def stream_seen_update(spark: SparkSession, root: str) -> DataFrame:
     return target.read(spark)
 
 
-STREAM_SEEN_UPDATE_SQL = _PARSED + """
+STREAM_SEEN_UPDATE_SQL = PARSED_RECORDS_SQL + """
 SELECT substr(set_key, instr(set_key, ':') + 1) AS logDate, member AS mid FROM seen_devices
 UNION
 SELECT strftime(epoch_ms(ts_ms), '%Y-%m-%d'), json_extract_string(j, '$.mid') FROM q WHERE has_mid AND ts_ms IS NOT NULL

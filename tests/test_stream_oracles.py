@@ -23,7 +23,7 @@ def test_stream_matches_sql(spark, root, duck, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
 
 
-_VALID_KEYS = I._PARSED + """
+_VALID_KEYS = I.PARSED_RECORDS_SQL + """
 SELECT DISTINCT json_extract_string(j, '$.mid') AS mid, strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS d
 FROM q WHERE has_mid AND ts_ms IS NOT NULL
 """
