@@ -56,6 +56,13 @@ def dau_hourly_map(spark: SparkSession, root: str, date: str = REPORT_DATE) -> D
     return reports.dau_hourly_map(_dau(spark, root), date)
 
 
+DAU_HOURLY_MAP_SQL = f"""
+SELECT '{REPORT_DATE}' AS logDate,
+       map_from_entries(coalesce(list(struct_pack(k := lh, v := ct)), []::STRUCT(k VARCHAR, v BIGINT)[])) AS hours
+FROM ({DAU_HOURLY_SQL})
+"""
+
+
 def new_devices(spark: SparkSession, root: str, date: str = REPORT_DATE) -> DataFrame:
     """Devices whose first date in the DAU table is the given date."""
     return reports.new_devices(_dau(spark, root), date)

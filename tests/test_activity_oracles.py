@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows
 CASES = [
     (A.dau_total, A.DAU_TOTAL_SQL),
     (A.dau_hourly, A.DAU_HOURLY_SQL),
+    (A.dau_hourly_map, A.DAU_HOURLY_MAP_SQL),
     (A.new_devices, A.NEW_DEVICES_SQL),
     (A.realtime_totals, A.REALTIME_TOTALS_SQL),
     (A.realtime_totals_json, A.REALTIME_TOTALS_JSON_SQL),
