@@ -165,3 +165,14 @@ def stream_new_devices_daily(spark: SparkSession, root: str) -> DataFrame:
     dates = dau_job.daily_dau(spark, run_dau_job(spark, root)).select("logDate")
     return (dates.join(counts, "logDate", "full_outer")
             .select("logDate", F.coalesce("new_mid", F.lit(0)).cast("bigint").alias("new_mid")))
+
+
+STREAM_NEW_DEVICES_DAILY_SQL = PARSED_RECORDS_SQL + """
+, keys AS (SELECT MID, LOGDATE FROM dau_store
+           UNION SELECT json_extract_string(j, '$.mid'), strftime(epoch_ms(ts_ms), '%Y-%m-%d') FROM q
+           WHERE has_mid AND ts_ms IS NOT NULL),
+firsts AS (SELECT MID, min(LOGDATE) AS first_date FROM keys GROUP BY MID)
+SELECT d.logDate, coalesce(c.n, 0) AS new_mid
+FROM (SELECT DISTINCT LOGDATE AS logDate FROM keys) d
+LEFT JOIN (SELECT first_date, count(*) AS n FROM firsts GROUP BY first_date) c ON c.first_date = d.logDate
+"""

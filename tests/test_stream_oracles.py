@@ -15,6 +15,7 @@ CASES = [
     (ST.stream_dau_daily, ST.STREAM_DAU_DAILY_SQL),
     (ST.stream_seen_update, ST.STREAM_SEEN_UPDATE_SQL),
     (ST.stream_doc_upsert, M.DOC_UPSERT_JSON_SQL),
+    (ST.stream_new_devices_daily, ST.STREAM_NEW_DEVICES_DAILY_SQL),
 ]
 
 
