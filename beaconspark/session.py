@@ -58,6 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     the function raises rather than guessing a machine-local path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's directory; point it at the same folder.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
