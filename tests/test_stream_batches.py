@@ -213,3 +213,23 @@ def test_first_dates_follow_late_earlier_events(spark, run_dir):
     versions = sorted((r.batch_id, r.first_date) for r in read_batch_folders(spark, target.versions, FIRST_DATE)
                       .collect())
     assert versions == [(0, "2021-06-03"), (1, "2021-06-01")]
+
+
+def test_json_lines_landing_folder(spark, run_dir):
+    import json
+    from tests.fixtures import core_records
+    landing = os.path.join(run_dir, "json-landing")
+    os.makedirs(landing)
+    for b in range(3):
+        path = os.path.join(landing, f"batch-{b}.json")
+        with open(path, "w", encoding="utf-8") as out:
+            for r in core_records():
+                if r["batch"] == b:
+                    out.write(json.dumps({k: r[k] for k in ("rec_id", "topic", "partition_no", "offset_no",
+                                                            "rec_key", "value")}) + "\n")
+        os.utime(path, (1_000_000 + b, 1_000_000 + b))
+    stream = read_log_stream(spark, "json", landing, max_files_per_trigger=1, schema=TOPIC_RECORD)
+    paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    q = dau_job.start_dau_stream(stream, paths, trigger={"availableNow": True})
+    q.awaitTermination()
+    assert _rows(spark, paths) == THREE_BATCH_ROWS
