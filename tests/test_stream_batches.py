@@ -233,3 +233,14 @@ def test_json_lines_landing_folder(spark, run_dir):
     q = dau_job.start_dau_stream(stream, paths, trigger={"availableNow": True})
     q.awaitTermination()
     assert _rows(spark, paths) == THREE_BATCH_ROWS
+
+
+def test_console_preview_runs(spark, run_dir):
+    from beaconspark.operators.decode import decode_logs
+    from beaconspark.streaming.doc_stream import console_preview
+    landing = os.path.join(run_dir, "landing")
+    _land(landing, 0, 1_000_000)
+    decoded = decode_logs(_stream(spark, landing), keep=("rec_id",)).valid
+    q = console_preview(decoded, rows=3, trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None and q.lastProgress["numInputRows"] == 5
