@@ -164,10 +164,9 @@ class DauBatchWriter:
         spark = updates.sparkSession
         updates = updates.persist()
         try:
-            state = updates.where(F.col("_kind") == KIND_STATE)
-            new = (state.where((F.col("_first_at") == F.col("_last_at"))
-                               & (F.col("_first_at") > _epoch()))
-                   .select("_row.*"))
+            is_new = ((F.col("_kind") == KIND_STATE) & (F.col("_first_at") == F.col("_last_at"))
+                      & (F.col("_first_at") > _epoch()))
+            new = updates.where(is_new).select("_row.*")
             self.table.write_batch(new, batch_id)
             new = self.table.batch_rows(spark, batch_id)
             raw = updates.where(F.col("_kind") == KIND_RAW)
@@ -177,9 +176,9 @@ class DauBatchWriter:
                                self.paths.seen, batch_id)
             logs = raw.where(F.col("_ok")).select(
                 "rec_id", *[F.col("_row")[name.upper()].alias(name) for name in LOG_FIELDS])
-            n_in = logs.count()
-            n_new = new.count()
-            write_batch_folder(spark.createDataFrame([(n_in, n_new)], COUNTS), self.paths.counts, batch_id)
+            counts = updates.agg(F.count_if((F.col("_kind") == KIND_RAW) & F.col("_ok")).alias("n_in"),
+                                 F.count_if(is_new).alias("n_new"))
+            write_batch_folder(counts, self.paths.counts, batch_id)
             write_batch_folder(new.groupBy(F.col("LOGDATE").alias("logDate"), F.col("LOGHOUR").alias("lh"))
                                .agg(F.count(F.lit(1)).alias("n")), self.paths.hourly, batch_id)
             first = (logs.orderBy("ts", "rec_id").limit(self.preview_rows)
