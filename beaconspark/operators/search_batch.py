@@ -31,10 +31,6 @@ MAX_BROADCAST_ROWS = 2_000_000
 BUCKETS_TYPE = "array<struct<key:string,doc_count:bigint,max_age:double>>"
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 def _hit_ranks(scored: DataFrame, requests: DataFrame, k_max: int) -> DataFrame:
     """``(req_id, rank, _id)`` of each request's page."""
     rank = F.row_number().over(Window.partitionBy("req_id").orderBy(F.desc("_score"), F.asc("_id")))
@@ -55,9 +51,11 @@ def search_requests(spark: SparkSession, docs: DataFrame, requests: DataFrame,
                     max_of: str = "age") -> DataFrame:
     """Answer every request: ``(req_id, total, hit_ids, buckets)``."""
     req = requests.select("req_id", "match_text", "sex_term", "page_from", "page_size", "facet_size")
-    req = _maybe_broadcast(req)
-    bounds = requests.agg(F.max(F.col("page_from") + F.col("page_size")).alias("k"),
+    # One pass over the requests gives their number and the deepest page and facet list asked for.
+    bounds = requests.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("page_from") + F.col("page_size")).alias("k"),
                           F.max("facet_size").alias("f")).first()
+    if bounds["n"] <= MAX_BROADCAST_ROWS:
+        req = F.broadcast(req)
     k_max = int(bounds["k"] or 0)
     max_facets = int(bounds["f"] or 0)
 
