@@ -1,23 +1,24 @@
-"""Tables where the first row per key wins, fed by exactly-once batch appends.
+"""Tables where the first row per key wins, stored as one folder per batch.
 
 Such a table is a folder of batch partitions, ``batch_id=<b>/<date>=<d>``,
 plus an optional ``batch_id=-1`` base holding the rows the table started with.
-Micro-batches of a stream and batch backfills both append to it. For batch
-``b`` the writer
+Readers take every folder; a writer only ever overwrites its own batch's
+folder, so a replayed batch rewrites the same rows.
+
+Stream jobs decide the new rows of a micro-batch in the state store and hand
+them to :meth:`KeyedAppend.write_batch`. Batch jobs use :meth:`KeyedAppend.append`,
+which decides them from the table itself: for batch ``b`` it
 
 1. keeps the batch's first row per key (smallest order, full tie-break),
 2. drops keys already stored by the base or by batches before ``b``, reading
    only the dates the batch touches,
 3. overwrites folder ``batch_id=<b>`` with the survivors.
 
-Step 2 ignores batch ``b`` itself, so a replayed batch rewrites the same rows
-into the same folder: together with the query checkpoint, each batch's effect
-lands exactly once, and the table doubles as the seen set. State never
-expires, so late rows still add device-days for old dates.
-
-At scale the lookup in step 2 broadcasts the batch's keys (size checked) and
-streams the stored keys of the touched dates through a semi-join, so the
-stored table is scanned but never shuffled.
+Step 2 ignores batch ``b`` itself, so rerunning a batch changes nothing, and
+late rows still add device-days for old dates. The lookup in step 2
+broadcasts the batch's keys (size checked) and streams the stored keys of the
+touched dates through a semi-join, so the stored table is scanned but never
+shuffled.
 """
 
 from __future__ import annotations
