@@ -217,3 +217,20 @@ def weekly_active(dau: DataFrame) -> DataFrame:
     week = F.date_trunc("week", day).cast("date").cast("string")
     return (dau.where(day.isNotNull()).groupBy(week.alias("week_start"))
             .agg(F.countDistinct("MID").alias("active")))
+
+
+def monthly_new_with_retention(dau: DataFrame, window_days: int = 30) -> DataFrame:
+    """``(month, new_devices, retained)``: devices first seen in each month, and those active again soon.
+
+    A device's first date is its smallest ``LOGDATE``; it is retained when it
+    has a row within ``window_days`` days after that date. The month is the
+    ``yyyy-MM`` of the first date; first dates that are not dates form no month.
+    """
+    firsts = first_dates(dau).withColumn("_first", F.try_to_date("first_date")).where(F.col("_first").isNotNull())
+    later = (dau.select(F.col("MID").alias("mid"), F.try_to_date("LOGDATE").alias("_day"))
+             .join(firsts.select("mid", "_first"), "mid")
+             .where((F.col("_day") > F.col("_first")) & (F.col("_day") <= F.date_add("_first", window_days)))
+             .select("mid").distinct().withColumn("_back", F.lit(True)))
+    flagged = firsts.join(later, "mid", "left")
+    return flagged.groupBy(F.date_format("_first", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("new_devices"), F.count_if(F.col("_back").isNotNull()).alias("retained"))

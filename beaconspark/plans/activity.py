@@ -358,3 +358,17 @@ DAU_WEEKLY_SQL = """
 SELECT strftime(date_trunc('week', TRY_CAST(LOGDATE AS DATE)), '%Y-%m-%d') AS week_start, count(DISTINCT MID) AS active
 FROM dau_store WHERE TRY_CAST(LOGDATE AS DATE) IS NOT NULL GROUP BY 1
 """
+
+
+def dau_monthly_new(spark: SparkSession, root: str) -> DataFrame:
+    """Devices first seen in each month of the DAU table, and those active again within 30 days."""
+    return reports.monthly_new_with_retention(_dau(spark, root), 30)
+
+
+DAU_MONTHLY_NEW_SQL = """
+WITH f AS (SELECT MID, TRY_CAST(min(LOGDATE) AS DATE) AS first_day FROM dau_store GROUP BY MID),
+b AS (SELECT DISTINCT f.MID FROM f JOIN dau_store d ON d.MID = f.MID
+      WHERE TRY_CAST(d.LOGDATE AS DATE) > f.first_day AND TRY_CAST(d.LOGDATE AS DATE) <= f.first_day + 30)
+SELECT strftime(f.first_day, '%Y-%m') AS month, count(*) AS new_devices, count(b.MID) AS retained
+FROM f LEFT JOIN b ON b.MID = f.MID WHERE f.first_day IS NOT NULL GROUP BY 1
+"""

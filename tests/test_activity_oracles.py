@@ -35,6 +35,7 @@ CASES = [
     (A.dau_retention, A.DAU_RETENTION_SQL),
     (A.dau_rolling_7d, A.DAU_ROLLING_7D_SQL),
     (A.dau_weekly, A.DAU_WEEKLY_SQL),
+    (A.dau_monthly_new, A.DAU_MONTHLY_NEW_SQL),
 ]
 
 
