@@ -61,14 +61,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Blank lines stay. Other columns pass through; a null text stays null.
     """
-    repeated = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "repeated")
-    joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    found = joined.withColumn("_lines", F.split("text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("repeated"))
-    cut = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    repeated = repeated_lines(docs)
+    held = docs.select("doc_id", "text", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    same = held["doc_id"].eqNullSafe(repeated["doc_id"]) & (held["version"] == repeated["version"])
+    found = held.join(repeated, same, "left").select("row", "repeated", F.split("text", "\n").alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("repeated"))
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
     return found.select(
-        *(F.when(F.col("repeated").isNull(), F.col("text")).otherwise(cut).alias(c) if c == "text" else F.col(c) for c in docs.columns),
-        F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
+        *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
+        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("n_removed"))
 
 

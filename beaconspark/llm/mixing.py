@@ -101,7 +101,8 @@ def mix(docs: DataFrame, quotas: Mapping[str | None, int], seed: int = 7, repeat
     size zero are taken once.
     """
     spark = docs.sparkSession
-    keyed = docs.withColumns({"_p": F.to_json(F.struct(F.sort_array(F.array_distinct("sources")).alias("s")), {"ignoreNullFields": "false"}),
+    held = docs.select("doc_id", "size", "sources", F.struct(*(c for c in docs.columns if c != "copies")).alias("row"))
+    keyed = held.withColumns({"_p": F.to_json(F.struct(F.sort_array(F.array_distinct("sources")).alias("s")), {"ignoreNullFields": "false"}),
                               "_u": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)})
     patterns = keyed.groupBy("_p").agg(F.first("sources").alias("s"), F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     by_pattern = {tuple(sorted(set(r["s"]), key=lambda s: (s is None, s or ""))): r for r in patterns}
@@ -127,9 +128,9 @@ def mix(docs: DataFrame, quotas: Mapping[str | None, int], seed: int = 7, repeat
         edge = edge.withColumn("_new", (fits & (F.col("_sum") <= F.col("_gap"))).cast("int"))
         edge = edge.withColumn("_gap", F.col("_gap") - F.sum(F.col("_new") * F.col("size")).over(Window.partitionBy("_p")))
         edge = edge.withColumn("_more", F.col("_more") + F.col("_new"))
-    both = whole.select(*docs.columns, "_whole", "_more").unionByName(edge.select(*docs.columns, "_whole", "_more"))
+    both = whole.select("size", "row", "_whole", "_more").union(edge.select("size", "row", "_whole", "_more"))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("_whole") + F.coalesce("_more", F.lit(0)))
-    return both.withColumn("copies", copies.cast("int")).drop("_whole", "_more")
+    return both.select("row.*", copies.cast("int").alias("copies"))
 
 
 def source_sizes(sized: DataFrame) -> dict[str | None, int]:

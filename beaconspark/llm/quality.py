@@ -116,41 +116,46 @@ def _distance() -> Column:
     return reduce(add, (y * y for y in solved))
 
 
+def _source() -> Column:
+    """Language and source as one text; nulls are left out, so they differ from any value."""
+    return F.to_json(F.struct("lang", "source"))
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
     """Name each row's group: language and source, or a wider one where those are few."""
-    by_source = F.to_json(F.struct("lang", "source"))
-    by_lang = F.to_json(F.struct("lang"))
-    named = rows.withColumns({"_s": by_source, "_l": by_lang})
+    named = rows.withColumns({"_s": _source(), "_l": F.to_json(F.struct("lang"))})
     counts = named.groupBy("_s", "_l").count()
     langs = counts.groupBy("_l").agg(F.sum("count").alias("_n"))
     groups = counts.join(langs, "_l").select("_s", F.when(F.col("count") >= MIN_GROUP, F.col("_s")).when(
         F.col("_n") >= MIN_GROUP, F.col("_l")).otherwise("all").alias("group"))
-    return named.join(groups, "_s").drop("_s", "_l")
+    return named.join(groups, "_s").drop("_l")
 
 
-def outlier_distances(statistics: DataFrame) -> DataFrame:
-    """Each document's squared distance from the robust centre of its group.
+def robust_estimates(statistics: DataFrame) -> DataFrame:
+    """Centre, Cholesky factor and scale for every pair of language and source (named ``_s``).
 
-    ``statistics`` comes from :func:`text_statistics`; rows without words are
-    left out of the estimates and get distance zero.
+    ``statistics`` comes from :func:`text_statistics`; rows without words are left out.
     """
-    vectors = settled(_grouped(statistics.withColumns(_vector())), "quality")
-    rows = vectors.where("n_words > 0")
-    # Start from the half of each group nearest to its medians, in units of the floors.
-    middle = rows.groupBy("group").agg(*(F.percentile_approx(a, 0.5, 1000).alias(f"m{i}") for i, a in enumerate(VECTOR)))
+    vectors = settled(_grouped(statistics.where("n_words > 0").withColumns(_vector())), "quality")
+    # Start from the documents of each group nearest to its medians, in units of the floors.
+    middle = vectors.groupBy("group").agg(*(F.percentile_approx(a, 0.5, 1000).alias(f"m{i}") for i, a in enumerate(VECTOR)))
     near = reduce(add, (F.pow((F.col(a) - F.col(f"m{i}")) / s, 2) for i, (a, s) in enumerate(VECTOR.items())))
-    ranked = rows.join(middle, "group").withColumn("d", near).select("group", "d", *VECTOR)
+    ranked = vectors.join(middle, "group").withColumn("d", near).select("group", "d", *VECTOR)
     for _ in range(STEPS):
         bound = ranked.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("bound"))
-        core = ranked.join(bound, "group").where("d <= bound")
-        estimates = settled(_estimates(core), "quality")
-        ranked = rows.join(estimates, "group").withColumn("d", _distance()).select("group", "d", *VECTOR)
-    scale = ranked.groupBy("group").agg((F.percentile_approx("d", 0.5, 1000) / MEDIAN).alias("scale"))
-    final = settled(estimates.join(scale, "group"), "quality")
+        estimates = settled(_estimates(ranked.join(bound, "group").where("d <= bound")), "quality")
+        ranked = vectors.join(estimates, "group").withColumn("d", _distance()).select("group", "d", *VECTOR)
     # The floors already widen the spread, so distances are only ever scaled down.
-    distance = F.when(F.col("n_words") > 0, _distance() / F.greatest("scale", F.lit(1.0))).otherwise(0.0)
-    return vectors.join(final, "group", "left").withColumn("distance", F.coalesce(distance, F.lit(0.0))).select(
-        *statistics.columns, "distance")
+    scale = ranked.groupBy("group").agg(F.greatest(F.percentile_approx("d", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
+    return settled(vectors.select("_s", "group").distinct().join(estimates, "group").join(scale, "group"), "quality")
+
+
+def _judged(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add ``base_failed``, ``distance`` and ``kept`` to each row of statistics."""
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return statistics.withColumns(_vector()).withColumn("_s", _source()).join(estimates, "_s", "left").withColumns({
+        "base_failed": failed, "distance": F.coalesce(_distance() / F.col("scale"), F.lit(0.0))}).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -161,12 +166,19 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     windows. The others are kept unless they are outliers. Null languages and
     sources form groups of their own; repeated rows are judged alike.
     """
-    counted = text_statistics(docs.select("doc_id", "text", "lang", "source"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return outlier_distances(counted).withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "distance")
+    counted = settled(text_statistics(docs.select("doc_id", "text", "lang", "source")), "quality")
+    return _judged(counted, robust_estimates(counted)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def sound_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_verdicts` keeps, unchanged.
+
+    The rows are written once beside their counts, so the verdict needs neither
+    a shuffle of the texts nor a second count.
+    """
+    counted = settled(text_statistics(docs.select("text", "lang", "source", F.struct("*").alias("row"))), "quality")
+    return _judged(counted, robust_estimates(counted.drop("row"))).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

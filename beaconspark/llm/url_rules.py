@@ -62,13 +62,13 @@ def _index(rules: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple]) -> DataFrame:
-    """Every row of ``pages`` with host, path, the rule that decided and the verdict.
+    """``page_id`` and ``url`` of every row with host, path, the rule that decided and the verdict.
 
     The fitting rule with the highest rank wins (equal ranks: the first by
     text); a URL that no rule fits is allowed. Equal URLs are judged once.
     """
     spark = pages.sparkSession
-    parsed = with_address(pages.drop("host", "path", "rule", "verdict"))
+    parsed = with_address(pages.select("page_id", "url"))
     addresses = parsed.select("host", "path").distinct()
     index = _index(spark.createDataFrame(list(rules), RULE_SCHEMA), addresses)
     address = F.concat("host", "path")
@@ -77,13 +77,13 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple]) -> DataFrame:
     best = fitting.groupBy("host", "path").agg(F.min(F.struct(
         (-F.col("rank")).alias("order"), "rule", "verdict")).alias("best"))
     return parsed.join(best, ["host", "path"], "left").select(
-        *(c for c in parsed.columns), F.col("best.rule").alias("rule"),
+        *parsed.columns, F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit("allow")).alias("verdict"), (F.col("best.order") < 0).alias("by_address"))
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     rules = [address_rule(*r) for r in ADDRESS_RULES] + [pattern_rule(*r) for r in PATTERN_RULES]
-    judged = judge_urls(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet").select("page_id", "url"), rules)
+    judged = judge_urls(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"), rules)
     return judged.select("page_id", "host", "path", F.when(F.col("by_address"), F.col("rule")).alias("rule"), "verdict",
                          F.when(~F.col("by_address"), F.col("rule")).alias("pattern"))
