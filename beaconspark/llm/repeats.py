@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from beaconspark.llm.rolling import RunHash, byte_symbols, slices, window_minima, word_hashes
 from beaconspark.llm.tables import settled
 
+TOGETHER = 200_000      # stretches that a task holds before it passes them on
+
 # Stretches of one anchor in order: their symbols, and how many windows start in each.
 Matcher = Callable[[list[tuple[int, np.ndarray, int]], int], list[np.ndarray]]
 
@@ -48,9 +50,9 @@ class Windows:
 
 
 def _stretches(frames: Iterable[pd.DataFrame], w: Windows) -> Iterator[pd.DataFrame]:
-    """Anchor, content and place of each stretch; equal ones of one frame share a row."""
+    """Anchor, content and place of each stretch; equal ones of nearby documents share a row."""
     for frame in frames:
-        found = [np.zeros((0, 5), dtype=np.int64)]
+        found: list[np.ndarray] = []
         for ids, texts in slices(frame["doc_id"], frame["text"]):
             symbols, bounds = w.symbols(texts)
             runs = RunHash(symbols)
@@ -62,17 +64,26 @@ def _stretches(frames: Iterable[pd.DataFrame], w: Windows) -> Iterator[pd.DataFr
                 end = np.append(start[1:], high - low - w.length + 1)
                 found.append(np.stack([grams[low + anchor].view(np.int64), runs.of(low + start, low + end - 1 + w.length).view(np.int64),
                                        np.full(len(start), doc), start, end - start], axis=1))
-        rows = np.concatenate(found)
-        rows = rows[np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
-        first = np.flatnonzero((np.diff(rows[:, :2], axis=0, prepend=rows[:1, :2] - 1) != 0).any(axis=1))
-        after = np.append(first[1:], len(rows))
-        more = np.full((len(first), 2), None, dtype=object)
-        for i in np.flatnonzero(after - first > 1):
-            later = rows[first[i] + 1:after[i], 2:4]
-            later = later[(later != rows[first[i], 2:4]).any(axis=1)]
-            more[i] = later[:, 0], later[:, 1]
-        yield pd.DataFrame(rows[first], columns=["anchor", "content", "doc_id", "start", "n"]).assign(
-            more_ids=more[:, 0], more_starts=more[:, 1])
+            if sum(map(len, found)) >= TOGETHER:
+                yield _shared(found)
+                found = []
+        if found:
+            yield _shared(found)
+
+
+def _shared(found: list[np.ndarray]) -> pd.DataFrame:
+    """One row for equal stretches: the first, with the places of the others."""
+    rows = np.concatenate(found)
+    rows = rows[np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
+    first = np.flatnonzero((np.diff(rows[:, :2], axis=0, prepend=rows[:1, :2] - 1) != 0).any(axis=1))
+    after = np.append(first[1:], len(rows))
+    more = np.full((len(first), 2), None, dtype=object)
+    for i in np.flatnonzero(after - first > 1):
+        later = rows[first[i] + 1:after[i], 2:4]
+        later = later[(later != rows[first[i], 2:4]).any(axis=1)]
+        more[i] = later[:, 0], later[:, 1]
+    return pd.DataFrame(rows[first], columns=["anchor", "content", "doc_id", "start", "n"]).assign(
+        more_ids=more[:, 0], more_starts=more[:, 1])
 
 
 def _fetch(frames: Iterable[pd.DataFrame], w: Windows) -> Iterator[pd.DataFrame]:

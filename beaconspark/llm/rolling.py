@@ -101,7 +101,7 @@ def window_minima(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     return chosen[first], first
 
 
-def slices(ids: Iterable, texts: Iterable[str | None], size: int = 4 << 20) -> Iterator[tuple[list, list[bytes]]]:
+def slices(ids: Iterable, texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[tuple[list, list[bytes]]]:
     """Group rows into lists of about ``size`` bytes of UTF-8 text; a longer text stands alone."""
     keys, held, total = [], [], 0
     for key, text in zip(ids, texts, strict=True):
