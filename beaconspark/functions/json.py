@@ -18,21 +18,30 @@ from pyspark.sql import functions as F
 
 from beaconspark.schemas import TEXT_FIELDS
 
-CORRUPT = "_corrupt_record"
+# The text is parsed as the first of two elements of an array. Anything after the
+# value then breaks the array or changes its length, where a parser given the bare
+# text would stop after the first value and ignore the rest.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _framed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(',{"~end":1}]'))
+
 
 # Every log field is read as text so that quoted numbers, numbers and strings all
 # survive parsing; ``ts`` is validated afterwards.
-_RECORD_DDL = ", ".join(f"`{name}` string" for name in TEXT_FIELDS + ["ts"]) + f", `{CORRUPT}` string"
+_RECORD_DDL = ", ".join(f"`{name}`: string" for name in TEXT_FIELDS + ["ts", "~end"])
 
 
-def parse_record(value: Column | str) -> Column:
-    """Struct of the log fields as text plus the corrupt-record marker.
-
-    Null or empty input gives a null struct; malformed JSON, arrays and bare
-    scalars set ``_corrupt_record``.
-    """
+def parse_framed(value: Column | str) -> Column:
+    """The record and the end mark as an array; :func:`record_of` takes the record out."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value, _RECORD_DDL, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(_framed(value), f"array<struct<{_RECORD_DDL}>>", _STRICT)
+
+
+def record_of(framed: Column) -> Column:
+    """Struct of the log fields as text, or null unless the value was exactly one JSON object."""
+    return F.when((F.size(framed) == 2) & (F.get(framed, F.lit(1))["~end"] == "1"), F.get(framed, F.lit(0)))
 
 
 def event_millis(parsed: Column, value: Column) -> Column:
@@ -44,23 +53,20 @@ def event_millis(parsed: Column, value: Column) -> Column:
     branch runs only for such rows.
     """
     text = parsed["ts"]
-    digits = F.when(text.rlike("^[0-9]+$"), text.try_cast("long"))
-    negative = F.when(text.rlike("^-[0-9]+$"), F.from_json(value, "ts long")["ts"])
+    digits = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
+    negative = F.when(text.rlike(r"^-[0-9]+\z"), F.from_json(value, "ts long")["ts"])
     return F.coalesce(digits, negative)
 
 
-def record_is_object(parsed: Column) -> Column:
-    """True when the record parsed as one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
-
-
 _STRING_TYPES = ("STRING", "VOID")
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID")
 
 
 def body_variant(body: Column | str) -> Column:
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+    framed = F.try_parse_json(_framed(body))
+    whole = F.try_variant_get(framed, "$[1]['~end']", "int").isNotNull() & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def _json_type(variant: Column, field: str) -> Column:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconspark.functions.json import event_millis, parse_record, record_is_object
+from beaconspark.functions.json import event_millis, parse_framed, record_of
 from beaconspark.functions.time import log_date, log_hour, with_date_hour
 from beaconspark.schemas import LOG_FIELDS, TEXT_FIELDS
 
@@ -17,16 +17,22 @@ class Decoded(NamedTuple):
     rejected: DataFrame
 
 
+_FRAMED = "_framed"
 _PARSED = "_parsed"
 _TS = "_ts"
 _OK = "_ok"
 
 
 def mark_records(raw: DataFrame, value: str = "value") -> DataFrame:
-    """Parse each record once and flag whether it can become a log row."""
-    parsed = raw.withColumn(_PARSED, parse_record(value))
+    """Parse each record once and flag whether it can become a log row.
+
+    ``inline`` makes the parsed record a column that later filters and
+    projections read, instead of an expression that each would evaluate again.
+    """
+    framed = raw.select("*", F.inline(F.array(F.struct(parse_framed(value).alias(_FRAMED)))))
+    parsed = framed.withColumn(_PARSED, record_of(F.col(_FRAMED))).drop(_FRAMED)
     parsed = parsed.withColumn(_TS, event_millis(F.col(_PARSED), F.col(value)))
-    ok = record_is_object(F.col(_PARSED)) & F.col(_PARSED)["mid"].isNotNull() & F.col(_TS).isNotNull()
+    ok = F.col(_PARSED)["mid"].isNotNull() & F.col(_TS).isNotNull()
     return parsed.withColumn(_OK, F.coalesce(ok, F.lit(False)))
 
 

@@ -10,6 +10,9 @@ rows, so they never go through the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +23,17 @@ from beaconspark.session import checkpoint_root
 # broadcast for them.
 HOT_KEY_ROWS = 1_000_000
 MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_BYTES = 256 << 20
+
 
+def fits(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has few enough rows and bytes to broadcast.
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    Every task sums up its own part, so only one row per task is shuffled.
+    """
+    width = reduce(add, (F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns))
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return size.rows <= max_rows and size.bytes <= max_bytes
 
 
 def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:

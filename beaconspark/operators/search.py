@@ -55,8 +55,8 @@ def query_tokens(spark: SparkSession, text: str | None) -> list[str]:
 
 
 def term(field: str, value: str) -> Column:
-    """Exact, non-scoring equality on a field; null never matches."""
-    return F.coalesce(F.col(field) == F.lit(value), F.lit(False))
+    """Exact, non-scoring equality on a field; a filter never keeps nulls, and the scan can apply it."""
+    return F.col(field) == F.lit(value)
 
 
 def match(doc_tokens: Column, query: list[str]) -> Column:

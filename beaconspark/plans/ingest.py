@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconspark.operators import backfill, seen
 from beaconspark.operators.decode import decode_logs
-from beaconspark.session import deployment_dir, work_dir
+from beaconspark.session import work_dir
 from beaconspark.sources.keyed_table import DauTable
 from beaconspark.sources.tables import read_dau, read_table, table_path
 
@@ -68,11 +68,12 @@ SELECT rec_id, value FROM q WHERE NOT (has_mid AND ts_ms IS NOT NULL)
 def dau_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Load landed logs in one batch and add the device-days the DAU table lacks.
 
-    The DAU table of ``root`` is kept in a date-partitioned deployment folder,
-    seeded once from ``dau_store``; each backfill appends the missing
-    device-days as one batch, so running the job again adds nothing.
+    Each run writes the stored table and the missing device-days to a fresh
+    date-partitioned folder, with the rejects and the additions to the seen set
+    beside them. The result therefore follows the inputs as they are now, and a
+    run that died half-way leaves nothing that the next one builds on.
     """
-    folder = deployment_dir(spark, "dau_batch_backfill", root)
+    folder = work_dir(spark, "dau_batch_backfill")
     table = DauTable(f"{folder}/table")
     table.seed(spark, _dau(spark, root))
     backfill.backfill_append(spark, _logs(spark, root), table, folder)

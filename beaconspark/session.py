@@ -53,15 +53,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    A local-mode session without either gets a scratch folder; on a cluster
-    the function raises rather than guessing a machine-local path.
+    Read from ``spark.checkpoint.dir``. A local session without it uses the
+    context's checkpoint directory or a scratch folder. On a cluster the
+    function raises: a machine-local path is no shared folder, and the context's
+    directory has another name in every application, so a restarted job would
+    not find its tables.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root and not spark.sparkContext.getCheckpointDir():
         # DataFrame.checkpoint() writes under the context's directory; point it at the same folder.
         spark.sparkContext.setCheckpointDir(root)
-    if not root:
+    if not root and spark.sparkContext.master.startswith("local"):
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no shared storage to name; a scratch
@@ -70,8 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared "
-            "folder; jobs keep their tables and checkpoints there")
+            "set spark.checkpoint.dir to a shared folder; jobs keep their tables and "
+            "checkpoints there and find them again after a restart")
     return root.rstrip("/")
 
 
@@ -82,7 +84,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 # Version of the on-disk layout of deployments; a new layout starts new deployments
 # instead of resuming folders written in an older one.
-LAYOUT_VERSION = "layout2"
+LAYOUT_VERSION = "layout3"
 
 
 def deployment_dir(spark: SparkSession, job: str, source: str) -> str:

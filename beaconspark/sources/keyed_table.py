@@ -60,12 +60,16 @@ def list_batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def checkpoint_has_commits(spark: SparkSession, checkpoint: str) -> bool:
-    commits = f"{checkpoint.rstrip('/')}/commits"
-    if not _exists(spark, commits):
+def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """True once a batch was planned, even if the job died before committing it.
+
+    Spark runs such a batch again under the same number, so its folders are overwritten.
+    """
+    offsets = f"{checkpoint.rstrip('/')}/offsets"
+    if not _exists(spark, offsets):
         return False
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(commits)
+    hpath = jvm.org.apache.hadoop.fs.Path(offsets)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return any(not s.getPath().getName().startswith(".") for s in fs.listStatus(hpath))
 

@@ -48,8 +48,18 @@ def read_log_stream(spark: SparkSession, fmt: str = "kafka", path: str | None =
     return reader.format(fmt).load(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for a folder in whatever file system ``path`` names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in folder ``root`` (``<name>.parquet``)."""
+    """Stream table ``name`` of folder ``root``: one file ``<name>.parquet``, or a folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return read_log_stream(spark, "parquet", path, max_files_per_trigger=max_files_per_trigger, schema=schema)
     return read_log_stream(spark, "parquet", root, file_pattern=f"{name}.parquet",
                            max_files_per_trigger=max_files_per_trigger, schema=schema)

@@ -39,7 +39,7 @@ from beaconspark.operators.dau_table import to_dau_columns
 from beaconspark.operators.decode import all_records, mark_records, valid_rows
 from beaconspark.operators.dedup import TIE_BREAK
 from beaconspark.schemas import LOG_FIELDS
-from beaconspark.sources.keyed_table import (DauTable, KeyedAppend, checkpoint_has_commits, read_batch_folders,
+from beaconspark.sources.keyed_table import (DauTable, KeyedAppend, checkpoint_has_progress, read_batch_folders,
                                               write_batch_folder)
 
 PREVIEW_ROWS = 10
@@ -200,7 +200,7 @@ def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | No
     """
     spark = raw.sparkSession
     writer = DauBatchWriter(paths)
-    if writer.table.is_started(spark) and not checkpoint_has_commits(spark, paths.checkpoint):
+    if writer.table.is_started(spark) and not checkpoint_has_progress(spark, paths.checkpoint):
         raise FreshCheckpointOnStartedTable(
             f"{paths.table} already holds stream batches but {paths.checkpoint} has no progress; "
             "restarting batch numbers would overwrite them")

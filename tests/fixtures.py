@@ -65,7 +65,7 @@ def write_landing_file(folder: str, name: str, records: list[dict], mtime: float
 
 STUDENTS = [
     ("1", "male", "洗澡", "c1", 20),
-    ("2", "famale", "海狗人参丸", "c1", 22),
+    ("2", "famale", "山羊人像画", "c1", 22),
     ("3", "famale", "洗澡,跑步", "c2", 25),
     ("4", "male", "洗车", "c2", 30),
     ("5", "male", "篮球", "c3", None),

@@ -40,3 +40,16 @@ def test_stored_row_wins_and_side_outputs(spark):
     assert seen.where(f"batch_id = {second}").count() == 0
     rejects = read_batch_folders(spark, f"{folder}/rejects", schemas.START_LOG)
     assert rejects.where(f"batch_id = {first}").count() == 1
+
+
+def test_result_follows_the_stored_table(spark, root, tmp_path):
+    import shutil
+    for name in ("dau_store", "startup_logs"):
+        shutil.copy(f"{root}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before = ingest.dau_batch_backfill(spark, str(tmp_path)).count()
+    stored = spark.read.parquet(f"{root}/dau_store.parquet")
+    more = stored.limit(1).withColumn("MID", stored["MID"].substr(1, 0))
+    stored.unionByName(more).write.parquet(str(tmp_path / "more"))
+    (tmp_path / "dau_store.parquet").unlink()
+    (tmp_path / "more").rename(tmp_path / "dau_store.parquet")
+    assert ingest.dau_batch_backfill(spark, str(tmp_path)).count() == before + 1

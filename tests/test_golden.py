@@ -160,7 +160,7 @@ def test_match_with_facets(spark, students):
 def test_term_filter_adds_no_score(spark, students):
     hits = S.matched(students, "favo", "洗澡", spark, [S.term("sex", "male")])
     assert _scores(hits) == {"1": 1.852824, "4": 0.926412, "7": 0.926412}
-    hits = S.matched(students, "favo", "海狗人参丸", spark, [S.term("sex", "famale")])
+    hits = S.matched(students, "favo", "山羊人像画", spark, [S.term("sex", "famale")])
     assert _scores(hits) == {"2": 5.845348, "6": 1.303477}
 
 
@@ -177,7 +177,7 @@ def test_query_without_tokens_matches_nothing(spark, students):
 def test_batch_search_equals_single_searches(spark, students):
     requests = spark.createDataFrame([
         (1, "洗澡", None, 0, 2, 10), (2, "洗澡", "male", 1, 2, 1), (3, None, None, 0, 3, 2),
-        (4, None, "famale", 1, 5, 10), (5, "   ", None, 0, 2, 10), (6, "海狗人参丸", "famale", 0, 1, 10),
+        (4, None, "famale", 1, 5, 10), (5, "   ", None, 0, 2, 10), (6, "山羊人像画", "famale", 0, 1, 10),
         (7, "unknown", "male", 0, 2, 10)], schemas.SEARCH_REQUEST)
     got = {r.req_id: (r.total, list(r.hit_ids), [tuple(b) for b in r.buckets])
            for r in search_requests(spark, students, requests).collect()}
@@ -193,18 +193,18 @@ def test_batch_search_equals_single_searches(spark, students):
 
 def test_movie_upserts(spark):
     # Made-up documents and index actions, some with bodies of the wrong type.
-    docs = spark.createDataFrame([("1002", "333", "zhang3")], "_id string, id string, name string")
+    docs = spark.createDataFrame([("2101", "77", "lin5")], "_id string, id string, name string")
     actions = spark.createDataFrame([
-        (1, "1002", '{"id":"1002","movie_name":"张三"}'), (2, "1003", '{"id":"1003","movie_name":"三"}'),
-        (3, "1004", '{"id":"1004","movie_name":"张"}'), (4, "1004", '{"id":1004}'),
-        (5, "1005", '{"year":"1999"}'), (6, "1006", "{}"), (7, "1003", '{"id":"1003"')],
+        (1, "2101", '{"id":"2101","movie_name":"林五"}'), (2, "2102", '{"id":"2102","movie_name":"五"}'),
+        (3, "2103", '{"id":"2103","movie_name":"林"}'), (4, "2103", '{"id":2103}'),
+        (5, "2104", '{"year":"1999"}'), (6, "2105", "{}"), (7, "2102", '{"id":"2102"')],
         "action_seq long, _id string, body string")
     checked = check_actions(actions)
     assert sorted(r.action_seq for r in checked.rejected.collect()) == [4, 5, 7]
     merged = upsert_docs(docs, winners(checked.accepted), ["id", "name", "movie_name", "year"])
     got = {r._id: (r.id, r.name, r.movie_name, r.year) for r in merged.collect()}
-    assert got == {"1002": ("1002", None, "张三", None), "1003": ("1003", None, "三", None),
-                   "1004": ("1004", None, "张", None), "1006": (None, None, None, None)}
+    assert got == {"2101": ("2101", None, "林五", None), "2102": ("2102", None, "五", None),
+                   "2103": ("2103", None, "林", None), "2105": (None, None, None, None)}
 
 
 def test_fields_of_documents(spark, students):
@@ -287,3 +287,24 @@ def test_match_is_any_token_and_case_blind(spark, edge_docs, students):
     washes = sorted(r._id for r in S.matched(students, "favo", "洗澡", spark, score=False).collect())
     assert washes == ["1", "3", "4", "7"]
     assert S.matched(edge_docs, "favo", "", spark).count() == 0
+
+
+# --- strict JSON --------------------------------------------------------------------------
+
+def test_only_whole_json_objects_are_records(spark):
+    # Made-up and deliberately damaged records.
+    good = ['{"mid":"a","ts":5}', ' {"mid":7,"ts":"5"} ']
+    bad = ['{"mid":"a","ts":5} garbage', '{"mid":"a","ts":5}{"mid":"b","ts":6}', '{"mid":"a","ts":5},{"mid":"b","ts":6}',
+           "{'mid':'a','ts':5}", '{"mid":NaN,"ts":5}', '{"mid":"a","ts":"5\\n"}', '[]', '[{"mid":"a","ts":5}]', '', 'null', '5',
+           '{"mid":"a","ts":5}],[{"mid":"b","ts":6}', '{"mid":"a"']
+    raw = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "rec_id long, value string")
+    decoded = decode_logs(raw, keep=("rec_id",))
+    assert sorted(r.rec_id for r in decoded.valid.collect()) == [0, 1]
+    assert decoded.rejected.count() == len(bad)
+
+
+def test_only_whole_json_objects_are_bodies(spark):
+    # Made-up and deliberately damaged bodies.
+    bodies = ['{"id":"1"}', '{"id":"1"} garbage', '{"id":"1"},{"id":"2"}', '[]', "", '{"id":"1"}],[{"id":"2"}']
+    actions = spark.createDataFrame([(i, "x", b) for i, b in enumerate(bodies)], "action_seq long, _id string, body string")
+    assert [r.action_seq for r in check_actions(actions).accepted.collect()] == [0]

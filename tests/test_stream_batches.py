@@ -244,3 +244,30 @@ def test_console_preview_runs(spark, run_dir):
     q = console_preview(decoded, rows=3, trigger={"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None and q.lastProgress["numInputRows"] == 5
+
+
+def test_tables_of_part_files_are_streamed_whole(spark, root, tmp_path):
+    from beaconspark.plans import streams
+    for name in ("startup_json", "seen_devices", "dau_store"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.startup_stream_read, streams.stream_dedup, streams.stream_seen_update, streams.dau_stream_job):
+        assert job(spark, str(tmp_path)).count() == job(spark, root).count(), job.__name__
+
+
+def test_restart_after_a_crash_before_the_first_commit(spark, run_dir, monkeypatch):
+    landing = os.path.join(run_dir, "landing")
+    _land(landing, 0, 1_000_000)
+    paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    write = dau_job.write_batch_folder
+
+    def dies(df, path, batch_id):
+        if path == paths.preview:
+            raise RuntimeError("killed")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(dau_job, "write_batch_folder", dies)
+    with pytest.raises(Exception, match="killed"):
+        _drain(spark, landing, paths)
+    monkeypatch.setattr(dau_job, "write_batch_folder", write)
+    _drain(spark, landing, paths)
+    assert len(_rows(spark, paths)) == 3
