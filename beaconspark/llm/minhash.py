@@ -107,7 +107,7 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 else []
     ids = F.coalesce("doc_id", F.lit(-2**63))
     place = lambda bounds: F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b <= ids))
-    first = sorted(r[0] for r in docs.groupBy(place(sorted({int(c) for c in cuts}))).agg(F.min(ids)).collect())
+    first = sorted(r[1] for r in docs.groupBy(place(sorted({int(c) for c in cuts}))).agg(F.min(ids)).collect())
     spread = docs.withColumn("part", place(first[1:]))
     leads = ids == F.get(F.array(*map(F.lit, first)).cast("array<long>"), F.col("part"))
     own = F.struct("part", F.lit(False).alias("after"))
