@@ -8,6 +8,7 @@ which spreads the levels so that most later documents find a gap they fill.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from beaconspark.llm.tables import documents
 
 SIZE = 2048
 END = 1                 # token id that closes every document
+TOGETHER = 500          # texts whose new words are encoded in one call
 WORD_CACHE = 1 << 20    # distinct words remembered by one task
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -37,15 +39,16 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > WORD_CACHE:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; words that are new to the task are encoded together."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        every = set().union(*split)
+        if len(self.known) > WORD_CACHE:
+            self.known = {}
+        new = list(every.difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", found.ids).tobytes()
+        return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
 class Packer:
@@ -111,9 +114,11 @@ def _pack(frames: Iterable[pd.DataFrame], path: str, size: int) -> Iterator[pd.D
     columns = [c.split()[0] for c in PIECES.split(", ")]
     as_frame = lambda: pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
     for frame in frames:
-        for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
+        texts = [text or "" for text in frame["text"]]
+        encoded = (ids for i in range(0, len(texts), TOGETHER) for ids in tokenizer.encode(texts[i:i + TOGETHER]))
+        for doc, ids in zip(frame["doc_id"], encoded, strict=True):
             doc = None if pd.isna(doc) else int(doc)
-            ids = tokenizer.encode(text or "") + np.array([END], dtype="<u4").tobytes()
+            ids += array("I", [END]).tobytes()
             total = len(ids) // 4
             for start in range(0, total, size):
                 full = packer.add((doc, start, ids[4 * start:4 * (start + size)], total))
