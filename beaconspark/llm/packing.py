@@ -8,6 +8,7 @@ which spreads the levels so that most later documents find a gap they fill.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -23,31 +24,56 @@ SIZE = 2048
 END = 1                 # token id that closes every document
 TOGETHER = 500          # texts whose new words are encoded in one call
 WORD_CACHE = 1 << 20    # distinct words remembered by one task
+MARKS = ".,;:!?"
+PLAIN = re.compile(f"([a-zß-öø-ÿ]+)([{MARKS}]?)").fullmatch     # a lower-cased word of letters, maybe with a mark
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
     """Token ids of whole texts, four little-endian bytes each.
 
-    The tokenizer never joins text across a space or line feed, so a text's ids
-    are those of its words in order, and each distinct word is encoded once.
+    The tokenizer lower-cases, parts letters from other characters and never
+    joins text across a space or line feed. So a text's ids are those of its
+    words in order, and each distinct word is encoded once. Words of plain
+    letters, which are most, go straight to the tokenizer's merge model.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
+        self.marks = dict(zip(MARKS, self._encoded(list(MARKS)), strict=True)) | {"": b""}
         self.known: dict[str, bytes] = {}
 
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words."""
+        stems: dict[str, bytes] = {}
+        others = []
+        for word in words:
+            plain = PLAIN(word.lower())
+            if plain is None:
+                others.append(word)
+                continue
+            stem, mark = plain.groups()
+            ids = stems.get(stem)
+            if ids is None:
+                ids = stems[stem] = array("I", [t.id for t in self.model.tokenize(stem.translate(self.letters))]).tobytes()
+            self.known[word] = ids + self.marks[mark]
+        self.known.update(zip(others, self._encoded(others), strict=True))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text; words that are new to the task are encoded together."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         every = set().union(*split)
         if len(self.known) > WORD_CACHE:
             self.known = {}
-        new = list(every.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", found.ids).tobytes()
+        self._learn(every.difference(self.known))
         return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
