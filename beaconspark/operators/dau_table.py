@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconspark.functions.time import log_date, log_hour
+from beaconspark.operators.dedup import TIE_BREAK, first_per_key, log_order
 from beaconspark.schemas import LOG_FIELDS
 
 DAU_KEY = ["MID", "LOGDATE"]
@@ -39,6 +40,17 @@ def add_missing(current: DataFrame, candidates: DataFrame, keys: list[str] = DAU
     return candidates.join(current.select(*keys), keys, "left_anti")
 
 
+def repaired(dau: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The table with date and hour derived from the event time again, one row per device-day.
+
+    Of several rows that come to share a device-day the earliest stays. A row
+    without an event time keeps its stored date and hour.
+    """
+    dated = dau.withColumns({"LOGDATE": F.coalesce(log_date("TS", tz), F.col("LOGDATE")),
+                             "LOGHOUR": F.coalesce(log_hour("TS", tz), F.col("LOGHOUR"))})
+    return first_per_key(dated, DAU_KEY, log_order("TS", [c.upper() for c in TIE_BREAK]))
+
+
 def audit(dau: DataFrame, tz: str = "UTC") -> DataFrame:
     """Stored rows whose date or hour disagrees with their event time."""
     checked = dau.select("MID", "LOGDATE", "LOGHOUR", "TS",

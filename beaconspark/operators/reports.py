@@ -9,7 +9,7 @@ row per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconspark.functions.time import log_date, log_hour
@@ -158,17 +158,30 @@ def daily_by_dimension(dau: DataFrame, dimensions: list[str] = DIMENSIONS) -> Da
 def retention(dau: DataFrame, lags: list[int] = (1, 7)) -> DataFrame:
     """``(logDate, lag_days, active, retained)``: devices of a date active again ``lag`` days later.
 
-    Each stored row asks for its device's row ``lag`` days on; one equi-join on
-    ``(MID, date)`` answers all lags at once. Keys are unique on both sides, so
-    no key is hot.
+    The table is grouped by device once. A device has one row per date, so its
+    list of dates stays short, and each date looks up the later ones in it.
     """
-    asks = dau.select("MID", F.col("LOGDATE").alias("logDate"),
-                      F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag_days"))
-    asks = asks.withColumn("_later", F.date_add(F.try_to_date("logDate"), F.col("lag_days")).cast("string"))
-    later = dau.select(F.col("MID"), F.col("LOGDATE").alias("_later"), F.lit(True).alias("_back"))
-    joined = asks.join(later, ["MID", "_later"], "left")
-    return joined.groupBy("logDate", "lag_days").agg(
-        F.count(F.lit(1)).alias("active"), F.count_if(F.col("_back").isNotNull()).alias("retained"))
+    devices = dau.groupBy("MID").agg(F.collect_list(F.struct("LOGDATE")).alias("_rows"))
+    dates = F.col("_rows.LOGDATE")
+    asks = F.flatten(F.transform(dates, lambda d: F.array(*[F.struct(
+        d.alias("logDate"), F.lit(k).alias("lag_days"),
+        (F.col("MID").isNotNull() & F.array_contains(dates, F.date_add(F.try_to_date(d), k).cast("string"))).alias("_back"))
+        for k in lags])))
+    return devices.select(F.inline(asks)).groupBy("logDate", "lag_days").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if("_back").alias("retained"))
+
+
+def revisions(records: DataFrame) -> DataFrame:
+    """``(logDate, as_of, added, dau)``: how each date's active devices grow with every day of arrivals.
+
+    ``records`` has ``mid``, ``logDate`` and ``as_of``, the date of arrival. A
+    device counts from the first arrival date that brought a record of it.
+    """
+    arrivals = records.groupBy("logDate", "mid").agg(F.collect_set("as_of").alias("_days"))
+    marked = arrivals.select("logDate", F.inline(F.transform("_days", lambda d: F.struct(
+        d.alias("as_of"), (d == F.array_min("_days")).alias("_first")))))
+    daily = marked.groupBy("logDate", "as_of").agg(F.count_if("_first").alias("added"))
+    return daily.withColumn("dau", F.sum("added").over(Window.partitionBy("logDate").orderBy("as_of")))
 
 
 def daily_sketches(logs: DataFrame, tz: str = "UTC", lg_k: int = HLL_LG_K) -> DataFrame:
@@ -196,17 +209,18 @@ def weekly_from_sketches(sketches: DataFrame) -> DataFrame:
 def rolling_active(dau: DataFrame, days: int = 7) -> DataFrame:
     """``(logDate, active)``: distinct devices active in the ``days`` days ending on each stored date.
 
-    Each stored row counts towards its own date and the ``days - 1`` dates after
-    it, so one row becomes at most ``days`` rows; the distinct count per target
-    date is a partial aggregate on ``(target, MID)``. Only stored dates are
-    reported. Rows whose date text is not a date count for no window.
+    A stored row counts towards its own date and the ``days - 1`` dates after
+    it. The table is grouped by device once; each device then names its distinct
+    target dates, which are counted without another shuffle of the rows. Only
+    stored dates are reported. Rows whose date text is not a date count for no
+    window.
     """
     day = F.try_to_date("LOGDATE")
-    spread = (dau.where(day.isNotNull())
-              .select("MID", F.explode(F.sequence(day, F.date_add(day, days - 1))).alias("_target")))
+    devices = dau.where(day.isNotNull() & F.col("MID").isNotNull()).groupBy("MID").agg(F.collect_set(day).alias("_days"))
+    targets = F.array_distinct(F.flatten(F.transform("_days", lambda d: F.sequence(d, F.date_add(d, days - 1)))))
     stored = dau.select(F.col("LOGDATE").alias("logDate")).distinct()
-    counts = spread.groupBy(F.col("_target").cast("string").alias("logDate")).agg(
-        F.countDistinct("MID").alias("active"))
+    counts = devices.select(F.explode(targets).alias("_target")).groupBy(
+        F.col("_target").cast("string").alias("logDate")).agg(F.count(F.lit(1)).alias("active"))
     return stored.join(counts, "logDate", "left").select(
         "logDate", F.coalesce("active", F.lit(0)).cast("bigint").alias("active"))
 

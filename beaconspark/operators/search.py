@@ -102,22 +102,24 @@ def bm25(docs: DataFrame, query: list[str], tok: str = TOKENS, stats_docs: DataF
     return F.round(score, 6)
 
 
-def matched(docs: DataFrame, field: str, text: str | None, spark: SparkSession,
+def matched(docs: DataFrame, field: str, text: str | list[str] | None, spark: SparkSession,
             filters: list[Column] = (), score: bool = True) -> DataFrame:
     """Documents matching ``text`` on ``field`` and every filter, with ``_score``.
 
-    ``text=None`` matches every document with score 1.0.
+    A list holds several clauses: all of them must match, and their scores add
+    up. ``text=None`` matches every document with score 1.0.
     """
     tokd = with_tokens(docs, field)
     if text is None:
         out = tokd.withColumn("_score", F.lit(1.0))
     else:
-        query = query_tokens(spark, text)
-        cond = match(F.col(TOKENS), query)
+        clauses = [query_tokens(spark, t) for t in ([text] if isinstance(text, str) else text)]
+        out = tokd
         if score:
-            out = tokd.withColumn("_score", bm25(tokd, query)).where(cond)
-        else:
-            out = tokd.where(cond)
+            # A token that two clauses ask for counts in both.
+            out = out.withColumn("_score", bm25(tokd, [t for clause in clauses for t in clause]))
+        for clause in clauses:
+            out = out.where(match(F.col(TOKENS), clause))
     for f in filters:
         out = out.where(f)
     return out.drop(TOKENS)
@@ -164,7 +166,7 @@ def _sorted_array(rows: DataFrame, sort_key: list[Column], fields: list[str]) ->
     return rows.agg(body).scalar()
 
 
-def search(docs: DataFrame, spark: SparkSession, field: str, text: str | None,
+def search(docs: DataFrame, spark: SparkSession, field: str, text: str | list[str] | None,
            filters: list[Column] = (), facet: str = "class_id", max_of: str = "age",
            offset: int = 0, size: int = 10, facet_size: int = 10,
            hit_fields: list[str] = ("_id", "_score", "sex", "favo", "class_id", "age")) -> DataFrame:

@@ -9,8 +9,11 @@ back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beaconspark.operators import backfill, seen
+from beaconspark.functions.time import log_date
+from beaconspark.operators import backfill, reports, seen
+from beaconspark.operators.dau_table import repaired
 from beaconspark.operators.decode import decode_logs
 from beaconspark.session import work_dir
 from beaconspark.sources.keyed_table import DauTable
@@ -135,6 +138,40 @@ def dau_store_compact(spark: SparkSession, root: str, table: str = "dau_compacte
 DAU_STORE_COMPACT_SQL = "SELECT * FROM dau_store"
 
 
+def dau_store_repair(spark: SparkSession, root: str, table: str = "dau_repaired") -> DataFrame:
+    """Derive date and hour from the event time again, one row per device-day, and swap the result in."""
+    location = work_dir(spark, "dau_store_repair") + "/table"
+    dau = _dau(spark, root)
+    return backfill.swap_table(spark, table, repaired(dau), location).select(*dau.columns)
+
+
+DAU_STORE_REPAIR_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY MID, LOGDATE ORDER BY TS, UID NULLS LAST, APPID NULLS LAST, AREA NULLS LAST,
+                               OS NULLS LAST, CH NULLS LAST, TYPE NULLS LAST, VS NULLS LAST) AS rn
+  FROM (SELECT MID, UID, APPID, AREA, OS, CH, TYPE, VS, coalesce(strftime(epoch_ms(TS), '%Y-%m-%d'), LOGDATE) AS LOGDATE,
+               coalesce(strftime(epoch_ms(TS), '%H'), LOGHOUR) AS LOGHOUR, TS FROM dau_store))
+WHERE rn = 1
+"""
+
+
+def dau_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each event date's active devices grow with every day of arrivals."""
+    valid = decode_logs(_raw(spark, root), keep=("arrived",)).valid
+    return reports.revisions(valid.select("mid", "logDate", log_date(F.unix_millis("arrived")).alias("as_of")))
+
+
+DAU_REVISIONS_SQL = PARSED_RECORDS_SQL + """
+, v AS (SELECT DISTINCT strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS logDate, json_extract_string(j, '$.mid') AS mid,
+               strftime(s.arrived, '%Y-%m-%d') AS as_of
+        FROM q JOIN startup_json s USING (rec_id) WHERE has_mid AND ts_ms IS NOT NULL),
+f AS (SELECT logDate, mid, min(as_of) AS as_of FROM v GROUP BY ALL),
+g AS (SELECT d.logDate, d.as_of, count(f.mid) AS added
+      FROM (SELECT DISTINCT logDate, as_of FROM v) d LEFT JOIN f USING (logDate, as_of) GROUP BY ALL)
+SELECT logDate, as_of, added, CAST(sum(added) OVER (PARTITION BY logDate ORDER BY as_of) AS BIGINT) AS dau FROM g
+"""
+
+
 def seen_set_rebuild(spark: SparkSession, root: str, table: str = "seen_rebuilt") -> DataFrame:
     """Rebuild the per-day seen set from the DAU table and replace it as one unit."""
     location = work_dir(spark, "seen_set_rebuild") + "/seen"

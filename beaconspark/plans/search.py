@@ -19,6 +19,7 @@ INDEX = "student"
 BODY = ["sex", "favo", "class_id", "age"]
 QUERY_TEXT = "洗澡"
 SEX_TERM = "male"
+CLAUSES = ("洗澡", "跑步")
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -177,6 +178,12 @@ def search_faceted_with_term(spark: SparkSession, root: str, text: str = QUERY_T
                     offset=offset, size=size, facet_size=facet_size)
 
 
+def student_search_clauses(spark: SparkSession, root: str, texts: tuple[str, ...] = CLAUSES,
+                           offset: int = 0, size: int = 2, facet_size: int = 10) -> DataFrame:
+    """The faceted hobby search with several texts that must all match and all score."""
+    return S.search(_docs(spark, root), spark, "favo", list(texts), offset=offset, size=size, facet_size=facet_size)
+
+
 def student_facets_all(spark: SparkSession, root: str, facet_size: int = 10) -> DataFrame:
     """Whole-collection search with no query: total and the largest class buckets."""
     return S.search(_docs(spark, root), spark, "favo", None, size=0, facet_size=facet_size).select(
@@ -188,9 +195,9 @@ def student_search_batch(spark: SparkSession, root: str) -> DataFrame:
     return search_requests(spark, _docs(spark, root), read_table(spark, root, "search_requests"))
 
 
-def _faceted_sql(extra_filter: str = "") -> str:
+def _faceted_sql(extra_filter: str = "", scored: str = _SCORED) -> str:
     return f"""
-WITH m AS (SELECT * FROM ({_SCORED}) WHERE TRUE {extra_filter}),
+WITH m AS (SELECT * FROM ({scored}) WHERE TRUE {extra_filter}),
 h AS (SELECT list(struct_pack(_id := _id, _score := _score, sex := sex, favo := favo, class_id := class_id,
                               age := age) ORDER BY _score DESC, _id) AS hits
       FROM (SELECT * FROM m ORDER BY _score DESC, _id LIMIT 2)),
@@ -204,6 +211,21 @@ FROM h, b
 
 
 STUDENT_SEARCH_FACETED_SQL = _faceted_sql()
+_TEXTS = ", ".join(f"(regexp_extract_all(lower('{t}'), '{DUCK_TOKEN_PATTERN}'))" for t in CLAUSES)
+_ALL_CLAUSES = f"""
+WITH d AS (SELECT *, {_TK} AS tk FROM student_docs),
+s AS (SELECT count(*) FILTER (WHERE len(tk) > 0) AS N, avg(len(tk)) FILTER (WHERE len(tk) > 0) AS avgdl FROM d),
+c AS (SELECT ts, row_number() OVER () AS i FROM (VALUES {_TEXTS}) v(ts)),
+q AS (SELECT DISTINCT i, unnest(ts) AS t FROM c),
+n AS (SELECT u.t, count(*) AS nt FROM (SELECT DISTINCT t FROM q) u JOIN d ON list_contains(d.tk, u.t) GROUP BY u.t),
+m AS (SELECT d.*, q.i, q.t, len(list_filter(d.tk, lambda x: x = q.t)) AS tf FROM d JOIN q ON list_contains(d.tk, q.t))
+SELECT m._id, any_value(m.sex) AS sex, any_value(m.favo) AS favo, any_value(m.class_id) AS class_id,
+       any_value(m.age) AS age,
+       round(sum(ln(1 + (s.N - n.nt + 0.5) / (n.nt + 0.5)) * m.tf * 2.2
+                 / (m.tf + 1.2 * (0.25 + 0.75 * len(m.tk) / s.avgdl))), 6) AS _score
+FROM m JOIN n USING (t) CROSS JOIN s GROUP BY m._id HAVING count(DISTINCT m.i) = {len(CLAUSES)}
+"""
+STUDENT_SEARCH_CLAUSES_SQL = _faceted_sql(scored=_ALL_CLAUSES)
 SEARCH_FACETED_WITH_TERM_SQL = _faceted_sql(f"AND sex = '{SEX_TERM}'")
 
 STUDENT_FACETS_ALL_SQL = """

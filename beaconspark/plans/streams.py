@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconspark.operators import seen
+from beaconspark.operators import reports, seen
 from beaconspark.plans.ingest import PARSED_RECORDS_SQL
 from beaconspark.schemas import MOVIE_ACTION, SEEN_STORED, TOPIC_RECORD
 from beaconspark.session import deployment_dir
@@ -85,6 +85,23 @@ def dau_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return dau_job.read_table(spark, run_dau_job(spark, root))
 
 
+def dau_live_dashboard(spark: SparkSession, root: str, date: str = "2026-03-02") -> DataFrame:
+    """The dashboard of one date from the table that the stream job keeps: totals as JSON, and hourly counts."""
+    table = dau_job.read_table(spark, run_dau_job(spark, root))
+    return reports.dau_hourly_map(table, date).select(
+        "logDate", reports.totals_json(table, date).scalar().alias("json"), "hours")
+
+
+# Active and new devices of the dashboard's date; which hour a device counts in may depend on batching.
+LIVE_TOTALS_SQL = PARSED_RECORDS_SQL + """
+, keys AS (SELECT MID, LOGDATE FROM dau_store
+           UNION SELECT json_extract_string(j, '$.mid'), strftime(epoch_ms(ts_ms), '%Y-%m-%d') FROM q
+           WHERE has_mid AND ts_ms IS NOT NULL)
+SELECT count(*) FILTER (WHERE active), count(*) FILTER (WHERE first_date = '2026-03-02')
+FROM (SELECT MID, min(LOGDATE) AS first_date, bool_or(LOGDATE = '2026-03-02') AS active FROM keys GROUP BY MID)
+"""
+
+
 def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     """The DAU table after a run, a restart from the same checkpoint, and a refused fresh start."""
     paths = run_dau_job(spark, root)

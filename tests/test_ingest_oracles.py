@@ -13,6 +13,8 @@ CASES = [
     (I.dau_batch_backfill, I.DAU_BATCH_BACKFILL_SQL),
     (I.backfill_date_counts, I.BACKFILL_DATE_COUNTS_SQL),
     (I.dau_table_upsert, I.DAU_TABLE_UPSERT_SQL),
+    (I.dau_store_repair, I.DAU_STORE_REPAIR_SQL),
+    (I.dau_revisions, I.DAU_REVISIONS_SQL),
     (I.dau_store_compact, I.DAU_STORE_COMPACT_SQL),
     (I.seen_set_rebuild, I.SEEN_SET_REBUILD_SQL),
 ]

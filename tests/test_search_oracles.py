@@ -22,6 +22,7 @@ CASES = [
     (S.facet_top_buckets, S.FACET_TOP_BUCKETS_SQL),
     (S.student_search_faceted, S.STUDENT_SEARCH_FACETED_SQL),
     (S.search_faceted_with_term, S.SEARCH_FACETED_WITH_TERM_SQL),
+    (S.student_search_clauses, S.STUDENT_SEARCH_CLAUSES_SQL),
     (S.student_facets_all, S.STUDENT_FACETS_ALL_SQL),
     (S.search_hits, S.SEARCH_HITS_SQL),
     (S.student_search_batch, S.STUDENT_SEARCH_BATCH_SQL),

@@ -24,6 +24,16 @@ def test_stream_matches_sql(spark, root, duck, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
 
 
+def test_dashboard_reads_the_live_table(spark, root, duck):
+    row = ST.dau_live_dashboard(spark, root).first()
+    active, new = duck.execute(ST.LIVE_TOTALS_SQL).fetchone()
+    assert row["json"] == (f'[{{"id":"dau","name":"新增日活","value":{active}}},'
+                           f'{{"id":"new_mid","name":"新增设备","value":{new}}}]')
+    assert active > 0 and sum(row["hours"].values()) == active
+    unknown = ST.dau_live_dashboard(spark, root, "1999-01-01").first()
+    assert unknown["hours"] == {} and '"value":0},' in unknown["json"]
+
+
 _VALID_KEYS = I.PARSED_RECORDS_SQL + """
 SELECT DISTINCT json_extract_string(j, '$.mid') AS mid, strftime(epoch_ms(ts_ms), '%Y-%m-%d') AS d
 FROM q WHERE has_mid AND ts_ms IS NOT NULL
