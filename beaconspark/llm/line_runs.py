@@ -1,38 +1,48 @@
 """Line deduplication: later copies of runs of lines are deleted.
 
-Every window of three lines is filed under its smallest line hash (its
-fingerprint), so two equal windows always share one. Only windows whose
-fingerprint occurs elsewhere are extended to both sides and compared whole;
+A run is three lines, fewer lines that hold fifty words together, or all lines
+of a document that has fewer than three. Every window of such lines is filed
+under its smallest line hash (its fingerprint), so two equal windows always
+share one. Only windows whose fingerprint occurs elsewhere are compared whole;
 overlapping matches join into runs of any length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconspark.llm.tables import WORD, count_words, documents, settled
+from beaconspark.llm.tables import count_words, documents, settled
 
 RUN = 3             # lines that must repeat together
-LONG_LINE = 50      # a line of this many words counts as a run of its own
+LONG = 50           # fewer lines count as a run if they hold this many words together
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Each document's non-blank lines as places and hashes; 16 bytes tell lines apart by content."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    numbered = F.filter(F.transform(lines, lambda line, i: F.struct(
-        i.alias("place"), F.xxhash64(line).alias("h"), line.alias("line"))), lambda x: x["line"].rlike(WORD))
-    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.transform(numbered, lambda x: F.struct(
-        x["place"], x["h"], (count_words(x["line"]) >= LONG_LINE).alias("long"))).alias("lines"))
+    numbered = F.transform(lines, lambda line, i: F.struct(
+        i.alias("place"), F.xxhash64(line).alias("h"), count_words(line).alias("words")))
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), F.filter(numbered, lambda x: x["words"] > 0).alias("lines"))
 
 
 def _windows(hashed: DataFrame) -> DataFrame:
     """One row per window: where it starts, its lines' places, its content and its fingerprint."""
-    size = F.size("lines")
-    runs = F.transform(F.when(size >= RUN, F.sequence(F.lit(1), size - RUN + 1)).otherwise(F.array().cast("array<int>")),
-                       lambda i: F.slice("lines", i, F.lit(RUN)))
-    alone = F.transform(F.filter("lines", lambda x: x["long"]), lambda x: F.array(x))
-    window = hashed.select("doc_id", "version", F.explode(F.concat(runs, alone)).alias("w"))
+
+    def runs(lines: Column, n: int) -> Column:
+        size = F.size(lines)
+        starts = F.when(size >= n, F.sequence(F.lit(1), size - n + 1)).otherwise(F.array().cast("array<int>"))
+        if n < RUN:
+            held = lambda i: reduce(add, (F.get(lines, i - 1 + k)["words"] for k in range(n)))
+            starts = F.filter(starts, lambda i: (size == n) | (held(i) >= LONG))
+        return F.transform(starts, lambda i: F.slice(lines, i, F.lit(n)))
+
+    # Bound to a variable, the lines are split and hashed once a document, not once a window.
+    every = F.transform(F.array("lines"), lambda lines: F.concat(*(runs(lines, n) for n in range(1, RUN + 1))))
+    window = hashed.select("doc_id", "version", F.explode(every[0]).alias("w"))
     least = F.array_min(F.transform("w", lambda x: F.struct(x["h"], x["place"])))
     return window.select(
         "doc_id", "version", F.col("w.place").alias("places"), F.xxhash64(F.col("w.h")).alias("content"),
@@ -43,8 +53,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """The places of each document's lines that lie in a run which starts earlier too.
 
     Earlier means a smaller ``doc_id`` or, in the same document, a smaller
-    place. Null texts and texts with fewer lines have no runs. Repeated rows of
-    one document are not copies of each other.
+    place. Null and blank texts have no runs. Repeated rows of one document are
+    not copies of each other.
     """
     windows = settled(_windows(_hashed_lines(docs)), "line_runs")
     where = F.struct("doc_id", "version", "place")

@@ -90,6 +90,15 @@ def test_runs_of_lines_go_from_later_documents(spark):
     assert got == {0: (texts[0], 0), 1: ("c\n\nd", 4), 2: (texts[2], 0), 3: (texts[3], 0), 4: ("g", 1), 5: (None, 0), 6: ("", 0)}
 
 
+def test_short_passages_and_copies_of_short_documents_go(spark):
+    # Made-up lines.
+    pair = "\n".join(" ".join(f"{c}{i}" for i in range(30)) for c in "pq")
+    texts = [f"a\n{pair}\nb", f"c\nd\n{pair}", "one line", "one line\n", "x\n\ny", "x\ny", "x\nz", f"one line\n{pair[:60]}", pair]
+    docs = spark.createDataFrame([(i, t, None, None, 0, 0, "r", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.n_removed for r in line_runs.drop_repeated_lines(docs).collect()}
+    assert got == {0: 0, 1: 2, 2: 0, 3: 1, 4: 0, 5: 2, 6: 0, 7: 0, 8: 2}
+
+
 def test_fingerprints_estimate_likeness_and_lead_to_pairs(spark):
     docs = odd_documents(spark)
     prints = {r.doc_id: r.signature for r in minhash.fingerprints(docs).collect()}
