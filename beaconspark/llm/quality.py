@@ -121,14 +121,12 @@ def _source() -> Column:
     return F.to_json(F.struct("lang", "source"))
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """Name each row's group: language and source, or a wider one where those are few."""
-    named = rows.withColumns({"_s": _source(), "_l": F.to_json(F.struct("lang"))})
-    counts = named.groupBy("_s", "_l").count()
+def _groups(rows: DataFrame) -> DataFrame:
+    """The group that judges each language and source (``_s``): their own, or a wider one where their documents are few."""
+    counts = rows.groupBy("_s", "_l").count()
     langs = counts.groupBy("_l").agg(F.sum("count").alias("_n"))
-    groups = counts.join(langs, "_l").select("_s", F.when(F.col("count") >= MIN_GROUP, F.col("_s")).when(
-        F.col("_n") >= MIN_GROUP, F.col("_l")).otherwise("all").alias("group"))
-    return named.join(groups, "_s").drop("_l")
+    return settled(counts.join(langs, "_l").select("_s", "_l", F.when(F.col("count") >= MIN_GROUP, F.col("_s")).when(
+        F.col("_n") >= MIN_GROUP, F.col("_l")).otherwise("all").alias("group")), "quality")
 
 
 def robust_estimates(statistics: DataFrame) -> DataFrame:
@@ -136,18 +134,27 @@ def robust_estimates(statistics: DataFrame) -> DataFrame:
 
     ``statistics`` comes from :func:`text_statistics`; rows without words are left out.
     """
-    vectors = settled(_grouped(statistics.where("n_words > 0").withColumns(_vector())), "quality")
+    # The names of languages begin unlike those of sources, so a null source is not taken for its whole language.
+    named = statistics.where("n_words > 0").withColumns(_vector()).select(
+        _source().alias("_s"), F.concat(F.lit("all "), F.to_json(F.struct("lang"))).alias("_l"), *VECTOR)
+    groups = _groups(named)
+    # A wider group is fitted to all its documents, also those of sources that have their own estimates.
+    members = groups.select("_s", F.explode(F.array("_s", "_l", F.lit("all"))).alias("group")).join(
+        groups.select("group").distinct(), "group", "left_semi")
+    vectors = settled(named.join(members, "_s").select("group", *VECTOR), "quality")
     # Start from the documents of each group nearest to its medians, in units of the floors.
-    middle = vectors.groupBy("group").agg(*(F.percentile_approx(a, 0.5, 1000).alias(f"m{i}") for i, a in enumerate(VECTOR)))
+    # What is joined by group is written first: Spark then knows that it is small and leaves large groups where they are.
+    middle = settled(vectors.groupBy("group").agg(
+        *(F.percentile_approx(a, 0.5, 1000).alias(f"m{i}") for i, a in enumerate(VECTOR))), "quality")
     near = reduce(add, (F.pow((F.col(a) - F.col(f"m{i}")) / s, 2) for i, (a, s) in enumerate(VECTOR.items())))
     ranked = vectors.join(middle, "group").withColumn("d", near).select("group", "d", *VECTOR)
     for _ in range(STEPS):
-        bound = ranked.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("bound"))
+        bound = settled(ranked.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("bound")), "quality")
         estimates = settled(_estimates(ranked.join(bound, "group").where("d <= bound")), "quality")
         ranked = vectors.join(estimates, "group").withColumn("d", _distance()).select("group", "d", *VECTOR)
     # The floors already widen the spread, so distances are only ever scaled down.
     scale = ranked.groupBy("group").agg(F.greatest(F.percentile_approx("d", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale"))
-    return settled(vectors.select("_s", "group").distinct().join(estimates, "group").join(scale, "group"), "quality")
+    return settled(groups.select("_s", "group").join(estimates, "group").join(scale, "group"), "quality")
 
 
 def _judged(statistics: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -23,6 +23,16 @@ def test_outliers_of_a_source_are_rejected(spark):
     assert sound.columns == docs.columns and sound.count() == len(good)
 
 
+def test_small_sources_are_judged_by_their_whole_language(spark):
+    # Made-up prose and made-up shouting; the last language has few documents and is judged by all.
+    good = [(i, prose(i, 120 + i), "en", ["s1", None][i % 2], 0, 0, "r", 1) for i in range(500)]
+    shout = lambda i: prose(i, 150).upper().replace(" ", "!! ")
+    bad = [(1000 + i, shout(i), ["en", "de"][i % 2], "s2", 0, 0, "r", 1) for i in range(40)]
+    few = [(2000 + i, prose(i, 130), ["en", "de"][i % 2], "s3", 0, 0, "r", 1) for i in range(6)]
+    kept = quality.quality_verdicts(spark.createDataFrame(good + bad + few, SCHEMA)).where("kept").collect()
+    assert sorted(r.doc_id for r in kept) == [r[0] for r in good + few]
+
+
 def test_text_statistics_of_odd_texts(spark):
     docs = odd_documents(spark)
     got = {r.doc_id: r for r in quality.quality_verdicts(docs).collect()}
