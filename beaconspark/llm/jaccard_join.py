@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.llm.components import components
+from beaconspark.llm.hub_pairs import linked_pairs
 from beaconspark.llm.minhash import minima, shingles
 from beaconspark.llm.rolling import mix, slices
 from beaconspark.llm.tables import documents, settled
 
 ORDERS = 4
 KEYS = 24
-BLOCK = 256         # sets that are compared in one piece
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -56,42 +56,6 @@ def _tokens(frames: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFrame
         yield pd.DataFrame(rows, columns=["doc_id", "tokens"])
 
 
-class _Block:
-    """Sets laid end to end, so that one set is compared with all of them in one pass."""
-
-    def __init__(self, rows: Iterable, vocabulary: np.ndarray):
-        self.ids = [r["doc_id"] for r in rows]
-        sets = [np.searchsorted(vocabulary, np.frombuffer(r["tokens"], np.uint64)) for r in rows]
-        self.size = np.array([len(s) for s in sets])
-        self.start = np.concatenate([[0], np.cumsum(self.size)[:-1]])
-        self.tokens, self.sets = np.concatenate(sets), sets
-        self.held = np.zeros(len(vocabulary), dtype=np.int64)
-
-    def linked(self, tokens: np.ndarray, percent: int) -> np.ndarray:
-        self.held[tokens] = 1
-        common = np.add.reduceat(self.held[self.tokens], self.start)
-        self.held[tokens] = 0
-        return 100 * common >= percent * (len(tokens) + self.size - common)
-
-
-def _compare(frames: Iterable[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Links between two blocks that share a hub; sets linked to the hub need no links among themselves."""
-    for frame in frames:
-        links = []
-        for hub, hub_tokens, same, left, right in frame.itertuples(index=False, name=None):
-            every = np.unique(np.concatenate([np.frombuffer(t, np.uint64) for t in (hub_tokens, *(r["tokens"] for r in (*left, *right)))]))
-            a, b = _Block(left, every), _Block(right, every)
-            centre = np.searchsorted(every, np.frombuffer(hub_tokens, np.uint64))
-            near_a, near_b = a.linked(centre, percent), b.linked(centre, percent)
-            if same:
-                links += [(hub, a.ids[i]) for i in np.flatnonzero(near_a) if a.ids[i] != hub]
-            for i in np.flatnonzero(~near_a):
-                links += [(a.ids[i], b.ids[j]) for j in np.flatnonzero(b.linked(a.sets[i], percent)) if a.ids[i] != b.ids[j]]
-            for j in np.flatnonzero(~near_b) if not same else ():
-                links += [(b.ids[j], a.ids[i]) for i in np.flatnonzero(a.linked(b.sets[j], percent) & near_a)]
-        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, set size and component of every row of ``docs``.
 
@@ -113,16 +77,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     tokens = settled(texts.mapInPandas(lambda frames: _tokens(frames, words), "doc_id long, tokens binary"
                                        ).dropDuplicates(["doc_id"]), "jaccard_join")
-    # Groups around a hub are cut into blocks, and the blocks meet each other.
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = settled(members.join(sizes, "hub").join(tokens, "doc_id").groupBy(
-        "hub", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("doc_id", "tokens")).alias("sets")), "jaccard_join")
-    other = blocks.select("hub", F.col("block").alias("other"), F.col("sets").alias("others"))
-    met = blocks.join(other, "hub").where("block <= other").join(
-        tokens.select(F.col("doc_id").alias("hub"), F.col("tokens").alias("hub_tokens")), "hub")
-    links = met.select("hub", "hub_tokens", (F.col("block") == F.col("other")).alias("same"), "sets", "others").mapInPandas(
-        lambda frames: _compare(frames, percent), "a long, b long")
+    links = linked_pairs(members, tokens, percent / 100).select("a", "b")
     named = components(links).withColumnRenamed("id", "first")
     # From sets back to documents: only sets with copies or links have another name than the document's own.
     names = sets.join(named, F.col("doc_id") == F.col("first"), "left").where("copies > 1 OR component IS NOT NULL").select(

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconspark.llm.hub_pairs import linked_pairs
 from beaconspark.llm.rolling import RunHash, slices, word_hashes
-from beaconspark.llm.tables import documents, settled
+from beaconspark.llm.tables import WORD, documents, settled
 
 SHINGLE = 5
 FUNCTIONS = 64
@@ -70,31 +71,33 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """Documents beside an earlier one that shares at least ``similar`` of their shingles.
 
-    Signatures are cut into bands; each document meets the smallest ``doc_id``
-    with an equal band, so a group of any size costs one pair per member and
-    band. The Jaccard similarity of each pair is then taken from the texts.
-    Texts without words are near nothing.
+    Signatures are cut into bands, and documents with an equal band form a group
+    around its smallest ``doc_id``. Members similar to that one are paired with
+    it alone, the others with every member they are similar to. Equal texts are
+    compared once; later ones are paired with the first. Texts without words are
+    near nothing.
     """
     rows = FUNCTIONS // BANDS
-    prints = settled(fingerprints(docs), "minhash").where(F.array_max("signature") < 0xFFFFFFFF)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    named = settled(texts.where(F.col("text").rlike(WORD)).select("doc_id", F.sha2("text", 256).alias("content")), "minhash")
+    firsts = named.groupBy("content").agg(F.min("doc_id").alias("near_id"))
+    copies = named.join(firsts, "content").where("doc_id > near_id").select("doc_id", "near_id", F.lit(1.0).alias("jaccard"))
+    single = texts.join(firsts.select(F.col("near_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    prints = settled(fingerprints(single), "minhash").where(F.array_max("signature") < 0xFFFFFFFF)
     bands = prints.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(F.slice("signature", b * rows + 1, F.lit(rows))))).alias("band", "key"))
-    first = bands.groupBy("band", "key").agg(F.min("doc_id").alias("near_id"), F.max("doc_id").alias("last")).where("near_id < last")
-    pairs = bands.join(first, ["band", "key"]).where("doc_id > near_id").select("doc_id", "near_id").distinct()
+    first = bands.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
+    members = settled(bands.join(first, ["band", "key"]).select("hub", "doc_id").distinct(), "minhash")
 
-    def overlap(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            shares = []
-            for a, b in zip(frame["text"], frame["near_text"], strict=True):
-                x, y = (np.unique(shingles([t.encode()], SHINGLE)[0]) for t in (a, b))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                shares.append(both / (len(x) + len(y) - both))
-            yield frame[["doc_id", "near_id"]].assign(jaccard=shares)
-
-    texts = docs.select("doc_id", "text")
-    near = texts.withColumnsRenamed({"doc_id": "near_id", "text": "near_text"})
-    return pairs.join(texts, "doc_id").join(near, "near_id").select("doc_id", "near_id", "text", "near_text").mapInPandas(
-        overlap, "doc_id long, near_id long, jaccard double").where(F.col("jaccard") >= similar)
+            yield frame[["doc_id"]].assign(tokens=[np.unique(shingles([t.encode()], SHINGLE)[0]).tobytes() for t in frame["text"]])
+
+    sets = settled(single.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(
+        tokens, "doc_id long, tokens binary").dropDuplicates(["doc_id"]), "minhash")
+    near = linked_pairs(members, sets, similar).select(
+        F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("near_id"), "jaccard")
+    return near.union(copies).distinct()
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:

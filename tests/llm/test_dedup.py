@@ -108,6 +108,15 @@ def test_fingerprints_estimate_likeness_and_lead_to_pairs(spark):
     assert pairs == {(1, 0), (2, 0)}
 
 
+def test_near_copies_among_pages_of_one_template_are_paired(spark):
+    # Made-up pages: pages of a pair share 82 percent, others 74 percent, all through one template.
+    part = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    texts = [f"{part('t', 855)} {part(f'p{i // 2}', 50)} {part(f'c{i}', 99)}" for i in range(80)]
+    docs = spark.createDataFrame([(i, t, None, None, 0, 0, "r", 1) for i, t in enumerate(texts)], SCHEMA)
+    pairs = {(r.doc_id, r.near_id) for r in minhash.near_duplicates(docs).collect()}
+    assert pairs == {(i + 1, i) for i in range(0, 80, 2)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (automaton_dedup.drop_repeated_passages(none), suffix_dedup.drop_repeated_bytes(none), minhash.fingerprints(none),
