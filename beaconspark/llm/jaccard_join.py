@@ -3,14 +3,16 @@
 A token order here is a hash function, and a set's first token under it is the
 one with the smallest hash. Two sets with similarity s have the same first
 token under an order with probability s. A key holds the first tokens under
-four orders, so sets only meet if they agree in all four; 24 such keys per set
-leave a pair at the threshold apart with a chance below one in ten million.
+several orders, so sets only meet if they agree in all of them; each set has so
+many keys that a pair at the threshold stays apart with a chance below one in
+ten million.
 Sets that meet are compared exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,28 +22,39 @@ from pyspark.sql import functions as F
 
 from beaconspark.llm.components import components
 from beaconspark.llm.hub_pairs import linked_pairs
-from beaconspark.llm.minhash import minima, shingles
+from beaconspark.llm.minhash import MOST_FUNCTIONS, minima, shingles
 from beaconspark.llm.rolling import mix, slices
 from beaconspark.llm.tables import documents, settled
 
-ORDERS = 4
-KEYS = 24
+ORDERS = 4          # first tokens in a key; fewer where that would take too many keys
+MISSED = 1e-7       # chance that a pair at the threshold shares no key
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+def filter_size(percent: int) -> tuple[int, int]:
+    """How many keys a set has, and how many orders a key, to find pairs of ``percent`` similarity."""
+    for orders in range(ORDERS, 0, -1):
+        agree = (percent / 100) ** orders
+        keys = 1 if agree >= 1 else math.ceil(math.log(MISSED) / math.log1p(-agree))
+        if keys * orders <= MOST_FUNCTIONS:
+            return keys, orders
+    raise ValueError(f"a similarity of {percent} percent is too low to filter by")
+
+
 def _sets(frame: pd.DataFrame, words: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     for ids, texts in slices(frame["doc_id"], frame["text"], 1 << 20):
         yield ids, *shingles([t.translate(_LOWER) for t in texts], words)
 
 
-def _keys(frames: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+def _keys(frames: Iterable[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
     """Size, digest and filter keys of each document's set."""
+    keys, orders = filter_size(percent)
     for frame in frames:
         rows = []
         for ids, hashes, bounds in _sets(frame, words):
-            first = minima(hashes, bounds, ORDERS * KEYS).astype(np.uint64).reshape(len(ids), KEYS, ORDERS)
-            key = np.broadcast_to(np.arange(KEYS, dtype=np.uint64), (len(ids), KEYS))
-            for k in range(ORDERS):
+            first = minima(hashes, bounds, orders * keys).astype(np.uint64).reshape(len(ids), keys, orders)
+            key = np.broadcast_to(np.arange(keys, dtype=np.uint64), (len(ids), keys))
+            for k in range(orders):
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + first[:, :, k])
             for i, doc in enumerate(ids):
                 tokens = np.unique(hashes[bounds[i]:bounds[i + 1]])
@@ -66,7 +79,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     as one document. Equal sets are compared once, whatever their number.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    found = settled(rows.mapInPandas(lambda frames: _keys(frames, words),
+    found = settled(rows.mapInPandas(lambda frames: _keys(frames, words, percent),
                                      "doc_id long, n long, content binary, keys array<long>"), "jaccard_join")
     sets = found.where("n > 0 AND doc_id IS NOT NULL").groupBy("content").agg(
         F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

@@ -23,9 +23,12 @@ SHINGLE = 5
 FUNCTIONS = 64
 BANDS = 16
 SIMILAR = 0.8
+MOST_FUNCTIONS = 2048
+# Two draws, so that the first 256 functions and with them all signatures stay the same.
 _random = np.random.default_rng(11)
-_FACTORS = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TERMS = _random.integers(0, 2**63, 256, dtype=np.uint64)
+_drawn = [_random.integers(0, 2**63, (2, n), dtype=np.uint64) for n in (256, MOST_FUNCTIONS - 256)]
+_FACTORS, _TERMS = np.concatenate(_drawn, axis=1)
+_FACTORS = _FACTORS * np.uint64(2) + np.uint64(1)
 
 
 def shingles(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:

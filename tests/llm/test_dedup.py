@@ -81,6 +81,12 @@ def test_components_equal_brute_force(spark):
     assert name[2] == 0
 
 
+def test_filter_misses_few_pairs_at_every_threshold():
+    for percent in range(1, 101):
+        keys, orders = jaccard_join.filter_size(percent)
+        assert (1 - (percent / 100) ** orders) ** keys <= 1.0001e-7
+
+
 def test_runs_of_lines_go_from_later_documents(spark):
     # Made-up lines.
     shared, long_line = "l1\nl2\n\nl3\nl4", " ".join(f"v{i}" for i in range(60))
