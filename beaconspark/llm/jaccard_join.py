@@ -6,7 +6,8 @@ token under an order with probability s. A key holds the first tokens under
 several orders, so sets only meet if they agree in all of them; each set has so
 many keys that a pair at the threshold stays apart with a chance below one in
 ten million.
-Sets that meet are compared exactly.
+How many of all orders give two sets the same first token also shows which of
+those that met need comparing; these are compared exactly.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconspark.llm.components import components
-from beaconspark.llm.hub_pairs import linked_pairs
+from beaconspark.llm.bbit_minhash import estimate, leeway, pack
 from beaconspark.llm.minhash import MOST_FUNCTIONS, minima, shingles
 from beaconspark.llm.rolling import mix, slices
+from beaconspark.llm.set_links import link_groups
 from beaconspark.llm.tables import documents, settled
+from beaconspark.operators.joins import fits
 
 ORDERS = 4          # first tokens in a key; fewer where that would take too many keys
 MISSED = 1e-7       # chance that a pair at the threshold shares no key
+MOST_IDS = 4_000_000        # that are broadcast to pick documents from a scan
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -47,19 +50,20 @@ def _sets(frame: pd.DataFrame, words: int) -> Iterator[tuple[list, np.ndarray, n
 
 
 def _keys(frames: Iterable[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
-    """Size, digest and filter keys of each document's set."""
+    """Size, digest, filter keys and packed first tokens of each document's set."""
     keys, orders = filter_size(percent)
     for frame in frames:
         rows = []
         for ids, hashes, bounds in _sets(frame, words):
-            first = minima(hashes, bounds, orders * keys).astype(np.uint64).reshape(len(ids), keys, orders)
+            tokens = minima(hashes, bounds, orders * keys)
+            first, packed = tokens.astype(np.uint64).reshape(len(ids), keys, orders), pack(tokens).view(np.int64)
             key = np.broadcast_to(np.arange(keys, dtype=np.uint64), (len(ids), keys))
             for k in range(orders):
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + first[:, :, k])
             for i, doc in enumerate(ids):
                 tokens = np.unique(hashes[bounds[i]:bounds[i + 1]])
-                rows.append((doc, len(tokens), hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), key[i].view(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "n", "content", "keys"])
+                rows.append((doc, len(tokens), hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), key[i].view(np.int64), packed[i]))
+        yield pd.DataFrame(rows, columns=["doc_id", "n", "content", "keys", "sketch"])
 
 
 def _tokens(frames: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
@@ -80,18 +84,24 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     found = settled(rows.mapInPandas(lambda frames: _keys(frames, words, percent),
-                                     "doc_id long, n long, content binary, keys array<long>"), "jaccard_join")
+                                     "doc_id long, n long, content binary, keys array<long>, sketch array<long>"), "jaccard_join")
     sets = found.where("n > 0 AND doc_id IS NOT NULL").groupBy("content").agg(
-        F.min_by("keys", "doc_id").alias("keys"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        F.min_by(F.struct("keys", "sketch"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).select(
+        "content", "doc_id", "copies", "s.*")
     sets = settled(sets, "jaccard_join")
     keyed = sets.select("doc_id", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    members = settled(keyed.join(hubs.select("key", "hub"), "key").select("hub", "doc_id").distinct(), "jaccard_join")
-    texts = rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    tokens = settled(texts.mapInPandas(lambda frames: _tokens(frames, words), "doc_id long, tokens binary"
-                                       ).dropDuplicates(["doc_id"]), "jaccard_join")
-    links = linked_pairs(members, tokens, percent / 100).select("a", "b")
-    named = components(links).withColumnRenamed("id", "first")
+    members = keyed.join(hubs.select("key", "hub"), "key").select("hub", "doc_id").distinct()
+
+    def fetch(ids: DataFrame) -> DataFrame:
+        wanted = F.broadcast(ids) if fits(ids, MOST_IDS) else ids
+        return rows.join(wanted, "doc_id", "left_semi").mapInPandas(
+            lambda frames: _tokens(frames, words), "doc_id long, tokens binary").dropDuplicates(["doc_id"])
+
+    functions, similar = math.prod(filter_size(percent)), percent / 100
+    margin = leeway(similar, functions)
+    named = link_groups(members, sets.select("doc_id", "sketch"), fetch, lambda a, b: estimate(a, b, functions) + margin,
+                        similar).withColumnRenamed("id", "first")
     # From sets back to documents: only sets with copies or links have another name than the document's own.
     names = sets.join(named, F.col("doc_id") == F.col("first"), "left").where("copies > 1 OR component IS NOT NULL").select(
         "content", F.coalesce("component", "doc_id").alias("component"))
