@@ -20,12 +20,22 @@ from beaconspark.schemas import TEXT_FIELDS
 
 # The text is parsed as the first of two elements of an array. Anything after the
 # value then breaks the array or changes its length, where a parser given the bare
-# text would stop after the first value and ignore the rest.
+# text would stop after the first value and ignore the rest. The second element
+# holds a digest of the text, so a text cannot bring its own end of the array.
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _digest(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _framed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(',{"~end":1}]'))
+    return F.concat(F.lit("["), text, F.lit(',{"~end":"'), _digest(text), F.lit('"}]'))
+
+
+def _first_of(framed: Column, text: Column) -> Column:
+    whole = (F.size(framed) == 2) & (F.get(framed, F.lit(1))["~end"] == _digest(text))
+    return F.when(whole, F.get(framed, F.lit(0)))
 
 
 # Every log field is read as text so that quoted numbers, numbers and strings all
@@ -39,9 +49,9 @@ def parse_framed(value: Column | str) -> Column:
     return F.from_json(_framed(value), f"array<struct<{_RECORD_DDL}>>", _STRICT)
 
 
-def record_of(framed: Column) -> Column:
-    """Struct of the log fields as text, or null unless the value was exactly one JSON object."""
-    return F.when((F.size(framed) == 2) & (F.get(framed, F.lit(1))["~end"] == "1"), F.get(framed, F.lit(0)))
+def record_of(framed: Column, value: Column | str) -> Column:
+    """Struct of the log fields as text, or null unless ``value`` was exactly one JSON object."""
+    return _first_of(framed, F.col(value) if isinstance(value, str) else value)
 
 
 def event_millis(parsed: Column, value: Column) -> Column:
@@ -62,33 +72,33 @@ _STRING_TYPES = ("STRING", "VOID")
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "VOID")
 
 
-def body_variant(body: Column | str) -> Column:
+_BODY_FIELDS = {"id": "string", "name": "string", "movie_name": "string", "year": "bigint"}
+_BODY_DDL = ", ".join(f"`{name}`: variant" for name in _BODY_FIELDS) + ", `~end`: string"
+
+
+def parse_body(body: Column | str) -> Column:
+    """The framed body with the collection's fields as variants; :func:`body_of` takes the body out.
+
+    Other fields are skipped, whatever they hold.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    framed = F.try_parse_json(_framed(body))
-    whole = F.try_variant_get(framed, "$[1]['~end']", "int").isNotNull() & F.try_variant_get(framed, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+    return F.from_json(_framed(body), f"array<struct<{_BODY_DDL}>>", _STRICT)
 
 
-def _json_type(variant: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
+def body_of(framed: Column, body: Column | str) -> Column:
+    """Struct of the fields, or null unless ``body`` was exactly one JSON object."""
+    return _first_of(framed, F.col(body) if isinstance(body, str) else body)
 
 
-def body_is_accepted(variant: Column) -> Column:
+def body_is_accepted(parsed: Column) -> Column:
     """True when the body is an object with string/null text fields and integer/null year."""
-    is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
-    ok = is_object
-    for field in ("id", "name", "movie_name"):
-        kind = _json_type(variant, field)
-        ok = ok & (kind.isNull() | kind.isin(*_STRING_TYPES))
-    kind = _json_type(variant, "year")
-    return ok & (kind.isNull() | kind.isin(*_INTEGER_TYPES))
+    ok = parsed.isNotNull()
+    for name, kind in _BODY_FIELDS.items():
+        found = F.schema_of_variant(parsed[name])
+        ok = ok & (found.isNull() | found.isin(*(_STRING_TYPES if kind == "string" else _INTEGER_TYPES)))
+    return ok
 
 
-def body_fields(variant: Column) -> dict[str, Column]:
+def body_fields(parsed: Column) -> dict[str, Column]:
     """The typed body fields of an accepted body."""
-    return {
-        "id": F.try_variant_get(variant, "$.id", "string"),
-        "name": F.try_variant_get(variant, "$.name", "string"),
-        "movie_name": F.try_variant_get(variant, "$.movie_name", "string"),
-        "year": F.try_variant_get(variant, "$.year", "bigint"),
-    }
+    return {name: F.try_variant_get(parsed[name], "$", kind) for name, kind in _BODY_FIELDS.items()}

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.operators import dau_table, dedup, seen
-from beaconspark.sources.keyed_table import KeyedAppend, write_batch_folder
+from beaconspark.sources.batch_folders import write_batch_folder
+from beaconspark.sources.keyed_table import KeyedAppend
 from beaconspark.sources.tables import write_by_date, write_table
 
 

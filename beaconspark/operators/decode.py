@@ -30,7 +30,7 @@ def mark_records(raw: DataFrame, value: str = "value") -> DataFrame:
     projections read, instead of an expression that each would evaluate again.
     """
     framed = raw.select("*", F.inline(F.array(F.struct(parse_framed(value).alias(_FRAMED)))))
-    parsed = framed.withColumn(_PARSED, record_of(F.col(_FRAMED))).drop(_FRAMED)
+    parsed = framed.withColumn(_PARSED, record_of(F.col(_FRAMED), value)).drop(_FRAMED)
     parsed = parsed.withColumn(_TS, event_millis(F.col(_PARSED), F.col(value)))
     ok = F.col(_PARSED)["mid"].isNotNull() & F.col(_TS).isNotNull()
     return parsed.withColumn(_OK, F.coalesce(ok, F.lit(False)))

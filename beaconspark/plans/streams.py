@@ -16,6 +16,9 @@ that ``dau_stream_job`` advances, as they would beside a running job.
 
 from __future__ import annotations
 
+import time
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,8 @@ from beaconspark.operators import reports, seen
 from beaconspark.plans.ingest import PARSED_RECORDS_SQL
 from beaconspark.schemas import MOVIE_ACTION, SEEN_STORED, TOPIC_RECORD
 from beaconspark.session import deployment_dir
-from beaconspark.sources.stream import read_table_stream
+from beaconspark.sources.batch_folders import checkpoint_has_progress
+from beaconspark.sources.stream import is_folder, read_log_stream, read_table_stream
 from beaconspark.sources.tables import read_dau, read_table, table_path
 from beaconspark.streaming import dau_job, state_dedup
 from beaconspark.streaming.doc_stream import (CollectionStream, start_collection_stream, start_record_copy,
@@ -102,14 +106,46 @@ FROM (SELECT MID, min(LOGDATE) AS first_date, bool_or(LOGDATE = '2026-03-02') AS
 """
 
 
-def stream_resume(spark: SparkSession, root: str) -> DataFrame:
-    """The DAU table after a run, a restart from the same checkpoint, and a refused fresh start."""
-    paths = run_dau_job(spark, root)
-    records = _records(spark, root)
+def _arrivals(spark: SparkSession, root: str, out: str, files: int = 4) -> DataFrame:
+    """The topic as a stream of several files in the order of arrival, one file per micro-batch.
+
+    The files are written once for a deployment.
+    """
+    landing = f"{out}/arrivals"
+    if not is_folder(spark, f"{landing}/done"):
+        records = read_table(spark, root, "startup_json", TOPIC_RECORD)
+        records.repartitionByRange(files, "arrived").write.mode("overwrite").parquet(f"{landing}/records")
+        spark.range(0).write.parquet(f"{landing}/done")
+    return read_log_stream(spark, "parquet", f"{landing}/records", max_files_per_trigger=1, schema=TOPIC_RECORD)
+
+
+def _stop_after_a_batch(query) -> None:
+    """Stop a running query once it has committed a batch, wherever it is in the next one."""
+    while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
+        time.sleep(0.1)
+    query.stop()
+    if query.exception():
+        raise query.exception()
+
+
+def _interrupted_job(spark: SparkSession, root: str, job: str, between=None) -> dau_job.DauStreamPaths:
+    """Run the DAU job, stop it with input left, call ``between``, and resume it to the end of its input."""
+    paths = dau_job.DauStreamPaths(deployment_dir(spark, job, root))
+    records, base = _arrivals(spark, root, paths.root), read_dau(spark, table_path(root, "dau_store"))
+    if not checkpoint_has_progress(spark, paths.checkpoint):
+        _stop_after_a_batch(dau_job.start_dau_stream(records, paths, base=base, trigger={"processingTime": "0 seconds"}))
+    if between:
+        between(spark, paths)
     _run(dau_job.start_dau_stream(records, paths, trigger=DRAIN))
+    return paths
+
+
+def stream_resume(spark: SparkSession, root: str) -> DataFrame:
+    """The DAU table after the job was stopped with input left and resumed; a fresh start on it is refused."""
+    paths = _interrupted_job(spark, root, "stream_resume")
     fresh = dau_job.DauStreamPaths(paths.root, checkpoint_dir=paths.root + "-fresh-checkpoint")
     try:
-        dau_job.start_dau_stream(records, fresh, trigger=DRAIN)
+        dau_job.start_dau_stream(_arrivals(spark, root, paths.root), fresh, trigger=DRAIN)
     except dau_job.FreshCheckpointOnStartedTable:
         pass
     else:
@@ -117,6 +153,34 @@ def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     return dau_job.read_table(spark, paths)
 
 
+def dau_stream_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The DAU table of a job whose batches were compacted while it had input left, and again at the end."""
+    paths = _interrupted_job(spark, root, "dau_stream_compact", dau_job.compact)
+    dau_job.compact(spark, paths)
+    return dau_job.read_table(spark, paths)
+
+
+def dau_stream_first_start(spark: SparkSession, root: str, starting: datetime = datetime(2026, 3, 4, tzinfo=UTC)) -> DataFrame:
+    """The DAU table of a job first started at ``starting`` on a topic already in use.
+
+    Records that arrived earlier are never read; later ones are, however old
+    their event time. A later call reads on from the stored position.
+    """
+    paths = dau_job.DauStreamPaths(deployment_dir(spark, f"dau_first_start-{starting.timestamp():.0f}", root))
+    base = read_dau(spark, table_path(root, "dau_store"))
+    _run(dau_job.start_dau_stream(_records(spark, root), paths, base=base, trigger=DRAIN, starting=starting))
+    return dau_job.read_table(spark, paths)
+
+
+# The device-days of the table; which record of a device-day is kept may depend on batching.
+FIRST_START_KEYS_SQL = PARSED_RECORDS_SQL + """
+SELECT MID, LOGDATE FROM dau_store
+UNION SELECT json_extract_string(j, '$.mid'), strftime(epoch_ms(ts_ms), '%Y-%m-%d')
+FROM q JOIN startup_json USING (rec_id)
+WHERE has_mid AND ts_ms IS NOT NULL AND arrived >= TIMESTAMP '2026-03-04'
+"""
+
+
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows in and rows kept for each micro-batch of the DAU stream job."""
     return dau_job.batch_counts(spark, run_dau_job(spark, root))

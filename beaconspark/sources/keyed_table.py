@@ -1,9 +1,9 @@
 """Tables where the first row per key wins, stored as one folder per batch.
 
 Such a table is a folder of batch partitions, ``batch_id=<b>/<date>=<d>``,
-plus an optional ``batch_id=-1`` base holding the rows the table started with.
-Readers take every folder; a writer only ever overwrites its own batch's
-folder, so a replayed batch rewrites the same rows.
+plus an optional ``batch_id=-1`` base holding the rows the table started with
+(see :mod:`beaconspark.sources.batch_folders`). A writer only ever overwrites
+its own batch's folder, so a replayed batch rewrites the same rows.
 
 Stream jobs decide the new rows of a micro-batch in the state store and hand
 them to :meth:`KeyedAppend.write_batch`. Batch jobs use :meth:`KeyedAppend.append`,
@@ -27,52 +27,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from beaconspark import schemas
 from beaconspark.operators.dedup import TIE_BREAK, first_per_key
 from beaconspark.operators.joins import fits
+from beaconspark.sources.batch_folders import BASE_BATCH, BATCH_COL, compact, list_batches, live_list, read_live
 from beaconspark.sources.tables import dates_of
 
-BATCH_COL = "batch_id"
-BASE_BATCH = -1
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def list_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids stored under ``path``."""
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(BATCH_COL + "="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
-    """True once a batch was planned, even if the job died before committing it.
-
-    Spark runs such a batch again under the same number, so its folders are overwritten.
-    """
-    offsets = f"{checkpoint.rstrip('/')}/offsets"
-    if not _exists(spark, offsets):
-        return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(offsets)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(not s.getPath().getName().startswith(".") for s in fs.listStatus(hpath))
-
 
 @dataclass
 class KeyedAppend:
@@ -93,27 +54,26 @@ class KeyedAppend:
 
     def stored(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Rows of the base and of batches before ``before`` (all when ``None``)."""
-        if not list_batches(spark, self.path):
-            return spark.createDataFrame([], self.schema).withColumn(BATCH_COL, F.lit(0).cast("int"))
-        df = spark.read.schema(self._schema_with_batch()).option("basePath", self.path).parquet(self.path)
+        df = read_live(spark, self.path, self.schema)
         if before is not None:
             df = df.where(F.col(BATCH_COL) < F.lit(before))
         return df
 
-    def _schema_with_batch(self):
-        return T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COL, T.IntegerType())])
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: every stored row, bookkeeping columns dropped."""
         return self.stored(spark).select(*self.columns)
 
     def next_batch(self, spark: SparkSession) -> int:
         """The id a batch job appends under: one past the last stored batch."""
-        return max([b for b in list_batches(spark, self.path)] + [BASE_BATCH]) + 1
+        return max(BASE_BATCH, live_list(spark, self.path).through, *list_batches(spark, self.path)) + 1
+
+    def compact(self, spark: SparkSession, through: int, everything: bool = False) -> bool:
+        """Merge the folders of the batches up to ``through`` into few files per date."""
+        return compact(spark, self.path, self.schema, through, self.date_col, everything)
 
     def is_started(self, spark: SparkSession) -> bool:
         """True once any micro-batch has written to the table."""
-        return any(b >= 0 for b in list_batches(spark, self.path))
+        return self.next_batch(spark) > 0
 
     def seed(self, spark: SparkSession, rows: DataFrame) -> None:
         """Write the rows the table starts with, once, as its base."""
@@ -182,19 +142,6 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how)
 
 
-def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite one batch's folder of a side output (rejects, counts, previews)."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
-
-
-def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Every batch folder of a side output, with its ``batch_id``."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.IntegerType())])
-    if not list_batches(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(path)
-
-
 def DauTable(path: str) -> KeyedAppend:
     """The DAU table in this layout: key ``(MID, LOGDATE)``, earliest ``TS`` wins.
 

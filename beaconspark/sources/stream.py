@@ -10,12 +10,15 @@ one.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.schemas import TOPIC_RECORD
 
 START_TOPIC = "app_startup"
+EARLIEST, LATEST = "earliest", "latest"
 
 
 def read_log_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
@@ -48,6 +51,29 @@ def read_log_stream(spark: SparkSession, fmt: str = "kafka", path: str | None =
     return reader.format(fmt).load(path)
 
 
+def first_start(spark: SparkSession, folder: str, starting: str | datetime = LATEST) -> datetime | None:
+    """The arrival time from which a deployment reads, decided at its first start; None for all records.
+
+    ``starting`` is ``latest`` (now), ``earliest`` or a time (without a zone: UTC).
+    The decision is stored in ``folder`` as the name of an empty file, which
+    appears in one step. Later calls return it, whatever they ask for.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(conf)
+    stored = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    named = next((n for n in sorted(stored) if not n.startswith(".")), None)
+    if named is None:
+        if isinstance(starting, datetime):
+            named = str(round((starting if starting.tzinfo else starting.replace(tzinfo=UTC)).timestamp() * 1e6))
+        elif starting in (EARLIEST, LATEST):
+            named = EARLIEST if starting == EARLIEST else str(round(datetime.now(UTC).timestamp() * 1e6))
+        else:
+            raise ValueError(f"a stream starts at {EARLIEST!r}, {LATEST!r} or a time, not {starting!r}")
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{named}"), False).close()
+    return None if named == EARLIEST else datetime.fromtimestamp(int(named) / 1e6, UTC)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True for a folder in whatever file system ``path`` names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

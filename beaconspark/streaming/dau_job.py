@@ -1,35 +1,33 @@
 """The DAU stream job: raw start-up records to the stored DAU table.
 
 One streaming query per deployment. Each micro-batch carries two kinds of rows
-into ``foreachBatch``:
-
-* ``state`` rows from a streaming aggregation keyed by ``(MID, LOGDATE)``: the
-  device-day's winning row under (batch time, ``TS``, tie-break fields) and its
-  first and last batch times. The stored rows the table started with enter the
-  same state, through a second stream source over the table's base partition,
-  with the earliest possible time, so they always win. A device-day is new in
-  a batch exactly when all its rows so far arrived in that batch.
-* ``raw`` rows: every record of the batch with its validity and decoded fields.
+into ``foreachBatch``: every record of the batch, with its validity and decoded
+fields, and for each device-day that received rows its total so far, from the
+state store (see :mod:`beaconspark.streaming.state_dedup`). The stored rows the
+table started with are counted too, through a second stream source over the
+table's base partition, so their device-days are never new.
 
 The writer appends the new device-days to ``table/batch_id=<b>/LOGDATE=<d>``,
 and writes beside them the seen set (``seen``), the invalid records
 (``rejects``), the rows in and kept (``batch_counts``), new device-days per date
 and hour (``hourly_new``) and the batch's first rows (``preview``).
 
-Dedup state lives in the state store (RocksDB at scale), so a batch costs state
-lookups for its own keys and never rereads the stored table; late rows still
-add device-days for old dates, since state never expires. Every output is one
-folder per batch, overwritten on replay; the batch timestamp and the state are
-restored from the checkpoint on replay, so a replayed batch writes the same
-rows and a restart resumes after the last committed batch. The job refuses a
-fresh checkpoint on a table that micro-batches have already written to.
+The state is a key and a count per device-day (in RocksDB at scale), so a batch
+costs state lookups for its own keys and never rereads the stored table; late
+rows still add device-days for old dates, since state never expires. Every
+output is one folder per batch, overwritten on replay; a replayed batch starts
+from the same state, so it writes the same rows, and a restart resumes after
+the last committed batch. The job refuses a fresh checkpoint on a table that
+micro-batches have already written to. :func:`compact` merges the folders of
+committed batches while the job is running or stopped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,10 +35,13 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconspark import schemas
 from beaconspark.operators.dau_table import to_dau_columns
 from beaconspark.operators.decode import all_records, mark_records, valid_rows
-from beaconspark.operators.dedup import TIE_BREAK
 from beaconspark.schemas import LOG_FIELDS
-from beaconspark.sources.keyed_table import (DauTable, KeyedAppend, checkpoint_has_progress, read_batch_folders,
-                                              write_batch_folder)
+from beaconspark.sources.batch_folders import (BASE_BATCH, checkpoint_has_progress, last_committed, read_batch_folders,
+                                               write_batch_folder)
+from beaconspark.sources.batch_folders import compact as compact_folders
+from beaconspark.sources.keyed_table import DauTable, KeyedAppend
+from beaconspark.sources.stream import EARLIEST, first_start
+from beaconspark.streaming.state_dedup import KEY, first_of_new_keys, with_totals
 
 PREVIEW_ROWS = 10
 
@@ -100,56 +101,24 @@ def dau_store(paths: DauStreamPaths) -> KeyedAppend:
 
 
 OBSERVED = "dau_records"
-KIND_STATE = "state"
-KIND_RAW = "raw"
-
-
-def _epoch() -> Column:
-    """The earliest batch time: the base rows' arrival, whatever the session time zone."""
-    return F.timestamp_seconds(F.lit(0))
-
-
-def _winner_order(arrival: Column) -> Column:
-    """Batch time first, then ``TS``, then each tie-break field with nulls last."""
-    parts = [arrival.alias("_at"), F.col("TS").alias("_ts")]
-    for c in TIE_BREAK:
-        c = c.upper()
-        parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
-    return F.struct(*parts)
 
 
 def dau_update_stream(raw: DataFrame, base: DataFrame | None, tz: str = "UTC") -> DataFrame:
-    """One stream carrying, per micro-batch, state updates and the batch's raw records.
+    """One stream carrying, per micro-batch, its records and the totals of their device-days.
 
-    ``state`` rows: every device-day that received rows in the batch, with its
-    winning row and first and last batch times. The base rows (the stored
-    table) enter the state with the earliest possible time, so they always win
-    and never count as new. ``raw`` rows: each record with its validity and
-    decoded fields, for rejects, counts and previews of the same batch.
+    Records have ``rec_id``, ``_ok``, the log fields if they are valid, and
+    their ``value`` if not. Totals have ``mid``, ``logDate`` and ``_total``.
     """
     marked = mark_records(raw)
-    stamped = (to_dau_columns(valid_rows(marked, tz=tz))
-               .withColumn("_arrival", F.current_timestamp()))
+    keys = valid_rows(marked, tz=tz).select(*KEY)
     if base is not None:
-        stamped = base.select(*schemas.DAU_COLUMNS).withColumn(
-            "_arrival", _epoch()).unionByName(stamped)
-    row = F.struct(*[F.col(c) for c in schemas.DAU_COLUMNS])
-    state = stamped.groupBy("MID", "LOGDATE").agg(
-        F.min_by(row, _winner_order(F.col("_arrival"))).alias("_row"),
-        F.min("_arrival").alias("_first_at"), F.max("_arrival").alias("_last_at"))
-    state = state.select(F.lit(KIND_STATE).alias("_kind"), "_row", "_first_at", "_last_at",
-                         F.lit(None).cast("long").alias("rec_id"), F.lit(None).cast("string").alias("value"),
-                         F.lit(None).cast("boolean").alias("_ok"))
+        keys = keys.unionByName(base.select(F.col("MID").alias("mid"), F.col("LOGDATE").alias("logDate")))
     # Per-batch record counts also reach the query's progress reports, for monitoring.
     records = all_records(marked, tz=tz).observe(
         OBSERVED, F.count(F.lit(1)).alias("records"), F.count_if(F.col("ok")).alias("valid"))
-    upper = F.struct(*[F.col("log")[name].alias(name.upper()) for name in LOG_FIELDS])
-    records = records.select(F.lit(KIND_RAW).alias("_kind"), upper.alias("_row"),
-                             F.lit(None).cast("timestamp").alias("_first_at"),
-                             F.lit(None).cast("timestamp").alias("_last_at"),
-                             "rec_id", F.when(~F.col("ok"), F.col("value")).alias("value"),
-                             F.col("ok").alias("_ok"))
-    return state.unionByName(records)
+    records = records.select("rec_id", F.when(~F.col("ok"), F.col("value")).alias("value"), F.col("ok").alias("_ok"),
+                             *(F.col("log")[name].alias(name) for name in LOG_FIELDS))
+    return with_totals(records, keys)
 
 
 class DauBatchWriter:
@@ -164,21 +133,16 @@ class DauBatchWriter:
         spark = updates.sparkSession
         updates = updates.persist()
         try:
-            is_new = ((F.col("_kind") == KIND_STATE) & (F.col("_first_at") == F.col("_last_at"))
-                      & (F.col("_first_at") > _epoch()))
-            new = updates.where(is_new).select("_row.*")
-            self.table.write_batch(new, batch_id)
+            logs = updates.where("_ok")
+            self.table.write_batch(to_dau_columns(first_of_new_keys(updates.where("_ok OR _total IS NOT NULL"))), batch_id)
             new = self.table.batch_rows(spark, batch_id)
-            raw = updates.where(F.col("_kind") == KIND_RAW)
-            write_batch_folder(raw.where(~F.col("_ok")).select("rec_id", "value"), self.paths.rejects, batch_id)
+            write_batch_folder(updates.where("NOT _ok").select("rec_id", "value"), self.paths.rejects, batch_id)
             write_batch_folder(new.select(F.concat(F.lit(schemas.SEEN_PREFIX), F.col("LOGDATE")).alias("set_key"),
                                           F.col("MID").alias("member"), F.col("LOGDATE").alias("logDate")),
                                self.paths.seen, batch_id)
-            logs = raw.where(F.col("_ok")).select(
-                "rec_id", *[F.col("_row")[name.upper()].alias(name) for name in LOG_FIELDS])
-            counts = updates.agg(F.count_if((F.col("_kind") == KIND_RAW) & F.col("_ok")).alias("n_in"),
-                                 F.count_if(is_new).alias("n_new"))
-            write_batch_folder(counts, self.paths.counts, batch_id)
+            counted = logs.select(F.lit(1).alias("n_in"), F.lit(0).alias("n_new")).union(new.select(F.lit(0), F.lit(1)))
+            write_batch_folder(counted.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_in", "n_new"))),
+                               self.paths.counts, batch_id)
             write_batch_folder(new.groupBy(F.col("LOGDATE").alias("logDate"), F.col("LOGHOUR").alias("lh"))
                                .agg(F.count(F.lit(1)).alias("n")), self.paths.hourly, batch_id)
             first = (logs.orderBy("ts", "rec_id").limit(self.preview_rows)
@@ -189,9 +153,13 @@ class DauBatchWriter:
 
 
 def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | None = None,
-                     tz: str = "UTC", trigger: dict | None = None) -> StreamingQuery:
+                     tz: str = "UTC", trigger: dict | None = None, starting: str | datetime = EARLIEST) -> StreamingQuery:
     """Start the job over the raw record stream ``raw``.
 
+    ``starting`` counts only at the first start, when no position is stored:
+    records that arrived earlier are never read (``latest``: before now). It is
+    kept with the deployment, so a restart reads on from the stored position.
+
     ``base`` seeds an empty table with its starting rows (the stored DAU table);
     once seeded, the base partition is read as a second stream source so that
     its device-days enter the dedup state in the first batch. ``trigger``
@@ -209,6 +177,9 @@ def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | No
             raise ValueError(f"{paths.table} started without a base; a base can only be given at the first start")
         writer.table.seed(spark, base)
     base_stream = writer.table.base_stream(spark)
+    start = first_start(spark, f"{paths.root}/first_start", starting)
+    if start is not None:
+        raw = raw.where(F.col("arrived") >= F.lit(start))
     trigger = trigger or {"processingTime": "5 seconds"}
     return (dau_update_stream(raw, base_stream, tz).writeStream.outputMode("update")
             .foreachBatch(writer)
@@ -221,6 +192,19 @@ def read_table(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
     return dau_store(paths).read(spark)
 
 
+def compact(spark: SparkSession, paths: DauStreamPaths, everything: bool = False) -> bool:
+    """Merge the folders of all committed batches, the table's and the side outputs'.
+
+    A batch that is being written is left alone, and the state keeps later
+    records of compacted device-days out. False if nothing was left to merge.
+    """
+    through = last_committed(spark, paths.checkpoint)
+    for path, schema in ((paths.rejects, REJECTS), (paths.seen, SEEN), (paths.counts, COUNTS), (paths.hourly, HOURLY),
+                         (paths.preview, PREVIEW)):
+        compact_folders(spark, path, schema, through, everything=everything)
+    return dau_store(paths).compact(spark, through, everything)
+
+
 def batch_counts(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
     """``(batch_id, n_in, n_new)`` of every committed batch."""
     return read_batch_folders(spark, paths.counts, COUNTS).select("batch_id", "n_in", "n_new")
@@ -238,7 +222,7 @@ def daily_dau(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
 
 def hourly_new(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
     """Current newly active devices per ``(logDate, lh)``, base rows included."""
-    base = (dau_store(paths).stored(spark).where(F.col("batch_id") < 0)
+    base = (dau_store(paths).stored(spark).where(F.col("batch_id") == BASE_BATCH)
             .groupBy(F.col("LOGDATE").alias("logDate"), F.col("LOGHOUR").alias("lh"))
             .agg(F.count(F.lit(1)).alias("n")))
     added = read_batch_folders(spark, paths.hourly, HOURLY).select("logDate", "lh", "n")

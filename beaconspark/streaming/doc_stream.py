@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconspark.operators.decode import decode_logs
 from beaconspark.operators.dedup import first_per_key
 from beaconspark.operators.documents import check_actions, winners
-from beaconspark.sources.keyed_table import list_batches, read_batch_folders, write_batch_folder
+from beaconspark.sources.batch_folders import list_batches, read_batch_folders, write_batch_folder
 
 MOVIE_VERSION = T.StructType([
     T.StructField("_id", T.StringType()),

@@ -1,11 +1,12 @@
 """Each device's first active date, kept current from the start-up stream.
 
 A streaming aggregation keyed by device holds its earliest date seen so far
-(ties go to the earlier batch). A device's row is written only in the batch
-where that earliest date arrived, so the versions written stay at about one
-per device, however often it is active: readers take each device's latest
+and the time of the batch that brought it. A device's row is written in the
+batch where that earliest date arrived, so the versions written stay at about
+one per device, however often it is active: readers take each device's earliest
 version and count new devices per date from a table of devices rather than
-device-days.
+device-days. If the clock stands still or goes back between two batches, a
+version may be written again, which changes nothing.
 
 The stored DAU table's first dates seed the folder's base version and enter
 the state through a second stream source with the earliest possible batch
@@ -20,8 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconspark.operators.decode import decode_logs
-from beaconspark.operators.dedup import first_per_key
-from beaconspark.sources.keyed_table import BASE_BATCH, list_batches, read_batch_folders, write_batch_folder
+from beaconspark.sources.batch_folders import BASE_BATCH, list_batches, read_batch_folders, write_batch_folder
 
 FIRST_DATE = T.StructType([T.StructField("MID", T.StringType()), T.StructField("first_date", T.StringType())])
 
@@ -51,15 +51,14 @@ class FirstDateStream:
         return spark.readStream.schema(FIRST_DATE).parquet(f"{self.versions}/batch_id={BASE_BATCH}")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        changed = updates.where((F.col("_win._at") == F.col("_last_at")) & (F.col("_win._at") > _epoch()))
+        changed = updates.where((F.col("_win._at") == F.col("_now")) & (F.col("_win._at") > _epoch()))
         write_batch_folder(changed.select("MID", F.col("_win.first_date").alias("first_date")),
                            self.versions, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """``(mid, first_date)``: each device's latest version."""
+        """``(mid, first_date)``: each device's earliest version."""
         versions = read_batch_folders(spark, self.versions, FIRST_DATE)
-        latest = first_per_key(versions, ["MID"], [F.col("batch_id").desc()])
-        return latest.select(F.col("MID").alias("mid"), "first_date")
+        return versions.groupBy(F.col("MID").alias("mid")).agg(F.min("first_date").alias("first_date"))
 
 
 def start_first_date_stream(raw: DataFrame, target: FirstDateStream, base: DataFrame | None = None,
@@ -75,7 +74,7 @@ def start_first_date_stream(raw: DataFrame, target: FirstDateStream, base: DataF
     if base_stream is not None:
         dates = base_stream.withColumn("_arrival", _epoch()).unionByName(dates)
     win = F.struct(F.col("first_date"), F.col("_arrival").alias("_at"))
-    state = dates.groupBy("MID").agg(F.min(win).alias("_win"), F.max("_arrival").alias("_last_at"))
+    state = dates.groupBy("MID").agg(F.min(win).alias("_win")).withColumn("_now", F.current_timestamp())
     trigger = trigger or {"processingTime": "5 seconds"}
     return (state.writeStream.outputMode("update").foreachBatch(target)
             .option("checkpointLocation", target.checkpoint).trigger(**trigger).start())

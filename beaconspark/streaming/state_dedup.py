@@ -1,22 +1,13 @@
 """Stream dedup on Spark's state store: cost per batch grows with the batch, not the table.
 
 One row per ``(mid, logDate)`` is kept across all batches with no limit on
-lateness. A streaming aggregation holds, per device-day, the winning row under
-the order (batch time, ``ts``, tie-break fields): every row of a micro-batch
-carries that batch's timestamp (``current_timestamp()`` is fixed per batch and
-stored in the offset log, so a replayed batch sees the same value). Batch time
-comes first, so the first batch that sees a device-day wins and a later,
-earlier-``ts`` event never revises it; inside the batch the earliest ``ts``
-wins.
-
-Batch timestamps are taken when each batch is planned and strictly increase
-from one batch to the next (a batch lasts far longer than a millisecond),
-which the ordering relies on.
-
-In update mode the aggregation emits every device-day that received rows in
-the batch. A device-day is new exactly when all its rows so far arrived in this
-batch, i.e. its first and last batch times are equal; only those rows are
-written, into the batch's own folder, so a replay rewrites the same rows.
+lateness. The state holds only how many rows each device-day has had so far. In
+update mode that total comes out for every device-day that received rows in a
+batch; if the batch itself holds as many, the device-day is new, and its
+earliest row is written. So the first batch that sees a device-day wins, and a
+later batch with an earlier event never revises it. No clock is involved: the
+totals follow the batches, and a replayed batch starts from the same state and
+writes the same rows into its own folder.
 
 State lookups are per key of the batch, so a batch never rereads the stored
 table. For large state, run with the RocksDB state store provider
@@ -26,7 +17,7 @@ table. For large state, run with the RocksDB state store provider
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,26 +25,34 @@ from beaconspark import schemas
 from beaconspark.operators.decode import decode_logs
 from beaconspark.operators.dedup import TIE_BREAK
 from beaconspark.schemas import LOG_FIELDS
-from beaconspark.sources.keyed_table import list_batches, read_batch_folders, write_batch_folder
+from beaconspark.sources.batch_folders import read_batch_folders, write_batch_folder
 
+KEY = ["mid", "logDate"]
+TOTAL = "_total"
 
-def _winner_order(arrival: Column) -> Column:
-    """Sort key: batch time, then ts, then each tie-break field with nulls last."""
-    parts = [arrival.alias("_at"), F.col("ts").alias("_ts")]
-    for c in TIE_BREAK:
-        parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
-    return F.struct(*parts)
 
+def with_totals(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """A stream of ``rows`` beside the totals of every key that received some.
 
-def first_rows_state(logs: DataFrame) -> DataFrame:
-    """Per device-day: the winning row and its first and last batch times."""
-    arrival = F.current_timestamp()
-    stamped = logs.withColumn("_arrival", arrival)
-    row = F.struct(*[F.col(c) for c in LOG_FIELDS])
-    return stamped.groupBy("mid", "logDate").agg(
-        F.min_by(row, _winner_order(F.col("_arrival"))).alias("_row"),
-        F.min("_arrival").alias("_first_at"),
-        F.max("_arrival").alias("_last_at"))
+    ``seen`` has the key of each row, and those of rows that were there before.
+    """
+    totals = seen.groupBy(*KEY).agg(F.count(F.lit(1)).alias(TOTAL))
+    return rows.unionByName(totals, allowMissingColumns=True)
+
+
+def first_of_new_keys(batch: DataFrame) -> DataFrame:
+    """The earliest row of each key whose rows have all come with this batch.
+
+    Ties on ``ts`` go to the smallest tie-break fields, ascending with nulls
+    last. Rows and totals meet in one aggregation with a map-side part, so a
+    device that sends a third of the rows costs one row per task.
+    """
+    parts = [F.col("ts")] + [x for c in TIE_BREAK for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))]
+    is_row = F.col(TOTAL).isNull()
+    keys = batch.groupBy(*KEY).agg(
+        F.max(TOTAL).alias(TOTAL), F.count_if(is_row).alias("_n"),
+        F.min_by(F.struct(*LOG_FIELDS), F.when(is_row, F.struct(*parts))).alias("_row"))
+    return keys.where(F.col(TOTAL) == F.col("_n")).select("_row.*")
 
 
 class NewRowWriter:
@@ -62,9 +61,8 @@ class NewRowWriter:
     def __init__(self, table: str):
         self.table = table
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        new = updates.where(F.col("_first_at") == F.col("_last_at")).select("_row.*")
-        write_batch_folder(new, self.table, batch_id)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(first_of_new_keys(batch), self.table, batch_id)
 
 
 def start_state_dedup(raw: DataFrame, table: str, checkpoint: str, tz: str = "UTC",
@@ -72,7 +70,7 @@ def start_state_dedup(raw: DataFrame, table: str, checkpoint: str, tz: str = "UT
     """Decode raw start-up records and keep one row per device-day in ``table``."""
     valid = decode_logs(raw, tz=tz).valid
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (first_rows_state(valid).writeStream.outputMode("update")
+    return (with_totals(valid, valid.select(*KEY)).writeStream.outputMode("update")
             .foreachBatch(NewRowWriter(table))
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
@@ -80,6 +78,4 @@ def start_state_dedup(raw: DataFrame, table: str, checkpoint: str, tz: str = "UT
 
 def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
     """Every device-day row written so far."""
-    if not list_batches(spark, table):
-        return spark.createDataFrame([], schemas.START_LOG)
     return read_batch_folders(spark, table, schemas.START_LOG).select(*LOG_FIELDS)

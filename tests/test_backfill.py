@@ -7,7 +7,8 @@ import tempfile
 from beaconspark import schemas
 from beaconspark.operators.backfill import backfill_append
 from beaconspark.plans import ingest
-from beaconspark.sources.keyed_table import DauTable, read_batch_folders
+from beaconspark.sources.batch_folders import read_batch_folders
+from beaconspark.sources.keyed_table import DauTable
 from tests.conftest import rows_of_spark
 from tests.fixtures import core_logs
 

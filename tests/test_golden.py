@@ -296,7 +296,7 @@ def test_only_whole_json_objects_are_records(spark):
     good = ['{"mid":"a","ts":5}', ' {"mid":7,"ts":"5"} ']
     bad = ['{"mid":"a","ts":5} garbage', '{"mid":"a","ts":5}{"mid":"b","ts":6}', '{"mid":"a","ts":5},{"mid":"b","ts":6}',
            "{'mid':'a','ts':5}", '{"mid":NaN,"ts":5}', '{"mid":"a","ts":"5\\n"}', '[]', '[{"mid":"a","ts":5}]', '', 'null', '5',
-           '{"mid":"a","ts":5}],[{"mid":"b","ts":6}', '{"mid":"a"']
+           '{"mid":"a","ts":5}],[{"mid":"b","ts":6}', '{"mid":"a"', '{"mid":"a","ts":5},{"~end":1}] junk', '{"mid":"a","ts":5},{"~end":"1"}]']
     raw = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "rec_id long, value string")
     decoded = decode_logs(raw, keep=("rec_id",))
     assert sorted(r.rec_id for r in decoded.valid.collect()) == [0, 1]
@@ -305,6 +305,7 @@ def test_only_whole_json_objects_are_records(spark):
 
 def test_only_whole_json_objects_are_bodies(spark):
     # Made-up and deliberately damaged bodies.
-    bodies = ['{"id":"1"}', '{"id":"1"} garbage', '{"id":"1"},{"id":"2"}', '[]', "", '{"id":"1"}],[{"id":"2"}']
+    bodies = ['{"id":"1"}', '{"id":"1"} garbage', '{"id":"1"},{"id":"2"}', '[]', "", '{"id":"1"}],[{"id":"2"}', '{"id":"1"},{"~end":1}]',
+              '{"id":1}', '{"year":"5"}', '{"year":5.5}', 'null', None, '{"id":"1","x":{"a":1,"a":2}}', '{"id":null,"year":5}', '{}']
     actions = spark.createDataFrame([(i, "x", b) for i, b in enumerate(bodies)], "action_seq long, _id string, body string")
-    assert [r.action_seq for r in check_actions(actions).accepted.collect()] == [0]
+    assert [r.action_seq for r in check_actions(actions).accepted.collect()] == [0, 12, 13, 14]

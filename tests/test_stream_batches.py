@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from beaconspark import schemas
 from beaconspark.schemas import TOPIC_RECORD
-from beaconspark.sources.stream import read_log_stream
+from beaconspark.sources import batch_folders
+from beaconspark.sources.stream import first_start, read_log_stream
 from beaconspark.streaming import dau_job
 from tests.fixtures import core_records, write_landing_file
 
@@ -197,7 +201,7 @@ def test_seen_stream_adds_each_pair_once(spark, run_dir):
 
 
 def test_first_dates_follow_late_earlier_events(spark, run_dir):
-    from beaconspark.sources.keyed_table import read_batch_folders
+    from beaconspark.sources.batch_folders import read_batch_folders
     from beaconspark.streaming.first_dates import FIRST_DATE, FirstDateStream, start_first_date_stream
     from tests.fixtures import core_json
     landing = os.path.join(run_dir, "landing")
@@ -271,3 +275,137 @@ def test_restart_after_a_crash_before_the_first_commit(spark, run_dir, monkeypat
     monkeypatch.setattr(dau_job, "write_batch_folder", write)
     _drain(spark, landing, paths)
     assert len(_rows(spark, paths)) == 3
+
+
+def _table(spark, paths):
+    return sorted(tuple(r) for r in dau_job.read_table(spark, paths).collect())
+
+
+def _side_outputs(spark, paths):
+    return [sorted(map(str, f(spark, paths).collect())) for f in (
+        dau_job.batch_counts, dau_job.hourly_new, dau_job.previews, dau_job.rejects, dau_job.seen_pairs)]
+
+
+def test_compaction_between_batches_changes_nothing(spark, run_dir):
+    landing, never = os.path.join(run_dir, "landing"), os.path.join(run_dir, "uncompacted")
+    paths, plain = (dau_job.DauStreamPaths(os.path.join(run_dir, name)) for name in ("job", "plain"))
+    base = spark.createDataFrame(
+        [("m1", "stored", "app", "north", "android", "web", "startup", "1.0", "2021-06-01", "12", 1622548800000)], schemas.DAU)
+    for job in (paths, plain):
+        dau_job.dau_store(job).seed(spark, base)
+    for b in range(3):
+        _land(landing, b, 1_000_000 + b)
+        _land(never, b, 1_000_000 + b)
+        _drain(spark, landing, paths)
+        _drain(spark, never, plain)
+        assert dau_job.compact(spark, paths, everything=b == 2)
+        assert _table(spark, paths) == _table(spark, plain)
+        assert _side_outputs(spark, paths) == _side_outputs(spark, plain)
+    assert not dau_job.compact(spark, paths)
+    live = batch_folders.live_batches(spark, paths.table)
+    assert live == [-4, -1] and set(batch_folders.replaced_batches(spark, paths.table)) == {-3, -2, 0, 1, 2}
+    # Redelivered records of compacted device-days stay out.
+    _land(landing, 0, 1_000_009)
+    write_landing_file(landing, "again.parquet", [r for r in core_records()], 1_000_010)
+    before = _table(spark, paths)
+    _drain(spark, landing, paths)
+    assert _table(spark, paths) == before
+
+
+def test_crash_in_a_compaction_changes_nothing(spark, run_dir, monkeypatch):
+    landing = os.path.join(run_dir, "landing")
+    paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    for b in range(2):
+        _land(landing, b, 1_000_000 + b)
+    _drain(spark, landing, paths)
+    before = _table(spark, paths)
+
+    def dies(*args):
+        raise RuntimeError("killed")
+
+    with monkeypatch.context() as m:
+        m.setattr(batch_folders, "_publish", dies)
+        with pytest.raises(RuntimeError, match="killed"):
+            dau_job.dau_store(paths).compact(spark, 1)
+    assert _table(spark, paths) == before
+    assert dau_job.compact(spark, paths) and _table(spark, paths) == before
+    _land(landing, 2, 1_000_002)
+    _drain(spark, landing, paths)
+    assert _rows(spark, paths) == THREE_BATCH_ROWS
+
+
+def test_uncommitted_batch_is_not_compacted(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    for b in range(3):
+        _land(landing, b, 1_000_000 + b)
+    _drain(spark, landing, paths)
+    # As if the job had died before it committed its last batch.
+    died = dau_job.DauStreamPaths(paths.root, checkpoint_dir=os.path.join(run_dir, "died"))
+    shutil.copytree(paths.checkpoint, died.checkpoint,
+                    ignore=lambda folder, names: ["2", ".2.crc"] if folder.endswith("commits") else [])
+    assert dau_job.compact(spark, died)
+    assert batch_folders.live_batches(spark, paths.table) == [-2, 2]
+    _drain(spark, landing, died)
+    assert _rows(spark, paths) == THREE_BATCH_ROWS
+
+
+def test_first_start_is_kept_with_the_deployment(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    paths = dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    start = datetime(2021, 6, 2, 12, tzinfo=UTC)
+    times = [start - timedelta(seconds=1), start, start + timedelta(days=1)]
+
+    def arrive(batch):
+        records = [dict(r, arrived=times[batch]) for r in core_records() if r["batch"] == batch]
+        write_landing_file(landing, f"batch-{batch}.parquet", records, 1_000_000 + batch)
+
+    for b, starting in enumerate([start, "earliest", "latest"]):
+        arrive(b)
+        q = dau_job.start_dau_stream(_stream(spark, landing), paths, trigger={"availableNow": True}, starting=starting)
+        q.awaitTermination()
+    # Batch 0 arrived before the start; the late event of batch 2 did not.
+    assert _rows(spark, paths) == {("m1", "u6", "2021-06-01", "07"), ("m2", "u3", "2021-06-02", "00"),
+                                   ("m4", "u3", "2021-06-02", "10"), ("m5", "u7", "2021-06-01", "16")}
+
+
+def test_latest_start_skips_what_is_there(spark, run_dir):
+    assert first_start(spark, f"{run_dir}/a", "earliest") is None
+    now = first_start(spark, f"{run_dir}/b")
+    assert abs(datetime.now(UTC) - now) < timedelta(minutes=5) and first_start(spark, f"{run_dir}/b", "earliest") == now
+    with pytest.raises(ValueError, match="yesterday"):
+        first_start(spark, f"{run_dir}/c", "yesterday")
+
+
+@pytest.mark.parametrize("step", [0, -3600])
+def test_a_clock_that_stands_still_or_goes_back(spark, run_dir, step):
+    """The batch times in the checkpoint are set by hand, then all batches after the first run again."""
+    from beaconspark.streaming.first_dates import FirstDateStream, start_first_date_stream
+    landing = os.path.join(run_dir, "landing")
+    for b in range(3):
+        _land(landing, b, 1_000_000 + b)
+    paths, firsts = dau_job.DauStreamPaths(os.path.join(run_dir, "job")), FirstDateStream(os.path.join(run_dir, "firsts"))
+
+    def first_dates(checkpoint):
+        firsts.checkpoint = checkpoint
+        start_first_date_stream(_stream(spark, landing), firsts, trigger={"availableNow": True}).awaitTermination()
+        return sorted(map(tuple, firsts.read(spark).collect()))
+
+    _drain(spark, landing, paths)
+    dates = first_dates(firsts.checkpoint)
+    for checkpoint, run in ((paths.checkpoint, lambda c: _drain(spark, landing, dau_job.DauStreamPaths(paths.root, checkpoint_dir=c))),
+                            (firsts.checkpoint, first_dates)):
+        for replayed in (1, 2):
+            copy = f"{checkpoint}-{replayed}"
+            shutil.copytree(checkpoint, copy, ignore=lambda folder, names, replayed=replayed: [
+                n for n in names if n.strip(".").split(".")[0].isdigit() and (
+                    folder.endswith("commits") and int(n.strip(".").split(".")[0]) >= replayed
+                    or folder.endswith("offsets") and int(n.strip(".").split(".")[0]) > replayed or n.endswith(".crc"))])
+            first, last = (os.path.join(copy, "offsets", str(n)) for n in (replayed - 1, replayed))
+            at = int(re.search(r'"batchTimestampMs":(\d+)', open(first).read())[1]) + 1000 * step
+            text = re.sub(r'"batchTimestampMs":\d+', f'"batchTimestampMs":{at}', open(last).read())
+            with open(last, "w") as out:
+                out.write(text)
+            run(copy)
+    assert _rows(spark, paths) == THREE_BATCH_ROWS
+    assert sorted(map(tuple, firsts.read(spark).collect())) == dates
