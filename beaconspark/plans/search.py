@@ -273,3 +273,42 @@ totals AS (SELECT req_id, count(*) AS total FROM m GROUP BY req_id)
 SELECT r.req_id, coalesce(t.total, 0) AS total, coalesce(h.hit_ids, []) AS hit_ids, coalesce(b.buckets, []) AS buckets
 FROM search_requests r LEFT JOIN totals t USING (req_id) LEFT JOIN hits h USING (req_id) LEFT JOIN buckets b USING (req_id)
 """
+
+
+def search_requests_multi_term(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every stored request that filters by sex and class at once."""
+    return search_requests(spark, _docs(spark, root), read_table(spark, root, "search_term_requests"),
+                           terms={"sex_term": "sex", "class_term": "class_id"})
+
+
+SEARCH_REQUESTS_MULTI_TERM_SQL = f"""
+WITH d AS (SELECT _id, sex, class_id, age, {_TK} AS tk FROM student_docs),
+s AS (SELECT count(*) FILTER (WHERE len(tk) > 0) AS N, avg(len(tk)) FILTER (WHERE len(tk) > 0) AS avgdl FROM d),
+rt AS (SELECT DISTINCT req_id, unnest(regexp_extract_all(lower(match_text), '{DUCK_TOKEN_PATTERN}')) AS t
+       FROM search_term_requests WHERE match_text IS NOT NULL),
+nt AS (SELECT u.t, count(*) AS nt FROM (SELECT DISTINCT t FROM rt) u JOIN d ON list_contains(d.tk, u.t) GROUP BY u.t),
+tp AS (SELECT rt.req_id, d._id,
+              round(sum(ln(1 + (s.N - nt.nt + 0.5) / (nt.nt + 0.5)) * len(list_filter(d.tk, lambda x: x = rt.t)) * 2.2
+                        / (len(list_filter(d.tk, lambda x: x = rt.t)) + 1.2 * (0.25 + 0.75 * len(d.tk) / s.avgdl))), 6)
+              AS _score
+       FROM rt JOIN d ON list_contains(d.tk, rt.t) JOIN nt ON nt.t = rt.t CROSS JOIN s GROUP BY rt.req_id, d._id),
+m AS (SELECT r.req_id, d._id, d.sex, d.class_id, d.age, tp._score FROM search_term_requests r
+        JOIN tp ON tp.req_id = r.req_id JOIN d ON d._id = tp._id
+      WHERE (r.sex_term IS NULL OR d.sex = r.sex_term) AND (r.class_term IS NULL OR d.class_id = r.class_term)
+      UNION ALL
+      SELECT r.req_id, d._id, d.sex, d.class_id, d.age, 1.0 FROM search_term_requests r JOIN d ON TRUE
+      WHERE r.match_text IS NULL AND (r.sex_term IS NULL OR d.sex = r.sex_term)
+        AND (r.class_term IS NULL OR d.class_id = r.class_term)),
+ranked AS (SELECT m.*, row_number() OVER (PARTITION BY m.req_id ORDER BY _score DESC, _id) AS rk FROM m),
+hits AS (SELECT ranked.req_id, list(_id ORDER BY rk) AS hit_ids FROM ranked JOIN search_term_requests r USING (req_id)
+         WHERE rk > r.page_from AND rk <= r.page_from + r.page_size GROUP BY ranked.req_id),
+bk AS (SELECT req_id, class_id AS key, count(*) AS doc_count, CAST(max(age) AS DOUBLE) AS max_age FROM m
+       WHERE class_id IS NOT NULL GROUP BY 1, 2),
+bkr AS (SELECT bk.*, row_number() OVER (PARTITION BY bk.req_id ORDER BY doc_count DESC, key) AS rk FROM bk),
+buckets AS (SELECT bkr.req_id, list(struct_pack(key := key, doc_count := doc_count, max_age := max_age) ORDER BY rk)
+                   AS buckets
+            FROM bkr JOIN search_term_requests r USING (req_id) WHERE rk <= r.facet_size GROUP BY bkr.req_id),
+totals AS (SELECT req_id, count(*) AS total FROM m GROUP BY req_id)
+SELECT r.req_id, coalesce(t.total, 0) AS total, coalesce(h.hit_ids, []) AS hit_ids, coalesce(b.buckets, []) AS buckets
+FROM search_term_requests r LEFT JOIN totals t USING (req_id) LEFT JOIN hits h USING (req_id) LEFT JOIN buckets b USING (req_id)
+"""

@@ -26,6 +26,7 @@ CASES = [
     (S.student_facets_all, S.STUDENT_FACETS_ALL_SQL),
     (S.search_hits, S.SEARCH_HITS_SQL),
     (S.student_search_batch, S.STUDENT_SEARCH_BATCH_SQL),
+    (S.search_requests_multi_term, S.SEARCH_REQUESTS_MULTI_TERM_SQL),
 ]
 
 

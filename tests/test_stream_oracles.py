@@ -7,6 +7,9 @@ import pytest
 from beaconspark.plans import ingest as I
 from beaconspark.plans import movies as M
 from beaconspark.plans import streams as ST
+from beaconspark.session import deployment_dir
+from beaconspark.sources.tables import read_dau
+from beaconspark.streaming import dau_job
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -62,8 +65,23 @@ def test_stream_dedup_has_one_row_per_valid_device_day(spark, root, duck):
     assert set(keys) == set(rows_of_duck(duck, _VALID_KEYS))
 
 
-def test_stream_resume_equals_uninterrupted_run(spark, root):
-    assert rows_of_spark(ST.stream_resume(spark, root)) == rows_of_spark(ST.dau_stream_job(spark, root))
+@pytest.mark.parametrize("job", [ST.stream_resume, ST.dau_stream_compact])
+def test_interrupted_job_equals_uninterrupted_run(spark, root, tmp_path, job):
+    got = rows_of_spark(job(spark, root))
+    records = ST._arrivals(spark, root, deployment_dir(spark, job.__name__, root))
+    paths = dau_job.DauStreamPaths(str(tmp_path))
+    base = read_dau(spark, f"{root}/dau_store.parquet")
+    dau_job.start_dau_stream(records, paths, base=base, trigger=ST.DRAIN).awaitTermination()
+    assert dau_job.batch_counts(spark, paths).count() == 4
+    assert got == rows_of_spark(dau_job.read_table(spark, paths))
+    # Called again, the job has nothing left to read and changes nothing.
+    assert got == rows_of_spark(job(spark, root))
+
+
+def test_first_start_reads_only_later_arrivals(spark, root, duck):
+    table = ST.dau_stream_first_start(spark, root)
+    assert rows_of_spark(table.select("MID", "LOGDATE")) == rows_of_duck(duck, ST.FIRST_START_KEYS_SQL)
+    assert not rows_of_duck(duck, "SELECT * FROM dau_store") - rows_of_spark(table)
 
 
 def test_batch_counts_add_up(spark, root):
@@ -74,7 +92,6 @@ def test_batch_counts_add_up(spark, root):
 
 
 def test_dau_job_quarantines_exactly_the_rejected_records(spark, root, duck):
-    from beaconspark.streaming import dau_job
     paths = ST.run_dau_job(spark, root)
     assert_same_rows(dau_job.rejects(spark, paths), duck, I.LOG_DECODE_REJECTS_SQL)
     seen = rows_of_spark(dau_job.seen_pairs(spark, paths))
@@ -110,7 +127,6 @@ def test_stream_jobs_on_odd_tables(spark, odd_duck):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stream_new_devices_equal_the_final_table(spark, scale):
     from beaconspark.operators import reports
-    from beaconspark.streaming import dau_job
     from tests.conftest import data_root
     root = data_root(scale)
     got = rows_of_spark(ST.stream_new_devices_daily(spark, root))
