@@ -34,15 +34,18 @@ class Model:
 
 
 def _subwords(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Buckets of the runs of two, three and four bytes from every position; where each text begins."""
-    data = np.frombuffer(b"".join(t + b" \0\0\0" for t in texts) + b"\0\0\0", dtype=np.uint8).astype(np.uint32)
-    starts = np.cumsum([0] + [len(t) + 4 for t in texts[:-1]])
+    """Buckets of the runs of two, three and four bytes from every position; where each text's begin and end.
+
+    Texts lie seven bytes apart, and runs that would reach the next text belong to none.
+    """
+    data = np.frombuffer(b"".join(t + b" \0\0\0\0\0\0" for t in texts), dtype=np.uint8).astype(np.uint32)
+    ends = np.cumsum([len(t) + 7 for t in texts]) - 3
     n = len(data) - 3
     run, found = data[:n].copy(), []
     for k in (1, 2, 3):
         run |= data[k:n + k] << np.uint32(8 * k)
         found.append(((run + np.uint32(k)) * np.uint32(0x9E3779B1)) >> np.uint32(18))
-    return found, starts
+    return found, np.stack([ends - [len(t) + 4 for t in texts], ends], axis=1)
 
 
 def _lowered(texts: Iterable[str | None]) -> list[str]:
@@ -129,9 +132,11 @@ def _identify(frames: Iterable[pd.DataFrame], model: Model) -> Iterator[pd.DataF
     for frame in frames:
         chance = []
         for _, texts in slices(range(len(frame)), _lowered(frame["text"]), 1 << 20):
-            found, starts = _subwords(texts)
-            lengths = np.diff(np.append(starts, len(found[0]))) * len(found)
-            logits = np.stack([sum(np.add.reduceat(column[f], starts, dtype=np.float64) for f in found)
+            found, bounds = _subwords(texts)
+            lengths = (bounds[:, 1] - bounds[:, 0]) * len(found)
+            # Every other part lies between two texts.
+            parts = bounds.ravel()[:-1]
+            logits = np.stack([sum(np.add.reduceat(column[f], parts, dtype=np.float64)[::2] for f in found)
                                for column in np.ascontiguousarray(model.scores.T)], axis=1)
             chance.append(_softmax(logits / lengths[:, None] / model.temperature))
         every = np.concatenate(chance) if chance else np.zeros((0, len(model.labels)))
@@ -145,7 +150,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Add the predicted language, its calibrated score and whether that is high enough to trust.
 
     ``docs`` has ``doc_id`` and ``text``; whole texts are read. A null text and
-    one without a letter are ``und`` with score 0.
+    one without a letter are ``und`` with score 0. The result for a row depends
+    on its text alone; a null ``doc_id`` and repeated rows are kept as they are.
     """
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.labels))
     rows = docs.select("doc_id", known.alias("_known"), F.when(known, F.col("text")).alias("text"))

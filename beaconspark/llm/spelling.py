@@ -23,7 +23,7 @@ from beaconspark.llm.tables import settled
 LENGTH = 7                  # shorter words have too many real neighbours
 TIMES = 10                  # a word's form is so many times as frequent
 LETTERS = r"[A-Za-zÀ-ÿ]"
-TOGETHER = 4_000_000        # words whose filters are broadcast at once; they take 16 MB
+TOGETHER = 2_000_000        # words whose filters are broadcast at once; they take 8 MB
 BITS = 32                   # of a filter for each word
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = U64(pow(_BASE, -1, 2**64))

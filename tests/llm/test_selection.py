@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from beaconspark.llm import language_id, mixing, packing, quality, url_rules
@@ -70,6 +71,18 @@ def test_language_of_held_out_texts(spark):
     assert language_id.identify(docs, language_id.train(docs.where("false"))).where("lang_pred = 'und'").count() == 200
 
 
+def test_prediction_depends_on_the_text_alone():
+    texts = [prose(i, 1 + i % 40) for i in range(60)] + ["", "a", None, "漢字"]
+    r = np.random.default_rng(2)
+    model = language_id.Model(["x", "y"], r.normal(0, 1, (language_id.BUCKETS, 2)).astype(np.float32), 0.1, 0.5)
+
+    def scores(chosen):
+        return next(language_id._identify([pd.DataFrame({"text": chosen})], model))["score"].tolist()
+
+    alone = [scores([t])[0] for t in texts]
+    assert scores(texts) == alone and scores(texts[::-1]) == alone[::-1]
+
+
 def test_targets_are_capped_and_shared():
     targets = mixing.share_targets({"a": 10, "b": 1000, None: 0, "c": 500})
     assert targets[None] == 0 and targets["a"] <= 30 and abs(sum(targets.values()) - 1510) < 1e-6
