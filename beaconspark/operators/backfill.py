@@ -2,10 +2,8 @@
 
 A batch backfill keeps each device-day's earliest landed row and adds the
 device-days the stored table lacks, as one more batch of the date-partitioned
-table; the stored row always wins. An upsert lets the landed row replace the
-stored one and writes the merged table to a new location, never over the
-table it reads. Compaction and seen-set rebuilds swap a catalog table to a
-freshly written location.
+table; the stored row always wins. Compaction and seen-set rebuilds swap a
+catalog table to a freshly written location.
 """
 
 from __future__ import annotations
@@ -65,13 +63,6 @@ def date_counts(logs: DataFrame, stored: DataFrame, tz: str = "UTC") -> DataFram
         F.count_if(F.col("_stored").isNull()).alias("n_new"))
 
 
-def upsert(spark: SparkSession, logs: DataFrame, stored: DataFrame, out: str, tz: str = "UTC") -> str:
-    """Upsert each device-day's earliest landed row; a repeated key replaces the stored row."""
-    updates = backfill_candidates(logs, tz)
-    write_by_date(dau_table.upsert_rows(stored, updates), out)
-    return out
-
-
 def swap_table(spark: SparkSession, name: str, df: DataFrame, location: str,
                partition_col: str | None = "LOGDATE") -> DataFrame:
     """Write ``df`` to a fresh ``location`` and point catalog table ``name`` at it.

@@ -11,9 +11,12 @@ views named after the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beaconspark.functions.time import with_date_hour
 from beaconspark.operators import dau_table, dedup, reports, seen
+from beaconspark.operators.date_spans import DeviceDates
+from beaconspark.session import work_dir
 from beaconspark.sources.tables import read_dau, read_table, table_path
 
 REPORT_DATE = "2026-03-01"
@@ -372,3 +375,26 @@ b AS (SELECT DISTINCT f.MID FROM f JOIN dau_store d ON d.MID = f.MID
 SELECT strftime(f.first_day, '%Y-%m') AS month, count(*) AS new_devices, count(b.MID) AS retained
 FROM f LEFT JOIN b ON b.MID = f.MID WHERE f.first_day IS NOT NULL GROUP BY 1
 """
+
+
+def dau_date_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Exact active and new devices between any two dates, from results kept per date.
+
+    The stored table is loaded first and the landed logs after it, as late and
+    new device-days.
+    """
+    kept = DeviceDates(work_dir(spark, "dau_date_spans"))
+    kept.add(spark, _dau(spark, root).select(F.col("MID").alias("mid"), F.col("LOGDATE").alias("date")))
+    kept.add(spark, dedup.valid_logs(_logs(spark, root)).select("mid", F.col("logDate").alias("date")))
+    return kept.spans(spark)
+
+
+DAU_DATE_SPANS_SQL = """
+WITH k AS (SELECT LOGDATE AS d, MID FROM dau_store
+           UNION SELECT strftime(epoch_ms(ts), '%Y-%m-%d'), mid FROM startup_logs WHERE mid IS NOT NULL AND ts IS NOT NULL),
+dates AS (SELECT DISTINCT d FROM k), f AS (SELECT MID, min(d) AS first_date FROM k GROUP BY MID)
+SELECT a.d AS from_date, b.d AS to_date, count(DISTINCT k.MID) AS devices,
+       count(DISTINCT k.MID) FILTER (WHERE f.first_date >= a.d) AS new_devices
+FROM dates a JOIN dates b ON a.d <= b.d JOIN k ON k.d BETWEEN a.d AND b.d JOIN f ON f.MID = k.MID
+GROUP BY 1, 2
+"""

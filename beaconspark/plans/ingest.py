@@ -16,6 +16,7 @@ from beaconspark.operators import backfill, reports, seen
 from beaconspark.operators.dau_table import repaired
 from beaconspark.operators.decode import decode_logs
 from beaconspark.session import work_dir
+from beaconspark.sources.dated_table import DatedTable
 from beaconspark.sources.keyed_table import DauTable
 from beaconspark.sources.tables import read_dau, read_table, table_path
 
@@ -116,10 +117,14 @@ FROM v GROUP BY logDate
 
 
 def dau_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert each device-day's earliest landed row into the DAU table."""
-    out = work_dir(spark, "dau_table_upsert") + "/table"
-    backfill.upsert(spark, _logs(spark, root), _dau(spark, root), out)
-    return read_dau(spark, out)
+    """Upsert each device-day's earliest landed row into the DAU table.
+
+    Only the dates of the landed logs are written again.
+    """
+    table = DatedTable(work_dir(spark, "dau_table_upsert"))
+    table.upsert(spark, _dau(spark, root))
+    table.upsert(spark, backfill.backfill_candidates(_logs(spark, root)))
+    return table.read(spark)
 
 
 DAU_TABLE_UPSERT_SQL = f"""

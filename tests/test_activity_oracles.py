@@ -36,6 +36,7 @@ CASES = [
     (A.dau_rolling_7d, A.DAU_ROLLING_7D_SQL),
     (A.dau_weekly, A.DAU_WEEKLY_SQL),
     (A.dau_monthly_new, A.DAU_MONTHLY_NEW_SQL),
+    (A.dau_date_spans, A.DAU_DATE_SPANS_SQL),
 ]
 
 
