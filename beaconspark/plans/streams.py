@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from beaconspark.operators import reports, seen
 from beaconspark.plans.ingest import PARSED_RECORDS_SQL
+from beaconspark.plans.movies import DOC_UPSERT_JSON_SQL
+from beaconspark.plans.search import DUCK_TOKEN_PATTERN
 from beaconspark.schemas import MOVIE_ACTION, SEEN_STORED, TOPIC_RECORD
 from beaconspark.session import deployment_dir
 from beaconspark.sources.batch_folders import checkpoint_has_progress
@@ -34,6 +36,7 @@ from beaconspark.streaming.doc_stream import (CollectionStream, start_collection
                                              start_reject_stream)
 from beaconspark.streaming.first_dates import FirstDateStream, new_devices_per_date, start_first_date_stream
 from beaconspark.streaming.seen_stream import SeenSetStream, start_seen_stream
+from beaconspark.streaming.title_stream import TitleStream, start_title_stream
 
 DRAIN = {"availableNow": True}
 
@@ -234,6 +237,37 @@ def stream_doc_upsert(spark: SparkSession, root: str) -> DataFrame:
     return target.read(spark)
 
 
+def _titles(spark: SparkSession, root: str) -> TitleStream:
+    """Advance the title terms and the title index over the index actions."""
+    target = TitleStream(deployment_dir(spark, "stream_titles", root))
+    actions = read_table_stream(spark, root, "movie_actions", MOVIE_ACTION)
+    _run(start_title_stream(actions, target, read_table(spark, root, "movie_docs"), DRAIN))
+    return target
+
+
+def stream_title_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Documents, occurrences and newest year of every title term, kept current by differences."""
+    return _titles(spark, root).terms(spark)
+
+
+def stream_title_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every token of the present titles with its documents, kept current as an index."""
+    return _titles(spark, root).index(spark)
+
+
+_TITLES_SQL = f"""
+WITH c AS ({DOC_UPSERT_JSON_SQL}),
+t AS (SELECT _id, year, regexp_extract_all(lower(movie_name), '{DUCK_TOKEN_PATTERN}') AS tk FROM c WHERE movie_name IS NOT NULL),
+u AS (SELECT _id, year, len(tk) AS n, unnest(tk) AS token FROM t)
+"""
+STREAM_TITLE_INDEX_SQL = _TITLES_SQL + "SELECT token, _id, count(*) AS tf, any_value(n) AS title_tokens FROM u GROUP BY token, _id"
+STREAM_TITLE_TERMS_SQL = _TITLES_SQL + """
+SELECT token, count(DISTINCT _id), count(*), CAST(max(year) AS DOUBLE) FROM u GROUP BY token
+UNION ALL
+SELECT '', count(DISTINCT _id), count(*), CAST(max(year) AS DOUBLE) FROM u HAVING count(*) > 0
+"""
+
+
 def stream_new_devices_daily(spark: SparkSession, root: str) -> DataFrame:
     """New devices per date kept current from the start-up stream, starting from ``dau_store``.
 

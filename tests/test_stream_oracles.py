@@ -19,6 +19,8 @@ CASES = [
     (ST.stream_seen_update, ST.STREAM_SEEN_UPDATE_SQL),
     (ST.stream_doc_upsert, M.DOC_UPSERT_JSON_SQL),
     (ST.stream_new_devices_daily, ST.STREAM_NEW_DEVICES_DAILY_SQL),
+    (ST.stream_title_terms, ST.STREAM_TITLE_TERMS_SQL),
+    (ST.stream_title_index, ST.STREAM_TITLE_INDEX_SQL),
 ]
 
 
