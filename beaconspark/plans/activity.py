@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.functions.time import with_date_hour
-from beaconspark.operators import dau_table, dedup, reports, seen
+from beaconspark.operators import dau_table, dedup, reports, seen, users
 from beaconspark.operators.date_spans import DeviceDates
 from beaconspark.session import work_dir
 from beaconspark.sources.tables import read_dau, read_table, table_path
@@ -398,3 +398,18 @@ SELECT a.d AS from_date, b.d AS to_date, count(DISTINCT k.MID) AS devices,
 FROM dates a JOIN dates b ON a.d <= b.d JOIN k ON k.d BETWEEN a.d AND b.d JOIN f ON f.MID = k.MID
 GROUP BY 1, 2
 """
+
+
+def dau_users_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users beside daily active devices, from the landed logs."""
+    return users.users_daily(dedup.valid_logs(_logs(spark, root)))
+
+
+DAU_USERS_DAILY_SQL = f"""
+WITH v AS (SELECT mid, uid, ts, {_DATE} AS d FROM startup_logs WHERE {_VALID}),
+l AS (SELECT mid, ts, min(uid) AS uid FROM v WHERE uid IS NOT NULL GROUP BY mid, ts),
+u AS (SELECT v.d, v.mid, coalesce(v.uid, l.uid) AS who FROM v ASOF LEFT JOIN l ON v.mid = l.mid AND v.ts >= l.ts)
+SELECT d AS logDate, count(DISTINCT mid) AS devices, count(DISTINCT who) AS users,
+       count(DISTINCT mid) - count(DISTINCT mid) FILTER (WHERE who IS NOT NULL) AS anonymous
+FROM u GROUP BY d
+"""

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconspark.operators import reports, seen
-from beaconspark.plans.ingest import PARSED_RECORDS_SQL
+from beaconspark.plans.ingest import LOG_DECODE_SQL, PARSED_RECORDS_SQL
 from beaconspark.plans.movies import DOC_UPSERT_JSON_SQL
 from beaconspark.plans.search import DUCK_TOKEN_PATTERN
-from beaconspark.schemas import MOVIE_ACTION, SEEN_STORED, TOPIC_RECORD
+from beaconspark.schemas import MOVIE_ACTION, ORDER, SEEN_STORED, TOPIC_RECORD
 from beaconspark.session import deployment_dir
 from beaconspark.sources.batch_folders import checkpoint_has_progress
 from beaconspark.sources.stream import is_folder, read_log_stream, read_table_stream
@@ -35,6 +35,8 @@ from beaconspark.streaming import dau_job, state_dedup
 from beaconspark.streaming.doc_stream import (CollectionStream, start_collection_stream, start_record_copy,
                                              start_reject_stream)
 from beaconspark.streaming.first_dates import FirstDateStream, new_devices_per_date, start_first_date_stream
+from beaconspark.streaming.log_landing import LogLanding, start_log_landing
+from beaconspark.streaming.order_days import OrderDays, start_order_days
 from beaconspark.streaming.seen_stream import SeenSetStream, start_seen_stream
 from beaconspark.streaming.title_stream import TitleStream, start_title_stream
 
@@ -184,6 +186,51 @@ WHERE has_mid AND ts_ms IS NOT NULL AND arrived >= TIMESTAMP '2026-03-04'
 """
 
 
+def dau_stream_gap_fill(spark: SparkSession, root: str, lost: datetime = datetime(2026, 3, 3, tzinfo=UTC),
+                        found: datetime = datetime(2026, 3, 5, tzinfo=UTC)) -> DataFrame:
+    """The DAU table of a job that skipped the records between ``lost`` and ``found`` and had them filled in as it went on."""
+    paths = dau_job.DauStreamPaths(deployment_dir(spark, f"dau_gap_fill-{lost.timestamp():.0f}-{found.timestamp():.0f}", root))
+    skipped = (F.col("arrived") >= F.lit(lost)) & (F.col("arrived") < F.lit(found))
+    records, base = _arrivals(spark, root, paths.root), read_dau(spark, table_path(root, "dau_store"))
+    query = dau_job.start_dau_stream(records.where(~skipped), paths, base=base, trigger={"processingTime": "0 seconds"})
+    try:
+        dau_job.fill(read_table(spark, root, "startup_json", TOPIC_RECORD).where(skipped), paths)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return dau_job.read_table(spark, paths)
+
+
+def stream_land_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The start-up topic as the typed log table of batch jobs, each record once although the topic redelivers."""
+    target = LogLanding(deployment_dir(spark, "stream_land_logs", root))
+    _run(start_log_landing(_records(spark, root), target, trigger=DRAIN))
+    return target.read(spark)
+
+
+STREAM_LAND_LOGS_SQL = f"""
+SELECT l.* EXCLUDE (rec_id) FROM ({LOG_DECODE_SQL}) l
+JOIN (SELECT min(rec_id) AS rec_id FROM startup_json WHERE rec_id IN (SELECT rec_id FROM ({LOG_DECODE_SQL})) GROUP BY value)
+USING (rec_id)
+"""
+
+
+def order_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, amount, buyers and first-time buyers per date, kept current as orders arrive."""
+    target = OrderDays(deployment_dir(spark, "order_stream_daily", root))
+    _run(start_order_days(read_table_stream(spark, root, "orders", ORDER), target, DRAIN))
+    return target.read(spark)
+
+
+ORDER_STREAM_DAILY_SQL = """
+WITH o AS (SELECT strftime(o_orderdate, '%Y-%m-%d') AS d, o_custkey AS c, o_totalprice AS p FROM orders WHERE o_orderdate IS NOT NULL),
+f AS (SELECT c, min(d) AS d FROM o WHERE c IS NOT NULL GROUP BY c)
+SELECT o.d AS order_date, count(*) AS orders, coalesce(sum(p), 0) AS amount, count(DISTINCT o.c) AS buyers,
+       count(DISTINCT f.c) AS new_buyers
+FROM o LEFT JOIN f ON f.c = o.c AND f.d = o.d GROUP BY o.d
+"""
+
+
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows in and rows kept for each micro-batch of the DAU stream job."""
     return dau_job.batch_counts(spark, run_dau_job(spark, root))

@@ -29,6 +29,16 @@ TOPIC_RECORD = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# One order; times are wall-clock times as stored.
+ORDER = T.StructType([
+    T.StructField("o_orderkey", T.LongType()),
+    T.StructField("o_custkey", T.LongType()),
+    T.StructField("o_orderstatus", T.StringType()),
+    T.StructField("o_totalprice", T.DoubleType()),
+    T.StructField("o_orderdate", T.TimestampNTZType()),
+    T.StructField("o_orderpriority", T.StringType()),
+])
+
 # Stored seen set: one Redis-style set per day, keyed DAU:<yyyy-MM-dd>.
 SEEN_STORED = T.StructType([
     T.StructField("set_key", T.StringType()),

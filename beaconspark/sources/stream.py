@@ -81,6 +81,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, so that a stream can read it before anything lands there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` of folder ``root``: one file ``<name>.parquet``, or a folder of part files."""

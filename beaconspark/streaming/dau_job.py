@@ -20,6 +20,12 @@ from the same state, so it writes the same rows, and a restart resumes after
 the last committed batch. The job refuses a fresh checkpoint on a table that
 micro-batches have already written to. :func:`compact` merges the folders of
 committed batches while the job is running or stopped.
+
+A job that lost its position and restarted at the newest record has skipped
+some. :func:`fill` hands them over through a folder that every job reads beside
+the topic, so they pass the same state and the same writer: no device-day is
+doubled or changed, whichever of the two brings it first, and the job's position
+in the topic stays as it is.
 """
 
 from __future__ import annotations
@@ -40,7 +46,7 @@ from beaconspark.sources.batch_folders import (BASE_BATCH, checkpoint_has_progre
                                                write_batch_folder)
 from beaconspark.sources.batch_folders import compact as compact_folders
 from beaconspark.sources.keyed_table import DauTable, KeyedAppend
-from beaconspark.sources.stream import EARLIEST, first_start
+from beaconspark.sources.stream import EARLIEST, first_start, make_folder, read_log_stream
 from beaconspark.streaming.state_dedup import KEY, first_of_new_keys, with_totals
 
 PREVIEW_ROWS = 10
@@ -90,6 +96,10 @@ class DauStreamPaths:
     def hourly(self) -> str:
         return f"{self.root}/hourly_new"
 
+    @property
+    def fills(self) -> str:
+        return f"{self.root}/fills"
+
     @property
     def preview(self) -> str:
         return f"{self.root}/preview"
@@ -180,6 +190,9 @@ def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | No
     start = first_start(spark, f"{paths.root}/first_start", starting)
     if start is not None:
         raw = raw.where(F.col("arrived") >= F.lit(start))
+    make_folder(spark, paths.fills)
+    fills = read_log_stream(spark, "parquet", paths.fills, schema=schemas.TOPIC_RECORD)
+    raw = raw.select("rec_id", "value").unionByName(fills.select("rec_id", "value"))
     trigger = trigger or {"processingTime": "5 seconds"}
     return (dau_update_stream(raw, base_stream, tz).writeStream.outputMode("update")
             .foreachBatch(writer)
@@ -188,6 +201,15 @@ def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | No
             .start())
 
 
+def fill(records: DataFrame, paths: DauStreamPaths) -> None:
+    """Hand ``records`` that the job skipped to it; it takes them up in its next batches, running or restarted.
+
+    Records that the job or an earlier fill has read may be among them, so a
+    fill that broke off is simply repeated, and its range may be a wide guess.
+    """
+    records.select(*schemas.TOPIC_RECORD.names).write.mode("append").parquet(paths.fills)
+
+
 def read_table(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
     return dau_store(paths).read(spark)
 
@@ -234,7 +256,8 @@ def previews(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
 
 
 def rejects(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:
-    return read_batch_folders(spark, paths.rejects, REJECTS).select("rec_id", "value")
+    """Every invalid record once, also if a fill brought it again."""
+    return read_batch_folders(spark, paths.rejects, REJECTS).select("rec_id", "value").dropDuplicates(["rec_id"])
 
 
 def seen_pairs(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from beaconspark.session import build_session
 
 TABLES = ["startup_json", "startup_logs", "dau_store", "seen_devices", "student_docs",
-          "movie_docs", "movie_actions", "search_requests", "search_term_requests"]
+          "movie_docs", "movie_actions", "search_requests", "search_term_requests", "orders"]
 
 
 def data_root(scale: str = "sf0.01") -> str:

@@ -37,6 +37,7 @@ CASES = [
     (A.dau_weekly, A.DAU_WEEKLY_SQL),
     (A.dau_monthly_new, A.DAU_MONTHLY_NEW_SQL),
     (A.dau_date_spans, A.DAU_DATE_SPANS_SQL),
+    (A.dau_users_daily, A.DAU_USERS_DAILY_SQL),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from beaconspark.plans import ingest as I
@@ -21,6 +23,8 @@ CASES = [
     (ST.stream_new_devices_daily, ST.STREAM_NEW_DEVICES_DAILY_SQL),
     (ST.stream_title_terms, ST.STREAM_TITLE_TERMS_SQL),
     (ST.stream_title_index, ST.STREAM_TITLE_INDEX_SQL),
+    (ST.stream_land_logs, ST.STREAM_LAND_LOGS_SQL),
+    (ST.order_stream_daily, ST.ORDER_STREAM_DAILY_SQL),
 ]
 
 
@@ -86,6 +90,15 @@ def test_first_start_reads_only_later_arrivals(spark, root, duck):
     assert not rows_of_duck(duck, "SELECT * FROM dau_store") - rows_of_spark(table)
 
 
+def test_filled_gap_leaves_one_row_per_device_day(spark, root, duck):
+    table = rows_of_spark(ST.dau_stream_gap_fill(spark, root))
+    keys = Counter((r[0], r[8]) for r in table.elements())
+    want = rows_of_duck(duck, f"SELECT MID, LOGDATE FROM dau_store UNION SELECT mid, d FROM ({_VALID_KEYS})")
+    assert keys == want and not rows_of_duck(duck, "SELECT * FROM dau_store") - table
+    # Called again, the same records are filled in a second time, which changes nothing.
+    assert table == rows_of_spark(ST.dau_stream_gap_fill(spark, root))
+
+
 def test_batch_counts_add_up(spark, root):
     counts = ST.stream_batch_counts(spark, root).collect()
     decoded = I.log_decode(spark, root).count()
