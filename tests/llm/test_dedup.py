@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -96,6 +97,28 @@ def test_runs_of_lines_go_from_later_documents(spark):
     assert got == {0: (texts[0], 0), 1: ("c\n\nd", 4), 2: (texts[2], 0), 3: (texts[3], 0), 4: ("g", 1), 5: (None, 0), 6: ("", 0)}
 
 
+def test_lines_in_repeated_runs_equal_brute_force(spark):
+    # Made-up lines from a small vocabulary, some of them long, so that runs overlap and tie in every way.
+    r = random.Random(5)
+    line = lambda: r.choice(["", " "]) if r.random() < 0.1 else " ".join([r.choice("abcde")] * r.choice([1, 1, 1, 24, 26, 50]))
+    texts = {i: "\n".join(line() for _ in range(r.choice([1, 2, 3, 12]))) for i in range(60)}
+    seen, want = set(), {}
+    for doc, text in texts.items():
+        lines = text.split("\n")
+        filled, gone = [i for i, x in enumerate(lines) if x.strip()], set()
+        for i in range(len(filled)):
+            for n in (1, 2, 3):
+                places = filled[i:i + n]
+                run = tuple(lines[p] for p in places)
+                if len(run) == n and (n == 3 or n == len(filled) or sum(len(x.split()) for x in run) >= 50):
+                    gone |= set(places) if run in seen else set()
+                    seen.add(run)
+        want[doc] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone))
+    docs = spark.createDataFrame([(i, t, None, None, 0, 0, "r", 1) for i, t in texts.items()], SCHEMA).repartition(5)
+    got = {x.doc_id: (x.text, x.n_lines, x.n_removed) for x in line_runs.drop_repeated_lines(docs).collect()}
+    assert got == want and 0 < sum(n > 0 for *_, n in want.values()) < 60
+
+
 def test_short_passages_and_copies_of_short_documents_go(spark):
     # Made-up lines.
     pair = "\n".join(" ".join(f"{c}{i}" for i in range(30)) for c in "pq")
