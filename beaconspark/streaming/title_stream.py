@@ -1,7 +1,8 @@
 """Title terms and a token index of a document collection, kept current while index requests arrive.
 
-The state holds each document's present title. A request that replaces the
-document brings out the old title beside the new one, so both outputs change by
+``titles`` holds each document's titles by action number. A batch joins its
+documents with the titles stored by earlier batches, so a request that replaces
+a document has the old title beside the new one. Both outputs change by
 differences and nothing is counted again:
 
 * ``terms``: per token and year, how many documents and occurrences came or
@@ -12,67 +13,60 @@ differences and nothing is counted again:
   tokens let a search read only its own words.
 
 All entries of a document lie in one batch's folder, which a replay overwrites.
+A replay ignores what its own batch has stored, so it finds the same old titles.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from beaconspark.functions.text import tokens
-from beaconspark.operators.documents import check_actions
+from beaconspark.operators.documents import check_actions, winners
 from beaconspark.sources.batch_folders import BASE_BATCH, compact, last_committed, list_batches, read_batch_folders, write_batch_folder
 
-# Tasks carry this module's function with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 GROUPS = 64             # folders of the index; a token always lies in the same one
 ALL = ""                # stands for all tokens together
-_CHANGE = "_id string, old_title string, old_year string, title string, year string"
+TITLES = T.StructType([T.StructField("_id", T.StringType()), T.StructField("action_seq", T.LongType()),
+                       T.StructField("title", T.StringType()), T.StructField("year", T.StringType())])
 TERMS = T.StructType([T.StructField("token", T.StringType()), T.StructField("year", T.LongType()),
                       T.StructField("docs", T.LongType()), T.StructField("occurrences", T.LongType())])
 ENTRIES = T.StructType([T.StructField("token", T.StringType()), T.StructField("_id", T.StringType()), T.StructField("tf", T.LongType()),
                         T.StructField("title_tokens", T.LongType()), T.StructField("token_group", T.IntegerType())])
 
 
-def _replace(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The title that a document had before this batch and the one it has now, if it was replaced."""
-    old = state.get if state.exists else (-2, "", "")
-    new = old
-    for frame in frames:
-        last = frame.loc[frame["action_seq"].idxmax()]
-        if last["action_seq"] > new[0]:
-            new = (int(last["action_seq"]), last["title"], last["year"])
-    if new != old:
-        state.update(new)
-        yield pd.DataFrame([(key[0], *old[1:], *new[1:])], columns=["_id", "old_title", "old_year", "title", "year"])
-
-
 def _token_group() -> Column:
     return F.pmod(F.xxhash64("token"), F.lit(GROUPS)).cast("int")
 
 
 class TitleStream:
-    """Folders of the terms and the index, and the stream's checkpoint."""
+    """Folders of the titles, the terms and the index, and the stream's checkpoint."""
 
     def __init__(self, root: str):
-        self.base, self.terms_path, self.index_path, self.checkpoint = (f"{root}/{n}" for n in ("base", "terms", "index", "checkpoint"))
+        self.base, self.titles_path, self.terms_path, self.index_path, self.checkpoint = (
+            f"{root}/{n}" for n in ("base", "titles", "terms", "index", "checkpoint"))
 
     def seed(self, spark: SparkSession, docs: DataFrame) -> None:
         """Keep the titles that the collection starts with, once."""
         if BASE_BATCH not in list_batches(spark, self.base):
             write_batch_folder(docs.select("_id", F.col("movie_name").alias("title")), self.base, BASE_BATCH)
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.persist()
+    def _replaced(self, titles: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's last title of each document; return those that are new, with the title that each replaces."""
+        spark = titles.sparkSession
+        write_batch_folder(winners(titles).select(*TITLES.names), self.titles_path, batch_id)
+        stored = read_batch_folders(spark, self.titles_path, TITLES)
+        new = stored.where(F.col("batch_id") == batch_id).select(*TITLES.names)
+        ids = new.select(F.col("_id").alias("new_id"))
+        earlier = stored.where(F.col("batch_id") < batch_id).join(ids, F.col("_id").eqNullSafe(F.col("new_id")), "left_semi")
+        old = winners(earlier).select(*(F.col(c).alias(f"old_{c}") for c in TITLES.names))
+        return (new.join(old, F.col("_id").eqNullSafe(F.col("old__id")), "left")
+                .where("old_action_seq IS NULL OR action_seq > old_action_seq"))
+
+    def __call__(self, titles: DataFrame, batch_id: int) -> None:
+        changes = self._replaced(titles, batch_id).persist()
         try:
             sides = [changes.select("_id", F.lit(sign).alias("sign"), F.expr(f"try_cast({year} AS bigint)").alias("year"), tokens(title).alias("tk"))
                      for sign, title, year in ((-1, "old_title", "old_year"), (1, "title", "year"))]
@@ -110,6 +104,7 @@ class TitleStream:
     def compact(self, spark: SparkSession) -> None:
         """Merge the folders of all committed batches."""
         through = last_committed(spark, self.checkpoint)
+        compact(spark, self.titles_path, TITLES, through)
         compact(spark, self.terms_path, TERMS, through)
         compact(spark, self.index_path, ENTRIES, through, "token_group")
 
@@ -124,7 +119,5 @@ def start_title_stream(actions: DataFrame, target: TitleStream, base: DataFrame
     if BASE_BATCH in list_batches(spark, target.base):
         stored = spark.readStream.schema("_id string, title string").parquet(f"{target.base}/batch_id={BASE_BATCH}")
         titles = titles.union(stored.select("_id", F.lit(-1).cast("long"), F.coalesce("title", F.lit("")), F.lit("")))
-    changes = titles.groupBy("_id").applyInPandasWithState(
-        _replace, _CHANGE, "action_seq long, title string, year string", "update", GroupStateTimeout.NoTimeout)
-    return (changes.writeStream.outputMode("update").foreachBatch(target).option("checkpointLocation", target.checkpoint)
+    return (titles.writeStream.foreachBatch(target).option("checkpointLocation", target.checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())

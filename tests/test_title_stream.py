@@ -61,3 +61,15 @@ def test_figures_follow_replaced_titles(spark, tmp_path):
     shutil.copytree(target.checkpoint, copy, ignore=lambda folder, names: ["2", ".2.crc"] if folder.endswith("commits") else [])
     target.checkpoint = copy
     assert run() == want and os.path.isdir(copy)
+
+
+def test_large_batches_need_no_state_per_document(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), TitleStream(str(tmp_path / "titles"))
+    # Made-up requests; the second batch brings one that an applied request has outrun.
+    for seq, title in ((5, "new title"), (3, "late")):
+        spark.createDataFrame([(seq, "1", json.dumps({"movie_name": title}), None)], MOVIE_ACTION).write.mode("append").parquet(landing)
+        q = start_title_stream(spark.readStream.schema(MOVIE_ACTION).parquet(landing), target, trigger={"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None and not q.lastProgress["stateOperators"]
+        assert {r.token for r in target.index(spark).collect()} == {"new", "title"}
+        assert {r.token: r.doc_count for r in target.terms(spark).collect()} == {"": 1, "new": 1, "title": 1}
