@@ -28,8 +28,8 @@ from beaconspark.plans.movies import DOC_UPSERT_JSON_SQL
 from beaconspark.plans.search import DUCK_TOKEN_PATTERN
 from beaconspark.schemas import MOVIE_ACTION, ORDER, SEEN_STORED, TOPIC_RECORD
 from beaconspark.session import deployment_dir
-from beaconspark.sources.batch_folders import checkpoint_has_progress
-from beaconspark.sources.stream import is_folder, read_log_stream, read_table_stream
+from beaconspark.sources.batch_folders import batch_underway, checkpoint_has_progress
+from beaconspark.sources.stream import SMALL_ROW_GROUPS, is_folder, read_log_stream, read_table_stream
 from beaconspark.sources.tables import read_dau, read_table, table_path
 from beaconspark.streaming import dau_job, state_dedup
 from beaconspark.streaming.doc_stream import (CollectionStream, start_collection_stream, start_record_copy,
@@ -119,14 +119,19 @@ def _arrivals(spark: SparkSession, root: str, out: str, files: int = 4) -> DataF
     landing = f"{out}/arrivals"
     if not is_folder(spark, f"{landing}/done"):
         records = read_table(spark, root, "startup_json", TOPIC_RECORD)
-        records.repartitionByRange(files, "arrived").write.mode("overwrite").parquet(f"{landing}/records")
+        records.repartitionByRange(files, "arrived").write.options(**SMALL_ROW_GROUPS).mode("overwrite").parquet(f"{landing}/records")
         spark.range(0).write.parquet(f"{landing}/done")
     return read_log_stream(spark, "parquet", f"{landing}/records", max_files_per_trigger=1, schema=TOPIC_RECORD)
 
 
-def _stop_after_a_batch(query) -> None:
-    """Stop a running query once it has committed a batch, wherever it is in the next one."""
-    while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
+def _stop_after_a_batch(spark: SparkSession, query, checkpoint: str) -> None:
+    """Stop a running query once it has committed a batch, wherever it is in the next one.
+
+    The next one is planned by then. A stop while Spark plans it would join its
+    file with the one after it, which may keep another record of a device-day.
+    """
+    while query.isActive and not (any(p["numInputRows"] for p in query.recentProgress)
+                                  and (batch_underway(spark, checkpoint) or not query.status["isDataAvailable"])):
         time.sleep(0.1)
     query.stop()
     if query.exception():
@@ -138,7 +143,8 @@ def _interrupted_job(spark: SparkSession, root: str, job: str, between=None) ->
     paths = dau_job.DauStreamPaths(deployment_dir(spark, job, root))
     records, base = _arrivals(spark, root, paths.root), read_dau(spark, table_path(root, "dau_store"))
     if not checkpoint_has_progress(spark, paths.checkpoint):
-        _stop_after_a_batch(dau_job.start_dau_stream(records, paths, base=base, trigger={"processingTime": "0 seconds"}))
+        query = dau_job.start_dau_stream(records, paths, base=base, trigger={"processingTime": "0 seconds"})
+        _stop_after_a_batch(spark, query, paths.checkpoint)
     if between:
         between(spark, paths)
     _run(dau_job.start_dau_stream(records, paths, trigger=DRAIN))

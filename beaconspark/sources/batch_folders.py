@@ -104,6 +104,12 @@ def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
     return _last(spark, f"{checkpoint.rstrip('/')}/offsets") >= 0
 
 
+def batch_underway(spark: SparkSession, checkpoint: str) -> bool:
+    """True while the last planned batch is not committed."""
+    committed = last_committed(spark, checkpoint)
+    return _last(spark, f"{checkpoint.rstrip('/')}/offsets") > committed
+
+
 def compact(spark: SparkSession, path: str, schema: T.StructType, through: int, date_col: str | None = None,
             everything: bool = False) -> bool:
     """Merge the folders of batches up to ``through``; False if there was nothing to merge.

@@ -19,6 +19,8 @@ from beaconspark.schemas import TOPIC_RECORD
 
 START_TOPIC = "app_startup"
 EARLIEST, LATEST = "earliest", "latest"
+# For writing files that a stream reads: one file is then decoded by many tasks, not by one.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
 
 
 def read_log_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
