@@ -46,7 +46,7 @@ from beaconspark.sources.batch_folders import (BASE_BATCH, checkpoint_has_progre
                                                write_batch_folder)
 from beaconspark.sources.batch_folders import compact as compact_folders
 from beaconspark.sources.keyed_table import DauTable, KeyedAppend
-from beaconspark.sources.stream import EARLIEST, first_start, make_folder, read_log_stream
+from beaconspark.sources.stream import EARLIEST, SMALL_ROW_GROUPS, first_start, make_folder, read_log_stream
 from beaconspark.streaming.state_dedup import KEY, first_of_new_keys, with_totals
 
 PREVIEW_ROWS = 10
@@ -207,7 +207,7 @@ def fill(records: DataFrame, paths: DauStreamPaths) -> None:
     Records that the job or an earlier fill has read may be among them, so a
     fill that broke off is simply repeated, and its range may be a wide guess.
     """
-    records.select(*schemas.TOPIC_RECORD.names).write.mode("append").parquet(paths.fills)
+    records.select(*schemas.TOPIC_RECORD.names).write.options(**SMALL_ROW_GROUPS).mode("append").parquet(paths.fills)
 
 
 def read_table(spark: SparkSession, paths: DauStreamPaths) -> DataFrame:

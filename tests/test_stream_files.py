@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from beaconspark.plans.streams import _arrivals
 from beaconspark.schemas import TOPIC_RECORD
+from beaconspark.streaming import dau_job
 
 
 def _topic(spark, rows: int):
@@ -28,3 +29,9 @@ def test_a_batch_of_arrivals_has_several_row_groups(spark, tmp_path):
     _arrivals(spark, str(tmp_path), f"{tmp_path}/job")
     groups = _row_groups(f"{tmp_path}/job/arrivals/records")
     assert len(groups) == 4 and min(groups) > 1
+
+
+def test_filled_records_have_several_row_groups(spark, tmp_path):
+    paths = dau_job.DauStreamPaths(str(tmp_path))
+    dau_job.fill(_topic(spark, 20_000).coalesce(1), paths)
+    assert min(_row_groups(paths.fills)) > 1
