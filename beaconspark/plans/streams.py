@@ -129,9 +129,12 @@ def _stop_after_a_batch(spark: SparkSession, query, checkpoint: str) -> None:
 
     The next one is planned by then. A stop while Spark plans it would join its
     file with the one after it, which may keep another record of a device-day.
+    Without more input, the job reports a trigger without rows after some seconds.
     """
-    while query.isActive and not (any(p["numInputRows"] for p in query.recentProgress)
-                                  and (batch_underway(spark, checkpoint) or not query.status["isDataAvailable"])):
+    while query.isActive:
+        rows = [p["numInputRows"] for p in query.recentProgress]
+        if any(rows) and (batch_underway(spark, checkpoint) or not rows[-1]):
+            break
         time.sleep(0.1)
     query.stop()
     if query.exception():
