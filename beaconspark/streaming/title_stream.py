@@ -41,6 +41,22 @@ def _token_group() -> Column:
     return F.pmod(F.xxhash64("token"), F.lit(GROUPS)).cast("int")
 
 
+def _words(changes: DataFrame) -> DataFrame:
+    """How often each token stands in the old and the new title of a changed document; ``ALL`` stands once in a title with any.
+
+    ``inline`` makes the tokens columns, so that each title is taken apart once.
+    """
+    year = lambda c: F.expr(f"try_cast({c} AS bigint)").alias(c)
+    both = F.struct(tokens("old_title").alias("old_tk"), tokens("title").alias("tk"))
+    docs = changes.select("_id", year("old_year"), year("year"), F.inline(F.array(both)))
+    held = lambda tk, now: F.transform(F.when(F.size(tk) > 0, F.concat(F.array(F.lit(ALL)), tk)).otherwise(F.array().cast("array<string>")),
+                                       lambda t: F.struct(t.alias("token"), F.lit(now).alias("now")))
+    each = docs.select("_id", "old_year", "year", F.size("old_tk").alias("old_n"), F.size("tk").alias("n"),
+                       F.inline(F.concat(held("old_tk", False), held("tk", True))))
+    return each.groupBy("_id", "token", "old_year", "year", "old_n", "n").agg(
+        F.count_if(~F.col("now")).alias("old_tf"), F.count_if("now").alias("tf"))
+
+
 class TitleStream:
     """Folders of the titles, the terms and the index, and the stream's checkpoint."""
 
@@ -66,23 +82,20 @@ class TitleStream:
                 .where("old_action_seq IS NULL OR action_seq > old_action_seq"))
 
     def __call__(self, titles: DataFrame, batch_id: int) -> None:
-        changes = self._replaced(titles, batch_id).persist()
+        words = _words(self._replaced(titles, batch_id)).persist()
         try:
-            sides = [changes.select("_id", F.lit(sign).alias("sign"), F.expr(f"try_cast({year} AS bigint)").alias("year"), tokens(title).alias("tk"))
-                     for sign, title, year in ((-1, "old_title", "old_year"), (1, "title", "year"))]
-            held = sides[0].union(sides[1]).where(F.size("tk") > 0)
-            per_doc = held.select("_id", "sign", "year", F.size("tk").alias("n"), F.explode("tk").alias("token")).groupBy(
-                "_id", "sign", "year", "n", "token").agg(F.count(F.lit(1)).alias("tf"))
-            counted = per_doc.select("token", "year", "sign", "tf").union(held.select(F.lit(ALL), "year", "sign", F.size("tk").cast("long")))
-            deltas = counted.groupBy("token", "year").agg(F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.col("tf")).alias("occurrences"))
+            whole = F.col("token") == ALL
+            sides = [F.struct(F.col(year).alias("year"), F.when(F.col(tf) > 0, sign).otherwise(0).alias("docs"),
+                              (F.when(whole & (F.col(tf) > 0), F.col(n)).otherwise(F.col(tf)) * sign).alias("occurrences"))
+                     for sign, year, tf, n in ((-1, "old_year", "old_tf", "old_n"), (1, "year", "tf", "n"))]
+            deltas = words.select("token", F.inline(F.array(*sides))).groupBy("token", "year").agg(
+                F.sum("docs").alias("docs"), F.sum("occurrences").alias("occurrences"))
             write_batch_folder(deltas.where("docs != 0 OR occurrences != 0"), self.terms_path, batch_id)
-            now = F.col("sign") > 0
-            entries = per_doc.groupBy("token", "_id").agg(F.coalesce(F.max(F.when(now, F.col("tf"))), F.lit(0)).alias("tf"),
-                                                          F.max(F.when(now, F.col("n"))).cast("long").alias("title_tokens"))
+            entries = words.where(~whole).select("token", "_id", "tf", F.when(F.col("tf") > 0, F.col("n").cast("long")).alias("title_tokens"))
             (entries.withColumn("token_group", _token_group()).hint("rebalance", "token_group").sortWithinPartitions("token_group", "token")
              .write.mode("overwrite").partitionBy("token_group").parquet(f"{self.index_path}/batch_id={batch_id}"))
         finally:
-            changes.unpersist()
+            words.unpersist()
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """``(token, doc_count, occurrences, max_year)`` of every token in a present title; the empty token stands for all."""
@@ -98,8 +111,9 @@ class TitleStream:
         if wanted is not None:
             groups = spark.createDataFrame([(t,) for t in wanted], "token string").select(_token_group()).distinct().collect()
             entries = entries.where(F.col("token_group").isin([g[0] for g in groups]) & F.col("token").isin(wanted))
-        last = entries.groupBy("token", "_id").agg(F.max_by(F.struct("tf", "title_tokens"), "batch_id").alias("e"))
-        return last.select("token", "_id", "e.*").where("tf > 0")
+        # Two numbers, not a struct of them, so that Spark can aggregate without a sort.
+        last = entries.groupBy("token", "_id").agg(*(F.max_by(c, "batch_id").alias(c) for c in ("tf", "title_tokens")))
+        return last.where("tf > 0")
 
     def compact(self, spark: SparkSession) -> None:
         """Merge the folders of all committed batches."""

@@ -8,7 +8,8 @@ import shutil
 from collections import Counter
 
 from beaconspark.schemas import MOVIE_ACTION
-from beaconspark.streaming.title_stream import TitleStream, start_title_stream
+from beaconspark.sources.batch_folders import write_batch_folder
+from beaconspark.streaming.title_stream import ENTRIES, TitleStream, start_title_stream
 
 # Made-up titles; a later batch takes away the newest year, a whole token and a document's title.
 DOCS = {"1": "Night Train", "2": "night night", "3": None, "4": "雪 Night"}
@@ -73,3 +74,13 @@ def test_large_batches_need_no_state_per_document(spark, tmp_path):
         assert q.exception() is None and not q.lastProgress["stateOperators"]
         assert {r.token for r in target.index(spark).collect()} == {"new", "title"}
         assert {r.token: r.doc_count for r in target.terms(spark).collect()} == {"": 1, "new": 1, "title": 1}
+
+
+def test_the_index_is_read_without_sorting_entries(spark, tmp_path):
+    target = TitleStream(str(tmp_path / "titles"))
+    # Made-up entries; the later batch takes a token away from document 1.
+    for batch, row in enumerate([("train", "1", 2, 3, 0), ("train", "1", 0, None, 0), ("train", "2", 1, 1, 0)]):
+        write_batch_folder(spark.createDataFrame([row], ENTRIES), target.index_path, batch)
+    index = target.index(spark)
+    assert [tuple(r) for r in index.collect()] == [("train", "2", 1, 1)]
+    assert "SortAggregate" not in index._jdf.queryExecution().toString()
