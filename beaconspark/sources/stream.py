@@ -14,8 +14,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beaconspark.schemas import TOPIC_RECORD
+from beaconspark.session import ROCKSDB, STATE_STORE
 
 START_TOPIC = "app_startup"
 EARLIEST, LATEST = "earliest", "latest"
@@ -76,6 +78,23 @@ def first_start(spark: SparkSession, folder: str, starting: str | datetime = LAT
     return None if named == EARLIEST else datetime.fromtimestamp(int(named) / 1e6, UTC)
 
 
+def start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state never expires.
+
+    Spark's default store holds several versions of the whole state on the
+    executors' heap, so that memory would grow with every key ever seen. Unless
+    the session names a store, the state goes to RocksDB on disk. A checkpoint
+    that began with another store keeps it.
+    """
+    if spark.conf.get(STATE_STORE, None) is not None:
+        return writer.start()
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True for a folder in whatever file system ``path`` names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

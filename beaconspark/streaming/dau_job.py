@@ -46,7 +46,7 @@ from beaconspark.sources.batch_folders import (BASE_BATCH, checkpoint_has_progre
                                                write_batch_folder)
 from beaconspark.sources.batch_folders import compact as compact_folders
 from beaconspark.sources.keyed_table import DauTable, KeyedAppend
-from beaconspark.sources.stream import EARLIEST, SMALL_ROW_GROUPS, first_start, make_folder, read_log_stream
+from beaconspark.sources.stream import EARLIEST, SMALL_ROW_GROUPS, first_start, make_folder, read_log_stream, start_with_state
 from beaconspark.streaming.state_dedup import KEY, first_of_new_keys, with_totals
 
 PREVIEW_ROWS = 10
@@ -194,11 +194,10 @@ def start_dau_stream(raw: DataFrame, paths: DauStreamPaths, base: DataFrame | No
     fills = read_log_stream(spark, "parquet", paths.fills, schema=schemas.TOPIC_RECORD)
     raw = raw.select("rec_id", "value").unionByName(fills.select("rec_id", "value"))
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (dau_update_stream(raw, base_stream, tz).writeStream.outputMode("update")
-            .foreachBatch(writer)
-            .option("checkpointLocation", paths.checkpoint)
-            .trigger(**trigger)
-            .start())
+    return start_with_state(spark, dau_update_stream(raw, base_stream, tz).writeStream.outputMode("update")
+                            .foreachBatch(writer)
+                            .option("checkpointLocation", paths.checkpoint)
+                            .trigger(**trigger))
 
 
 def fill(records: DataFrame, paths: DauStreamPaths) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beaconspark.operators.decode import decode_logs
 from beaconspark.sources.batch_folders import BASE_BATCH, list_batches, read_batch_folders, write_batch_folder
+from beaconspark.sources.stream import start_with_state
 
 FIRST_DATE = T.StructType([T.StructField("MID", T.StringType()), T.StructField("first_date", T.StringType())])
 
@@ -76,8 +77,8 @@ def start_first_date_stream(raw: DataFrame, target: FirstDateStream, base: DataF
     win = F.struct(F.col("first_date"), F.col("_arrival").alias("_at"))
     state = dates.groupBy("MID").agg(F.min(win).alias("_win")).withColumn("_now", F.current_timestamp())
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (state.writeStream.outputMode("update").foreachBatch(target)
-            .option("checkpointLocation", target.checkpoint).trigger(**trigger).start())
+    return start_with_state(raw.sparkSession, state.writeStream.outputMode("update").foreachBatch(target)
+                            .option("checkpointLocation", target.checkpoint).trigger(**trigger))
 
 
 def new_devices_per_date(firsts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconspark.operators.decode import mark_records, rejected_rows, valid_rows
 from beaconspark.schemas import LOG_FIELDS, START_LOG
 from beaconspark.sources.batch_folders import compact, last_committed, read_live, write_batch_folder
+from beaconspark.sources.stream import start_with_state
 from beaconspark.sources.tables import write_by_date
 from beaconspark.streaming.dau_job import REJECTS
 
@@ -61,5 +62,5 @@ def start_log_landing(raw: DataFrame, target: LogLanding, tz: str = "UTC", trigg
     both = landed.withColumn("_landed", F.lit(True)).unionByName(
         rejected.withColumn("_landed", F.lit(False)), allowMissingColumns=True)
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (both.writeStream.outputMode("append").foreachBatch(target)
-            .option("checkpointLocation", target.checkpoint).trigger(**trigger).start())
+    return start_with_state(raw.sparkSession, both.writeStream.outputMode("append").foreachBatch(target)
+                            .option("checkpointLocation", target.checkpoint).trigger(**trigger))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beaconspark.schemas import ORDER
 from beaconspark.sources.batch_folders import compact, last_committed, read_live, write_batch_folder
+from beaconspark.sources.stream import start_with_state
 
 SUMS = T.StructType([T.StructField("order_date", T.StringType()), T.StructField("orders", T.LongType()),
                      T.StructField("amount", T.DoubleType())])
@@ -71,5 +72,5 @@ def start_order_days(orders: DataFrame, target: OrderDays, trigger: dict | None
     buyers = dated.where("order_date IS NOT NULL AND o_custkey IS NOT NULL").select(*BUYERS.names).dropDuplicates(BUYERS.names)
     both = dated.withColumn("_buyer", F.lit(False)).unionByName(buyers.withColumn("_buyer", F.lit(True)), allowMissingColumns=True)
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (both.writeStream.outputMode("append").foreachBatch(target)
-            .option("checkpointLocation", target.checkpoint).trigger(**trigger).start())
+    return start_with_state(orders.sparkSession, both.writeStream.outputMode("append").foreachBatch(target)
+                            .option("checkpointLocation", target.checkpoint).trigger(**trigger))

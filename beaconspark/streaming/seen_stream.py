@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconspark.operators.decode import decode_logs
+from beaconspark.sources.stream import start_with_state
 
 PAIRS = T.StructType([T.StructField("logDate", T.StringType()), T.StructField("mid", T.StringType())])
 
@@ -41,6 +42,6 @@ def start_seen_stream(raw: DataFrame, target: SeenSetStream, base_pairs: DataFra
     if base_pairs is not None:
         pairs = base_pairs.select("logDate", "mid").unionByName(pairs)
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (pairs.dropDuplicates(["logDate", "mid"]).writeStream.format("parquet")
-            .option("path", target.path).option("checkpointLocation", target.checkpoint)
-            .outputMode("append").trigger(**trigger).start())
+    return start_with_state(raw.sparkSession, pairs.dropDuplicates(["logDate", "mid"]).writeStream.format("parquet")
+                            .option("path", target.path).option("checkpointLocation", target.checkpoint)
+                            .outputMode("append").trigger(**trigger))

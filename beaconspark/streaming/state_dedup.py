@@ -10,9 +10,7 @@ totals follow the batches, and a replayed batch starts from the same state and
 writes the same rows into its own folder.
 
 State lookups are per key of the batch, so a batch never rereads the stored
-table. For large state, run with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass`` set to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
+table. The state is kept in RocksDB unless the session names another store.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from beaconspark.operators.decode import decode_logs
 from beaconspark.operators.dedup import TIE_BREAK
 from beaconspark.schemas import LOG_FIELDS
 from beaconspark.sources.batch_folders import read_batch_folders, write_batch_folder
+from beaconspark.sources.stream import start_with_state
 
 KEY = ["mid", "logDate"]
 TOTAL = "_total"
@@ -45,14 +44,16 @@ def first_of_new_keys(batch: DataFrame) -> DataFrame:
 
     Ties on ``ts`` go to the smallest tie-break fields, ascending with nulls
     last. Rows and totals meet in one aggregation with a map-side part, so a
-    device that sends a third of the rows costs one row per task.
+    device that sends a third of the rows costs one row per task. What is
+    compared holds the whole row, so that each field is sorted and sent once.
     """
     parts = [F.col("ts")] + [x for c in TIE_BREAK for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))]
+    parts += [F.col(c) for c in LOG_FIELDS if c not in ("ts", *TIE_BREAK, *KEY)]
     is_row = F.col(TOTAL).isNull()
     keys = batch.groupBy(*KEY).agg(
         F.max(TOTAL).alias(TOTAL), F.count_if(is_row).alias("_n"),
-        F.min_by(F.struct(*LOG_FIELDS), F.when(is_row, F.struct(*parts))).alias("_row"))
-    return keys.where(F.col(TOTAL) == F.col("_n")).select("_row.*")
+        F.min(F.when(is_row, F.struct(*parts))).alias("_row"))
+    return keys.where(F.col(TOTAL) == F.col("_n")).select(*(c if c in KEY else f"_row.{c}" for c in LOG_FIELDS))
 
 
 class NewRowWriter:
@@ -70,10 +71,10 @@ def start_state_dedup(raw: DataFrame, table: str, checkpoint: str, tz: str = "UT
     """Decode raw start-up records and keep one row per device-day in ``table``."""
     valid = decode_logs(raw, tz=tz).valid
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (with_totals(valid, valid.select(*KEY)).writeStream.outputMode("update")
-            .foreachBatch(NewRowWriter(table))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    return start_with_state(raw.sparkSession, with_totals(valid, valid.select(*KEY)).writeStream.outputMode("update")
+                            .foreachBatch(NewRowWriter(table))
+                            .option("checkpointLocation", checkpoint)
+                            .trigger(**trigger))
 
 
 def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:

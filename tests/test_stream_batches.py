@@ -12,6 +12,7 @@ import pytest
 
 from beaconspark import schemas
 from beaconspark.schemas import TOPIC_RECORD
+from beaconspark.session import STATE_STORE
 from beaconspark.sources import batch_folders
 from beaconspark.sources.stream import first_start, read_log_stream
 from beaconspark.streaming import dau_job
@@ -48,6 +49,20 @@ def _land(landing, batch, when):
     write_landing_file(landing, f"batch-{batch}.parquet", records, when)
 
 
+def test_state_is_kept_off_the_heap_without_a_session_setting(spark, run_dir):
+    landing, paths = os.path.join(run_dir, "landing"), dau_job.DauStreamPaths(os.path.join(run_dir, "job"))
+    _land(landing, 0, 1_000_000)
+    named = spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)
+    try:
+        _drain(spark, landing, paths)
+        assert spark.conf.get(STATE_STORE, None) is None
+    finally:
+        spark.conf.set(STATE_STORE, named)
+    with open(os.path.join(paths.checkpoint, "offsets", "0")) as planned:
+        assert "RocksDBStateStoreProvider" in planned.read()
+
+
 def test_three_batches_in_one_run(spark, run_dir):
     landing = os.path.join(run_dir, "landing")
     for b in range(3):
