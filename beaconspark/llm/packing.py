@@ -8,12 +8,13 @@ which spreads the levels so that most later documents find a gap they fill.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from beaconspark.llm.tables import documents
 
 SIZE = 2048
 END = 1                 # token id that closes every document
-TOGETHER = 500          # texts whose new words are encoded in one call
-WORD_CACHE = 1 << 20    # distinct words remembered by one task
-MARKS = ".,;:!?"
-PLAIN = re.compile(f"([a-zß-öø-ÿ]+)([{MARKS}]?)").fullmatch     # a lower-cased word of letters, maybe with a mark
+TOGETHER = 16 << 20     # bytes of text whose words are encoded in one call
+STEM_CACHE = 1 << 20    # lower-cased words of letters remembered by one task
+# A word of letters up to U+00FF, maybe with marks behind it. An apostrophe is no such mark: it can part letters.
+PLAIN = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
+IDS = pa.large_binary()
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -35,7 +37,8 @@ class WordTokenizer:
     The tokenizer lower-cases, parts letters from other characters and never
     joins text across a space or line feed. So a text's ids are those of its
     words in order, and each distinct word is encoded once. Words of plain
-    letters, which are most, go straight to the tokenizer's merge model.
+    letters, which are most, go straight to the tokenizer's merge model, once
+    for all their cases and the marks behind them.
     """
 
     def __init__(self, path: str):
@@ -45,36 +48,40 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
-        self.marks = dict(zip(MARKS, self._encoded(list(MARKS)), strict=True)) | {"": b""}
         self.known: dict[str, bytes] = {}
 
-    def _encoded(self, words: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        """Remember the ids of new words."""
-        stems: dict[str, bytes] = {}
-        others = []
-        for word in words:
-            plain = PLAIN(word.lower())
-            if plain is None:
-                others.append(word)
-                continue
-            stem, mark = plain.groups()
-            ids = stems.get(stem)
-            if ids is None:
-                ids = stems[stem] = array("I", [t.id for t in self.model.tokenize(stem.translate(self.letters))]).tobytes()
-            self.known[word] = ids + self.marks[mark]
-        self.known.update(zip(others, self._encoded(others), strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text; words that are new to the task are encoded together."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        every = set().union(*split)
-        if len(self.known) > WORD_CACHE:
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        found = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([array("I", f.ids).tobytes() for f in found], IDS)
+
+    def _stem_ids(self, stems: pa.Array) -> pa.Array:
+        """Ids of lower-cased words of plain letters; new ones are remembered."""
+        if len(self.known) > STEM_CACHE:
             self.known = {}
-        self._learn(every.difference(self.known))
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+        known, tokenize = self.known, self.model.tokenize
+        stems = stems.to_numpy(zero_copy_only=False)
+        for stem in stems:
+            if stem not in known:
+                letters = stem if stem.isascii() else stem.translate(self.letters)
+                known[stem] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+        return pa.array([known[stem] for stem in stems], IDS)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words; those that are not plain go through the whole tokenizer."""
+        plain = pc.extract_regex(words, PLAIN)
+        stems = pc.utf8_lower(pc.struct_field(plain, "stem")).dictionary_encode()
+        marks = pc.struct_field(plain, "marks").dictionary_encode()
+        ids = pc.binary_join_element_wise(
+            self._stem_ids(stems.dictionary).take(stems.indices), self._encoded(marks.dictionary).take(marks.indices), pa.scalar(b"", IDS))
+        others = ids.is_null()
+        return pc.replace_with_mask(ids, others, self._encoded(words.filter(others)))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; a null text has none."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(split.offsets.cast(pa.int64()), ids), pa.scalar(b"", IDS))
 
 
 class Packer:
@@ -123,7 +130,15 @@ class Packer:
             yield window
 
 
-def _pack(frames: Iterable[pd.DataFrame], path: str, size: int) -> Iterator[pd.DataFrame]:
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``TOGETHER`` bytes of text each."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // TOGETHER)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(ends)]):
+        yield batch.slice(start, end - start)
+
+
+def _pack(batches: Iterable[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
     tokenizer, packer = WordTokenizer(path), Packer(size)
     context = TaskContext.get()
     sequence = (context.partitionId() if context else 0) << 32
@@ -137,25 +152,27 @@ def _pack(frames: Iterable[pd.DataFrame], path: str, size: int) -> Iterator[pd.D
             offset += len(ids) // 4
         sequence += 1
 
-    columns = [c.split()[0] for c in PIECES.split(", ")]
-    as_frame = lambda: pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-    for frame in frames:
-        texts = [text or "" for text in frame["text"]]
-        encoded = (ids for i in range(0, len(texts), TOGETHER) for ids in tokenizer.encode(texts[i:i + TOGETHER]))
-        for doc, ids in zip(frame["doc_id"], encoded, strict=True):
-            doc = None if pd.isna(doc) else int(doc)
-            ids += array("I", [END]).tobytes()
+    schema = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64()) for name, kind in map(str.split, PIECES.split(", "))])
+
+    def as_batch() -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
+
+    end = array("I", [END]).tobytes()
+    for part in (part for batch in batches for part in _portions(batch)):
+        for doc, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(part["text"]), strict=True):
+            ids = ids.as_py() + end
             total = len(ids) // 4
             for start in range(0, total, size):
                 full = packer.add((doc, start, ids[4 * start:4 * (start + size)], total))
                 if full:
                     close(full)
             if len(rows) >= 2000:
-                yield as_frame()
+                yield as_batch()
                 rows.clear()
     for window in packer.rest():
         close(window)
-    yield as_frame()
+    yield as_batch()
 
 
 def pack(docs: DataFrame, tokenizer: str, size: int = SIZE) -> DataFrame:
@@ -166,7 +183,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SIZE) -> DataFrame:
     that a task has left over at its end. Repeated rows are packed once each.
     ``tokenizer`` is a file that every executor can open.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(lambda frames: _pack(frames, tokenizer, size), PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: _pack(batches, tokenizer, size), PIECES)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

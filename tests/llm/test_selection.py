@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from beaconspark.llm import language_id, mixing, packing, quality, url_rules
@@ -119,3 +121,26 @@ def test_packing_round_trip(spark):
         ends = [0, *(o + n for o, n in sorted(parts))]
         assert [o for o, _ in sorted(parts)] == ends[:-1] and ends[-1] <= packing.SIZE
     assert packing.pack(docs.where("false"), path).count() == 0
+
+
+def test_packing_encodes_each_word_of_letters_once():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, plain, seen = packing.WordTokenizer(path), Tokenizer.from_file(path), []
+    model = words.model
+    words.model = SimpleNamespace(tokenize=lambda stem: seen.append(stem) or model.tokenize(stem))
+    # Made-up texts: the same word with different marks and cases, and letters that change when composed or lower-cased.
+    for texts in [["Harbour harbour, HARBOUR&&& harbour", None, ""],
+                  ["harbour!? harbour.\n\n(harbour) harbour's", "J\u030c \u0130, \u212a. 12.5% <|endoftext|> \t_ \u03a3\u03a3 \u00c5\u00df\u00ff;"]]:
+        ids = [np.frombuffer(i, "<u4").tolist() for i in words.encode(pa.array(texts, pa.string())).to_pylist()]
+        assert ids == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert seen.count("harbour") == 1
+
+
+def test_packing_takes_a_batch_in_portions(monkeypatch):
+    monkeypatch.setattr(packing, "TOGETHER", 100)
+    texts = ["a" * n for n in (30, 40, 50, 0, 350, 20, 99)] + [None, "b"]
+    batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    parts = [part["text"].to_pylist() for part in packing._portions(batch)]
+    assert [t for part in parts for t in part] == texts and len(parts) > 3
+    assert all(sum(len(t or "") for t in part[1:]) <= 100 for part in parts)
