op6_suffix_dedup: rank only the strings that can still repeat

Symptom: the query took 580 CPU seconds per GB of documents (0.51 GB), 376 of them in Python.
Evidence: the stage that compares stretches of text took 112 task seconds, most of them sorting: every round ranked every byte position again, also for strings that occur once or that no window of 100 bytes is made of.
Fix: the first round ranks seven bytes at once, and each later round of the prefix doubling ranks only positions that a window needs and whose parts occur more than once. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1114 -> 882 s, shuffle 3.15 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 68 -> 31 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 10783 -> 6402 s, shuffle 37.57 -> 37.57 GB, spill 0.00 -> 0.00 GB, read 32.14 -> 32.13 GB, longest task 110 -> 38 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 508 -> 470 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,6 +3,8 @@
 Spark brings together and sorts the stretches of text that may repeat. Their
 suffixes are ranked by the first few bytes, then by pairs of ranks at growing
 offsets, until the ranks tell apart whole strings of the threshold's length.
+A suffix whose first bytes occur once cannot start a repeated string, so later
+rounds leave it out.
 """
 
 from __future__ import annotations
@@ -18,33 +20,60 @@ from beaconspark.llm.repeats import Windows, covered, repeated_windows, spans
 from beaconspark.llm.tables import documents
 
 BYTES = 100
+FIRST_BYTES = 7     # as many as one whole number holds
+ALONE = -1
 
 
-def _ranked(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Dense ranks of pairs of ranks."""
-    return np.unique(first * (second.max() + 1) + second, return_inverse=True)[1]
+def _ranked(keys: np.ndarray) -> np.ndarray:
+    """Dense ranks of the keys; ``ALONE`` for a key that occurs once."""
+    rank = np.unique(keys, return_inverse=True)[1]
+    return np.where(np.bincount(rank)[rank] > 1, rank, ALONE)
 
 
 def match_by_ranks(stretches: list[tuple[int, np.ndarray, int]], length: int) -> list[np.ndarray]:
     """For each stretch the windows that an earlier stretch of its group holds."""
     if not stretches:
         return []
-    data = np.concatenate([s for _, s, _ in stretches]).astype(np.int64)
+    data = np.concatenate([s for _, s, _ in stretches])
     sizes = np.array([len(s) for _, s, _ in stretches])
     begin = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    # Windows never cross the end of a stretch, so ranks of strings that do are never looked at.
-    rank, reach = data, 1
-    while reach < length:
-        step = min(reach, length - reach)
-        rank = _ranked(rank, np.append(rank[step:], np.zeros(step, dtype=np.int64)))
-        reach += step
     count = np.array([n for _, _, n in stretches])
+
+    reach = [min(FIRST_BYTES, length)]
+    while reach[-1] < length:
+        reach.append(min(2 * reach[-1], length))
+    steps = np.diff(reach)
+    # Where strings of each reach start that a window is made of. None crosses the end of its stretch.
+    needed = [np.arange(len(data)) < np.repeat(begin + count, sizes)]
+    for step in steps[::-1]:
+        parts = needed[0].copy()
+        parts[step:] |= needed[0][:-step]
+        needed.insert(0, parts)
+
+    text = data.astype(np.int64)
+    for i in range(1, reach[0]):
+        text *= 256
+        text[:-i] += data[i:]
+    text = text[needed[0]]
+    rank = np.full(len(data), ALONE)
+    rank[needed[0]] = _ranked(text)
+    del text
+    for step, starts in zip(steps, needed[1:], strict=True):
+        at = np.flatnonzero(starts)
+        first, second = rank[at], rank[at + step]
+        shared = (first != ALONE) & (second != ALONE)
+        rank[at] = ALONE
+        rank[at[shared]] = _ranked(first[shared] * (second.max() + 1) + second[shared])
+
+    window = np.flatnonzero(needed[-1])
     owner = np.repeat(np.arange(len(stretches)), count)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    group = np.array([g for g, _, _ in stretches])[owner]
-    key = (group - group[0]) * (rank.max() + 1) + rank[begin[owner] + offset]
+    offset = window - begin[owner]
+    held = np.flatnonzero(rank[window] != ALONE)
+    group = np.array([g for g, _, _ in stretches])[owner[held]]
+    key = (group - stretches[0][0]) * (rank.max() + 1) + rank[window[held]]
     later = np.ones(len(key), dtype=bool)
     later[np.unique(key, return_index=True)[1]] = False
+    later = held[later]
     return np.split(offset[later], np.searchsorted(owner[later], np.arange(1, len(stretches))))
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,35 @@ def test_bytes_in_repeated_strings_go(spark, crowd):
         assert got[d].n_spans == sum(g and not before for g, before in zip(gone[d], [False, *gone[d]]))
 
 
+def stretches_of(texts, length, group_size=3):
+    return [(i // group_size, np.frombuffer(t, np.uint8), len(t) - length + 1) for i, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("length", [1, 5, 7, 8, 20, 100])
+def test_ranks_find_windows_of_earlier_stretches_of_a_group(length):
+    rng = random.Random(length)
+    parts = [bytes(rng.choices(b"\x00ab\xff", k=rng.randint(1, 2 * length))) for _ in range(6)]
+    texts = [b"".join(rng.choices(parts, k=6)) + bytes(length) for _ in range(30)]
+    texts += [bytes([i]) * length for i in range(4)]
+    seen, want = set(), []
+    for group, symbols, n in (stretches := stretches_of(texts, length)):
+        windows = [(group, symbols[i:i + length].tobytes()) for i in range(n)]
+        want.append([i for i, x in enumerate(windows) if x in seen or x in windows[:i]])
+        seen.update(windows)
+    assert [list(r) for r in suffix_dedup.match_by_ranks(stretches, length)] == want and any(want) and not all(want)
+
+
+def test_only_strings_that_may_repeat_are_ranked(monkeypatch):
+    rng = random.Random(1)
+    shared = bytes(rng.choices(range(256), k=110))
+    texts = [bytes(rng.choices(range(256), k=20)) + shared + bytes(rng.choices(range(256), k=20)) for _ in range(30)]
+    ranked, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda keys, **how: ranked.append(len(keys)) or unique(keys, **how))
+    found = suffix_dedup.match_by_ranks(stretches_of(texts, 100), 100)
+    assert [len(f) for f in found] == [0, 11, 11] * 10
+    assert sum(ranked) < 4 * sum(map(len, texts))
+
+
 def test_suffix_automaton_finds_longest_matches():
     automaton = automaton_dedup.SuffixAutomaton()
     known, text = ["abcbcab", "bbca", "aaaa"], "xabcbbcaaab"
