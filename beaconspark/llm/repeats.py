@@ -141,7 +141,7 @@ def repeated_windows(docs: DataFrame, w: Windows, matcher: Matcher) -> DataFrame
     stretches = docs.mapInPandas(
         lambda frames: _stretches(frames, w), "anchor long, content long, doc_id long, start long, n long, more_ids array<long>, more_starts array<long>")
     same = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
-    leads = stretches.repartition("anchor").withColumn("copy", F.first(place).over(same) != place)
+    leads = stretches.repartition("anchor").withColumn("copy", F.rank().over(same) > 1)
     known = leads.withColumn("kinds", F.sum(F.when(~F.col("copy"), 1)).over(Window.partitionBy("anchor")))
     known = settled(known.where("copy OR kinds > 1 OR more_ids IS NOT NULL").drop("content"), "repeats")
     copies = known.where("copy").select("doc_id", "start", "n").union(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beaconspark.llm import automaton_dedup, jaccard_join, line_runs, minhash, suffix_dedup
+from beaconspark.llm import automaton_dedup, jaccard_join, line_runs, minhash, repeats, suffix_dedup
 from tests.llm.rows import SCHEMA, odd_documents, texts_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -96,6 +96,13 @@ def test_repeated_rows_are_not_copies_of_each_other(spark):
     assert {r.n_removed for r in line_runs.drop_repeated_lines(twice).collect()} == {0}
 
 
+def test_copies_are_told_by_their_rank(spark, monkeypatch):
+    plans, write = [], repeats.settled
+    monkeypatch.setattr(repeats, "settled", lambda df, job: plans.append(df._jdf.queryExecution().toString()) or write(df, job))
+    suffix_dedup.drop_repeated_bytes(odd_documents(spark))
+    assert "rank(" in plans[0] and "first(struct" not in plans[0]
+
+
 def test_components_equal_brute_force(spark):
     docs = odd_documents(spark)
     sets = {}
